@@ -27,10 +27,10 @@ READING_COLS = ["capture_id", "host_id", "ts", "metric", "value", "band", "urgen
 
 
 def as_readings(df: DataFrame, metric: str | Column, value: Column, band: Column | None = None,
-                urgent: Column | None = None) -> DataFrame:
-    """Project any per-capture measure onto the readings schema."""
+                urgent: Column | None = None, extra=()) -> DataFrame:
+    """Project any per-capture measure onto the readings schema (plus ``extra`` columns)."""
     m = F.lit(metric) if isinstance(metric, str) else metric
-    return df.select("capture_id", "host_id", "ts", m.alias("metric"),
+    return df.select("capture_id", "host_id", "ts", *extra, m.alias("metric"),
                      value.cast("double").alias("value"),
                      (band if band is not None else F.lit(None)).cast("int").alias("band"),
                      (urgent if urgent is not None else F.lit(False)).cast("boolean").alias("urgent"))

@@ -24,7 +24,7 @@ UNIT_FIELDS = "array<struct<unit_pos: int, state: string, pct: int, minutes_left
 
 # ------------------------------------------------------------------ gauges
 
-def judge_gauges(gauges: DataFrame, cpu=None, temperature=None, disk_low=None) -> DataFrame:
+def judge_gauges(gauges: DataFrame, cpu=None, temperature=None, disk_low=None, extra=()) -> DataFrame:
     """CPU idle, temperature and disk use as readings, judged by the given thresholds.
 
     ``cpu`` and ``temperature`` are ``(warn, crit)`` pairs of Columns or numbers,
@@ -40,7 +40,7 @@ def judge_gauges(gauges: DataFrame, cpu=None, temperature=None, disk_low=None) -
     metric = (F.when(m == "cpu_idle", "cpu").when(m == "temperature", "temperature")
                .when(m == "disk_used", "disk_free"))
     value = F.when(m.isin("cpu_idle", "disk_used"), 100 - F.col("value")).otherwise(F.col("value"))
-    out = gauges.select("capture_id", "host_id", "ts", metric.alias("metric"), value.alias("value"))
+    out = gauges.select("capture_id", "host_id", "ts", *extra, metric.alias("metric"), value.alias("value"))
     b = (F.when(F.col("metric") == "cpu", two_level(F.col("value"), cw, cc))
           .when(F.col("metric") == "temperature", two_level(F.col("value"), tw, tc))
           .otherwise(F.when(F.col("value") < low, 0).otherwise(1)))
@@ -48,13 +48,13 @@ def judge_gauges(gauges: DataFrame, cpu=None, temperature=None, disk_low=None) -
                .withColumn("urgent", (F.col("metric") != "disk_free") & (F.col("band") == 2)))
 
 
-def gauge_alerts(gauges: DataFrame, thresholds: dict | None = None) -> DataFrame:
+def gauge_alerts(gauges: DataFrame, thresholds: dict | None = None, extra=()) -> DataFrame:
     """Readings for ``cpu`` (100 minus idle), ``temperature`` and ``disk_free`` (100 minus
     used) with warning bands and urgent flags.  ``thresholds`` may replace
     ``{"cpu": (warn, crit), "temperature": (warn, crit), "disk_free": low}``."""
     t = dict(DEFAULT_THRESHOLDS)
     t.update(thresholds or {})
-    return judge_gauges(gauges, t["cpu"], t["temperature"], t["disk_free"])
+    return judge_gauges(gauges, t["cpu"], t["temperature"], t["disk_free"], extra)
 
 
 # ------------------------------------------------------------------ memory
@@ -73,16 +73,16 @@ def _kb_of(items: Column, key: str) -> Column:
                        lambda acc, x: acc + x["kb"])
 
 
-def meminfo_totals(captures: DataFrame) -> DataFrame:
+def meminfo_totals(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
     """One row per parseable meminfo capture with the kB figures memory and swap use need."""
     items = parse.meminfo_items(F.col("body"))
-    return (captures.filter((F.col("probe") == "meminfo") & F.col("body").isNotNull())
-                    .select("capture_id", "host_id", "ts", items.alias("items"))
-                    .filter(F.size("items") > 0)
-                    .select("capture_id", "host_id", "ts",
-                            *[_kb_of(F.col("items"), k).alias(k) for k in
-                              ("MemTotal", "MemFree", "Buffers", "Cached", "SwapTotal", "SwapFree")])
-                    .dropDuplicates(["capture_id"]))
+    out = (captures.filter((F.col("probe") == "meminfo") & F.col("body").isNotNull())
+                   .select("capture_id", "host_id", "ts", *extra, items.alias("items"))
+                   .filter(F.size("items") > 0)
+                   .select("capture_id", "host_id", "ts", *extra,
+                           *[_kb_of(F.col("items"), k).alias(k) for k in
+                             ("MemTotal", "MemFree", "Buffers", "Cached", "SwapTotal", "SwapFree")]))
+    return out.dropDuplicates(["capture_id"]) if distinct else out
 
 
 def usage_from_totals(totals: DataFrame, kind: str | Column = "mem", keep=()) -> DataFrame:
@@ -133,15 +133,15 @@ def rollup_units(units: Column) -> Column:
         (has & (pct < 10)).alias("urgent"))
 
 
-def battery_rollup_of_captures(captures: DataFrame) -> DataFrame:
+def battery_rollup_of_captures(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
     """``battery_rollup`` straight from ``acpi`` captures, with no shuffle but the de-duplication."""
     units = parse.battery_items(F.col("probe"), F.col("body"))
-    return (captures.filter((F.col("probe") == "acpi") & F.col("body").isNotNull())
-                    .select("capture_id", "host_id", "ts", units.alias("units"))
-                    .filter(F.size("units") > 0)
-                    .select("capture_id", "host_id", "ts", rollup_units(F.col("units")).alias("r"))
-                    .select("capture_id", "host_id", "ts", "r.*")
-                    .dropDuplicates(["capture_id"]))
+    out = (captures.filter((F.col("probe") == "acpi") & F.col("body").isNotNull())
+                   .select("capture_id", "host_id", "ts", *extra, units.alias("units"))
+                   .filter(F.size("units") > 0)
+                   .select("capture_id", "host_id", "ts", *extra, rollup_units(F.col("units")).alias("r"))
+                   .select("capture_id", "host_id", "ts", *extra, "r.*"))
+    return out.dropDuplicates(["capture_id"]) if distinct else out
 
 
 def battery_rollup(batteries: DataFrame) -> DataFrame:

@@ -166,7 +166,7 @@ def _captures_of(captures: DataFrame, probes) -> DataFrame:
     return captures.filter(F.col("probe").isin(list(probes)) & F.col("body").isNotNull())
 
 
-def net_counter_parse(captures: DataFrame, distinct: bool = True) -> DataFrame:
+def net_counter_parse(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
     """One row per interface line of each ``net_dev`` capture: received and sent byte counters.
 
     The text after the first colon is split on white space, so a counter that
@@ -176,8 +176,8 @@ def net_counter_parse(captures: DataFrame, distinct: bool = True) -> DataFrame:
     them in their own shuffle (``counter_rate`` does, in its window).
     """
     out = (_captures_of(captures, NET_PROBES)
-           .select("capture_id", "host_id", "ts", F.explode(net_items(F.col("body"))).alias("i"))
-           .select("capture_id", "host_id", "ts", "i.iface", "i.rx_bytes", "i.tx_bytes"))
+           .select("capture_id", "host_id", "ts", *extra, F.explode(net_items(F.col("body"))).alias("i"))
+           .select("capture_id", "host_id", "ts", *extra, "i.iface", "i.rx_bytes", "i.tx_bytes"))
     return out.dropDuplicates(["capture_id", "iface"]) if distinct else out
 
 
@@ -189,28 +189,33 @@ def meminfo_parse(captures: DataFrame) -> DataFrame:
             .dropDuplicates(["capture_id", "key"]))
 
 
-def gauge_parse(captures: DataFrame) -> DataFrame:
+def gauge_parse(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
     """CPU idle (``mpstat``), chip temperature (``sensors``, cut to one decimal) and root
-    disk use (``df``, with the available-space text as ``detail``): one value per capture."""
-    return (_captures_of(captures, GAUGE_PROBES)
-            .select("capture_id", "host_id", "ts",
-                    F.explode(gauge_items(F.col("probe"), F.col("body"))).alias("i"))
-            .select("capture_id", "host_id", "ts", "i.metric", "i.value", "i.detail")
-            .dropDuplicates(["capture_id"]))
+    disk use (``df``, with the available-space text as ``detail``): one value per capture.
+
+    ``extra`` names capture columns to carry along (e.g. ``received_at``);
+    ``distinct=False`` keeps repeated deliveries (for streams, whose consumers
+    are insensitive to copies).
+    """
+    out = (_captures_of(captures, GAUGE_PROBES)
+           .select("capture_id", "host_id", "ts", *extra,
+                   F.explode(gauge_items(F.col("probe"), F.col("body"))).alias("i"))
+           .select("capture_id", "host_id", "ts", *extra, "i.metric", "i.value", "i.detail"))
+    return out.dropDuplicates(["capture_id"]) if distinct else out
 
 
-def battery_parse(captures: DataFrame) -> DataFrame:
+def battery_parse(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
     """acpi, upower and sysfs battery reports as one table of units.
 
     An ``acpi`` report without any battery line is a machine without battery:
     one row with null ``unit_pos``, ``state``, ``pct`` and ``minutes_left``.
     """
-    return (_captures_of(captures, BATTERY_PROBES)
-            .select("capture_id", "host_id", "ts", F.col("probe").alias("format"),
-                    F.explode(battery_items(F.col("probe"), F.col("body"))).alias("i"))
-            .select("capture_id", "host_id", "ts", "format", "i.unit_pos", "i.state", "i.pct",
-                    "i.minutes_left")
-            .dropDuplicates(["capture_id", "unit_pos"]))
+    out = (_captures_of(captures, BATTERY_PROBES)
+           .select("capture_id", "host_id", "ts", *extra, F.col("probe").alias("format"),
+                   F.explode(battery_items(F.col("probe"), F.col("body"))).alias("i"))
+           .select("capture_id", "host_id", "ts", *extra, "format", "i.unit_pos", "i.state", "i.pct",
+                   "i.minutes_left"))
+    return out.dropDuplicates(["capture_id", "unit_pos"]) if distinct else out
 
 
 def weather_parse(replies: DataFrame) -> DataFrame:

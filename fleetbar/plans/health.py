@@ -15,23 +15,23 @@ def _captures(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.captures(prepare(spark), base_dir)
 
 
-def gauge_readings(captures: DataFrame) -> DataFrame:
-    return health.gauge_alerts(parse.gauge_parse(captures))
+def gauge_readings(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
+    return health.gauge_alerts(parse.gauge_parse(captures, distinct, extra), extra=extra)
 
 
-def memory_readings(captures: DataFrame) -> DataFrame:
-    mem = health.usage_from_totals(health.meminfo_totals(captures), "mem")
-    return board.as_readings(mem, "memory", F.col("pct"), F.col("band"))
+def memory_readings(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
+    mem = health.usage_from_totals(health.meminfo_totals(captures, distinct, extra), "mem", keep=extra)
+    return board.as_readings(mem, "memory", F.col("pct"), F.col("band"), extra=extra)
 
 
-def acpi_readings(captures: DataFrame) -> DataFrame:
-    r = health.battery_rollup_of_captures(captures).filter(F.col("has_battery"))
-    return board.as_readings(r, "battery", F.col("pct"), F.col("band"), F.col("urgent"))
+def acpi_readings(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
+    r = health.battery_rollup_of_captures(captures, distinct, extra).filter(F.col("has_battery"))
+    return board.as_readings(r, "battery", F.col("pct"), F.col("band"), F.col("urgent"), extra=extra)
 
 
-def sysfs_readings(captures: DataFrame) -> DataFrame:
-    s = parse.battery_parse(captures).filter(F.col("format") == "sysfs")
-    return board.as_readings(s, "battery", F.col("pct"), health.sysfs_band(F.col("pct")))
+def sysfs_readings(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
+    s = parse.battery_parse(captures, distinct, extra).filter(F.col("format") == "sysfs")
+    return board.as_readings(s, "battery", F.col("pct"), health.sysfs_band(F.col("pct")), extra=extra)
 
 
 def upower_readings(captures: DataFrame) -> DataFrame:
@@ -45,11 +45,17 @@ def network_readings(captures: DataFrame) -> DataFrame:
                             board.as_readings(r, "net_tx", F.col("tx_rate"))])
 
 
+def capture_readings(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
+    """Readings that each depend on one capture alone (CPU, temperature, disk, memory,
+    acpi and sysfs batteries): row-local, so they also run unchanged on a stream."""
+    return board.union_all([gauge_readings(captures, distinct, extra), memory_readings(captures, distinct, extra),
+                            acpi_readings(captures, distinct, extra), sysfs_readings(captures, distinct, extra)])
+
+
 def health_readings(captures: DataFrame, include_upower: bool = True,
                     include_network: bool = True) -> DataFrame:
     """The long readings table of every health measure, each (capture, metric) once."""
-    parts = [gauge_readings(captures), memory_readings(captures), acpi_readings(captures),
-             sysfs_readings(captures)]
+    parts = [capture_readings(captures)]
     if include_upower:
         parts.append(upower_readings(captures))
     if include_network:
