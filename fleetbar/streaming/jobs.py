@@ -170,9 +170,20 @@ CADENCE_OUT = ("kind string, host_id long, metric string, window_us long, captur
 _CADENCE_FIELDS = ["window_us", "capture_id", "ts_us", "value", "band", "urgent"]
 
 
+_CADENCE_DTYPES = {"window_us": "Int64", "capture_id": "Int64", "ts_us": "Int64", "value": "float64",
+                   "band": "Int64", "urgent": "boolean", "period_us": "Int64"}
+
+
+def _typed(pdf: pd.DataFrame) -> pd.DataFrame:
+    # Nullable dtypes keep 64-bit ids exact next to missing values.
+    return pdf.astype({k: v for k, v in _CADENCE_DTYPES.items() if k in pdf.columns})
+
+
 def _cadence_step(late_limit_s: int):
     import json
 
+    cols = _CADENCE_FIELDS + ["period_us"]
+
     def step(key, pdfs, state):
         host_id, metric = key
         pdf = pd.concat(list(pdfs), ignore_index=True)
@@ -181,25 +192,26 @@ def _cadence_step(late_limit_s: int):
         pdf = pdf.sort_values(["recv_us", "capture_id"], kind="mergesort", ignore_index=True)
         if state.exists:
             max_ts, open_json = state.get
-            open_rows = pd.DataFrame(json.loads(open_json), columns=_CADENCE_FIELDS + ["period_us"])
+            open_rows = _typed(pd.DataFrame(json.loads(open_json), columns=cols))
         else:
-            max_ts, open_rows = np.iinfo(np.int64).min // 2, pd.DataFrame(columns=_CADENCE_FIELDS + ["period_us"])
+            max_ts, open_rows = np.iinfo(np.int64).min // 2, None
         ts = pdf["ts_us"].to_numpy(dtype=np.int64)
         newest_before = np.maximum.accumulate(np.concatenate([[np.int64(max_ts)], ts]))[:-1]
-        fresh = pdf[ts >= newest_before - late_limit_s * 1_000_000]
+        fresh = _typed(pdf.loc[ts >= newest_before - late_limit_s * 1_000_000, cols])
         new_max = int(max(int(max_ts), int(ts.max())))
-        cand = pd.concat([open_rows, fresh[_CADENCE_FIELDS + ["period_us"]]], ignore_index=True)
-        cand = cand.astype({"window_us": "int64", "capture_id": "int64", "ts_us": "int64", "period_us": "int64"})
+        cand = fresh if open_rows is None or open_rows.empty else pd.concat([open_rows, fresh], ignore_index=True)
         best = (cand.sort_values(["window_us", "ts_us", "capture_id"], kind="mergesort")
                     .groupby("window_us", sort=False).tail(1))
         final = (best["window_us"] + best["period_us"]) <= new_max - late_limit_s * 1_000_000
         still_open = best[~final]
-        state.update((new_max, json.dumps(still_open[_CADENCE_FIELDS + ["period_us"]].astype(object).values.tolist())))
-        out = pd.concat([best[final].assign(kind="final"), still_open.assign(kind="open")], ignore_index=True)
-        marker = pd.DataFrame([{"kind": "touched"}])
-        out = pd.concat([out, marker], ignore_index=True)
+        open_list = [[None if pd.isna(v) else (v.item() if hasattr(v, "item") else v) for v in row]
+                     for row in still_open[cols].astype(object).itertuples(index=False)]
+        state.update((new_max, json.dumps(open_list)))
+        marker = _typed(pd.DataFrame({c: [None] for c in cols}))
+        out = pd.concat([best[final].assign(kind="final"), still_open.assign(kind="open"),
+                         marker.assign(kind="touched")], ignore_index=True)
         out["host_id"], out["metric"] = host_id, metric
-        yield out[["kind", "host_id", "metric", *_CADENCE_FIELDS]]
+        yield _typed(out[["kind", "host_id", "metric", *_CADENCE_FIELDS]])
     return step
 
 
