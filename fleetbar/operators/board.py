@@ -140,13 +140,18 @@ def band_transitions(readings: DataFrame, bucket_seconds: int = 86400) -> DataFr
 
 
 def urgent_episodes(readings: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
-    """Maximal runs of consecutive urgent readings per host and metric."""
+    """Maximal runs of consecutive urgent readings per host and metric.
+
+    An urgent reading belongs to the run that follows the latest non-urgent
+    reading before it (or the key's first reading), so one bucketed pass that
+    labels each row with that reading identifies every run.
+    """
     keys, order = ["host_id", "metric"], ["ts", "capture_id"]
-    seq = with_previous(readings, keys, order, ["urgent"], bucket_seconds=bucket_seconds)
-    starts = F.col("urgent") & ~F.coalesce(F.col("prev_urgent"), F.lit(False))
-    labelled = last_marked(seq, keys, order, starts, F.struct("ts", "capture_id"), "episode",
+    calm = ~F.coalesce(F.col("urgent"), F.lit(False))
+    labelled = last_marked(readings, keys, order, calm, F.struct("ts", "capture_id"), "calm_before",
                            bucket_seconds=bucket_seconds)
     return (labelled.filter(F.col("urgent"))
-                    .groupBy("host_id", "metric", F.col("episode")["ts"].alias("started_at"))
-                    .agg(F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("readings"),
-                         F.max("value").alias("peak_value")))
+                    .groupBy("host_id", "metric", "calm_before")
+                    .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
+                         F.count(F.lit(1)).alias("readings"), F.max("value").alias("peak_value"))
+                    .drop("calm_before"))

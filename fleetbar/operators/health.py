@@ -75,10 +75,11 @@ def _kb_of(items: Column, key: str) -> Column:
 
 def meminfo_totals(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
     """One row per parseable meminfo capture with the kB figures memory and swap use need."""
-    items = parse.meminfo_items(F.col("body"))
+    # Exploding a one-element array materialises the parsed items once; a plain
+    # alias would be inlined by the optimizer into every use below.
+    items = F.filter(F.array(parse.meminfo_items(F.col("body"))), lambda a: F.size(a) > 0)
     out = (captures.filter((F.col("probe") == "meminfo") & F.col("body").isNotNull())
-                   .select("capture_id", "host_id", "ts", *extra, items.alias("items"))
-                   .filter(F.size("items") > 0)
+                   .select("capture_id", "host_id", "ts", *extra, F.explode(items).alias("items"))
                    .select("capture_id", "host_id", "ts", *extra,
                            *[_kb_of(F.col("items"), k).alias(k) for k in
                              ("MemTotal", "MemFree", "Buffers", "Cached", "SwapTotal", "SwapFree")]))
@@ -135,10 +136,9 @@ def rollup_units(units: Column) -> Column:
 
 def battery_rollup_of_captures(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
     """``battery_rollup`` straight from ``acpi`` captures, with no shuffle but the de-duplication."""
-    units = parse.battery_items(F.col("probe"), F.col("body"))
+    units = F.filter(F.array(parse.battery_items(F.col("probe"), F.col("body"))), lambda a: F.size(a) > 0)
     out = (captures.filter((F.col("probe") == "acpi") & F.col("body").isNotNull())
-                   .select("capture_id", "host_id", "ts", *extra, units.alias("units"))
-                   .filter(F.size("units") > 0)
+                   .select("capture_id", "host_id", "ts", *extra, F.explode(units).alias("units"))
                    .select("capture_id", "host_id", "ts", *extra, rollup_units(F.col("units")).alias("r"))
                    .select("capture_id", "host_id", "ts", *extra, "r.*"))
     return out.dropDuplicates(["capture_id"]) if distinct else out

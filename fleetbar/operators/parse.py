@@ -69,9 +69,12 @@ def meminfo_items(body: Column) -> Column:
         F.filter(lines(body), lambda l: l.rlike(MEMINFO_LINE)),
         lambda l: F.struct(F.regexp_extract(l, MEMINFO_LINE, 1).alias("key"),
                            F.regexp_extract(l, MEMINFO_LINE, 2).try_cast("bigint").alias("kb")))
-    names = F.transform(matched, lambda x: x["key"])
-    return F.filter(matched, lambda x, i: (F.array_position(names, x["key"]) == i + 1)
-                    & x["kb"].isNotNull())
+    # One left-to-right fold keeps the first line of each name; lambdas only see
+    # the fold's own values, so no line is matched twice.
+    empty = F.array().cast("array<struct<key: string, kb: bigint>>")
+    first = F.aggregate(matched, empty, lambda acc, x: F.when(
+        F.exists(acc, lambda y: y["key"] == x["key"]), acc).otherwise(F.concat(acc, F.array(x))))
+    return F.filter(first, lambda x: x["kb"].isNotNull())
 
 
 def gauge_items(probe: Column, body: Column) -> Column:
@@ -224,10 +227,12 @@ def weather_parse(replies: DataFrame) -> DataFrame:
     One ``from_json`` per reply with a fixed, narrow schema; only element 0 of
     ``weather`` is read.  Replies without an observation time give no row.
     """
+    # Exploding a one-element array parses each body once; a plain alias would be
+    # inlined by the optimizer into every field read below.
+    parsed = F.filter(F.array(_weather_parsed(F.col("kind"), F.col("body"))), lambda w: w.isNotNull())
     return (replies
             .select("reply_id", "site_id", "fetched_at", F.col("kind").alias("shape"),
-                    _weather_parsed(F.col("kind"), F.col("body")).alias("w"))
-            .filter(F.col("w").isNotNull())
+                    F.explode(parsed).alias("w"))
             .select("reply_id", "site_id", "fetched_at", "shape", "w.*")
             .dropDuplicates(["reply_id"]))
 

@@ -62,10 +62,14 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="fleetbar-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder, e.g. ``job_folder(spark, "tables", "readings")``."""
-    return os.path.join(work_root(spark), "fleetbar", *parts)
+    """A path below the shared folder, e.g. ``job_folder(spark, "tables", "readings")``.
+
+    The optional session setting ``fleetbar.run`` adds a sub-folder, to keep
+    separate runs (e.g. benchmark repetitions) apart.
+    """
+    run = spark.conf.get("fleetbar.run", None)
+    return os.path.join(work_root(spark), "fleetbar", *([run] if run else []), *parts)

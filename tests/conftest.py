@@ -15,9 +15,9 @@ EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 def spark() -> SparkSession:
     s = build_session("local[*]", "fleetbar-tests", shuffle_partitions=8)
     if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="fleetbar-tests-")
-        s.sparkContext.setCheckpointDir(d)
-        s.conf.set("spark.checkpoint.dir", d)
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetbar-tests-"))
+    # Each test session writes its job tables to a folder of its own.
+    s.conf.set("fleetbar.run", os.path.basename(tempfile.mkdtemp(prefix="tests-")))
     yield s
 
 

@@ -98,3 +98,16 @@ def test_readings_have_one_row_per_capture_and_metric(spark, data_dir):
     c = spark.read.parquet(f"{data_dir}/odd/captures.parquet")
     r = health_readings(c)
     assert r.count() == r.select("capture_id", "metric").distinct().count()
+
+
+def test_urgent_episodes_are_maximal_runs(spark):
+    flags = [(0, False), (1, True), (2, True), (3, False), (4, True), (5, True), (6, True)]
+    r = spark.createDataFrame([(i, 7, s * 40000, "cpu", float(i), 2 if u else 0, u) for i, (s, u) in enumerate(flags)] +
+                              [(100, 7, 5, "cpu", 99.0, 2, True)],
+                              "capture_id long, host_id long, sec long, metric string, value double, band int, urgent boolean")
+    r = r.withColumn("ts", F.timestamp_seconds("sec")).drop("sec")
+    got = rows_of(board.urgent_episodes(r), "started_at", "readings", "peak_value")
+    secs = [(x[0].timestamp(), x[1], x[2]) for x in got]
+    assert secs == [(5.0, 3, 99.0), (160000.0, 3, 6.0)]
+    trans = rows_of(board.band_transitions(r), "capture_id", "from_band", "to_band")
+    assert trans == [(3, 2, 0), (4, 0, 2), (100, 0, 2)]
