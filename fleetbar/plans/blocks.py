@@ -32,9 +32,19 @@ def _quarantine(spark: SparkSession, base_dir: str, captures: DataFrame, probes)
     append_new_rows(rejects, dataset_folder(spark, base_dir, "quarantine"), ["source", "record_id"], ["source"])
 
 
-def _merge_readings(spark: SparkSession, base_dir: str, readings: DataFrame) -> None:
-    append_new_rows(readings.select(*board.READING_COLS), dataset_folder(spark, base_dir, "readings"),
-                    ["capture_id", "metric"], ["metric"])
+def _merge_readings(spark: SparkSession, base_dir: str, readings: DataFrame) -> DataFrame:
+    """Merge readings into the readings table on (capture_id, metric); return the table."""
+    target = dataset_folder(spark, base_dir, "readings")
+    append_new_rows(readings.select(*board.READING_COLS), target, ["capture_id", "metric"], ["metric"])
+    return spark.read.parquet(target).select(*board.READING_COLS)
+
+
+def _written(spark: SparkSession, base_dir: str, rows: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Write a block's rows to its own table once and continue from the written table,
+    so the rows are computed once for both the readings merge and the result."""
+    target = dataset_folder(spark, base_dir, name)
+    append_new_rows(rows, target, keys)
+    return spark.read.parquet(target).select(*rows.columns)
 
 
 # ------------------------------------------------------------------ computations
@@ -129,7 +139,7 @@ def block_readings(captures: DataFrame, valid: DataFrame) -> DataFrame:
 def cpu_block(spark: SparkSession, base_dir: str) -> DataFrame:
     captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, ["mpstat"])
-    rows = cpu_block_rows(captures, valid)
+    rows = _written(spark, base_dir, cpu_block_rows(captures, valid), "cpu_block", ["capture_id"])
     _merge_readings(spark, base_dir, board.as_readings(rows, "cpu", F.col("value"), F.col("band"), F.col("urgent")))
     return rows
 
@@ -137,7 +147,7 @@ def cpu_block(spark: SparkSession, base_dir: str) -> DataFrame:
 def temperature_block(spark: SparkSession, base_dir: str) -> DataFrame:
     captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, ["sensors"])
-    rows = temperature_block_rows(captures, valid)
+    rows = _written(spark, base_dir, temperature_block_rows(captures, valid), "temperature_block", ["capture_id"])
     _merge_readings(spark, base_dir, board.as_readings(rows, "temperature", F.col("value"), F.col("band"),
                                                        F.col("urgent")))
     return rows
@@ -146,14 +156,14 @@ def temperature_block(spark: SparkSession, base_dir: str) -> DataFrame:
 def disk_block(spark: SparkSession, base_dir: str) -> DataFrame:
     captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, ["df"])
-    rows = disk_block_rows(captures, valid)
+    rows = _written(spark, base_dir, disk_block_rows(captures, valid), "disk_block", ["capture_id"])
     _merge_readings(spark, base_dir, board.as_readings(rows, "disk_free", F.col("free_pct"), F.col("band")))
     return rows
 
 
 def memory_block(spark: SparkSession, base_dir: str) -> DataFrame:
     captures, valid = _inputs(spark, base_dir)
-    rows = memory_block_rows(captures, valid)
+    rows = _written(spark, base_dir, memory_block_rows(captures, valid), "memory_block", ["capture_id"])
     _merge_readings(spark, base_dir, board.as_readings(rows, "memory", F.col("pct"), F.col("band")))
     return rows
 
@@ -161,7 +171,7 @@ def memory_block(spark: SparkSession, base_dir: str) -> DataFrame:
 def battery_block(spark: SparkSession, base_dir: str) -> DataFrame:
     captures, _ = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, parse.BATTERY_PROBES)
-    rows = battery_block_rows(captures)
+    rows = _written(spark, base_dir, battery_block_rows(captures), "battery_block", ["capture_id"])
     _merge_readings(spark, base_dir, board.as_readings(rows.filter(F.col("has_battery")), "battery",
                                                        F.col("value"), F.col("band"), F.col("urgent")))
     return rows
@@ -189,8 +199,7 @@ def status_bar_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full refresh: quarantine, merge all block readings, publish the board atomically."""
     captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, parse.PARSED_PROBES)
-    readings = block_readings(captures, valid)
-    _merge_readings(spark, base_dir, readings)
+    readings = _merge_readings(spark, base_dir, block_readings(captures, valid))
     path = publish_snapshot(board.status_board(readings), dataset_folder(spark, base_dir, "board"))
     return spark.read.parquet(path)
 
