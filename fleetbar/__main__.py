@@ -34,7 +34,8 @@ def job_names() -> list[str]:
     out = set()
     for m in MODULES:
         for n, f in inspect.getmembers(m, inspect.isfunction):
-            if f.__module__ == m.__name__ and list(inspect.signature(f).parameters) == ["spark", "base_dir"]:
+            if (not n.startswith("_") and f.__module__ == m.__name__
+                    and list(inspect.signature(f).parameters) == ["spark", "base_dir"]):
                 out.add(n)
     return sorted(out)
 

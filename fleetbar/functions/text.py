@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WS = r"\s"
+# The ASCII white-space characters (those of the regular-expression class \s).
+WS_CHARS = " \t\n\x0b\f\r"
 
 
 def lines(body: Column | str) -> Column:
@@ -17,8 +18,13 @@ def lines(body: Column | str) -> Column:
 
 
 def strip_ws(text: Column | str) -> Column:
-    """Remove leading and trailing white space."""
-    return F.regexp_replace(_c(text), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (a character-set trim, no regex)."""
+    return F.btrim(_c(text), F.lit(WS_CHARS))
+
+
+def after_first(text: Column, sep: str) -> Column:
+    """The text after the first ``sep`` ('' when there is none)."""
+    return F.substr(text, F.instr(text, sep) + F.lit(len(sep)))
 
 
 def fields(text: Column | str) -> Column:

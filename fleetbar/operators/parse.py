@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetbar.functions.text import as_long, fields, first_match, lines, strip_ws
+from fleetbar.functions.text import after_first, as_long, fields, first_match, lines, strip_ws
 
 # Probes that the parsers read, by parser.
 NET_PROBES = ("net_dev",)
@@ -53,7 +53,7 @@ def net_items(body: Column) -> Column:
     split_lines = F.transform(lines(body), lambda line: F.struct(
         line.contains(":").alias("colon"),
         strip_ws(F.substring_index(line, ":", 1)).alias("name"),
-        fields(F.regexp_extract(line, r"(?s)^[^:]*:(.*)$", 1)).alias("f")))
+        fields(after_first(line, ":")).alias("f")))
     typed = F.transform(split_lines, lambda s: F.struct(
         s["colon"].alias("colon"), s["name"].alias("iface"), F.size(s["f"]).alias("n"),
         as_long(F.get(s["f"], 0)).alias("rx_bytes"), as_long(F.get(s["f"], 8)).alias("tx_bytes")))

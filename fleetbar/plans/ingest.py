@@ -68,4 +68,4 @@ def rejected_records(spark: SparkSession, base_dir: str) -> DataFrame:
                                      tables.weather_replies(spark, base_dir))
     target = dataset_folder(spark, base_dir, "quarantine")
     append_new_rows(rejects, target, ["source", "record_id"], ["source"])
-    return rejects
+    return spark.read.parquet(target).select(*rejects.columns)
