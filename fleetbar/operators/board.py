@@ -25,6 +25,10 @@ CADENCE_S = {"net_rx": 3, "net_tx": 3, "cpu": 20, "memory": 20, "temperature": 3
 
 READING_COLS = ["capture_id", "host_id", "ts", "metric", "value", "band", "urgent"]
 
+# The latest reading per host and metric, as ``latest_per_metric`` returns it.
+LATEST_SCHEMA = ("host_id bigint, metric string, "
+                 "chosen struct<value: double, band: int, urgent: boolean, ts: timestamp, capture_id: bigint>")
+
 
 def as_readings(df: DataFrame, metric: str | Column, value: Column, band: Column | None = None,
                 urgent: Column | None = None, extra=()) -> DataFrame:

@@ -18,6 +18,10 @@ from fleetbar.functions.units import is_valid_unit
 
 SETTING_COLS = ["interval_s", "instance", "warn", "crit", "unit"]
 
+# Columns of the merge state: the deciding change per host and block.
+STATE_SCHEMA = ("host_id bigint, block string, change_id bigint, changed_at timestamp, action string, "
+                "interval_s int, instance string, warn double, crit double, unit string")
+
 # Status-bar block that judges each probe's readings.
 PROBE_BLOCK = {"mpstat": "cpu_usage", "sensors": "temperature", "df": "disk", "meminfo": "memory",
                "net_dev": "bandwidth", "acpi": "battery", "upower": "battery", "sysfs": "battery"}

@@ -17,7 +17,11 @@ from fleetbar.operators import board, health, network, parse, settings, stats
 from fleetbar.plans.paths import dataset_folder
 from fleetbar.session import prepare
 from fleetbar.sources import tables
-from fleetbar.sources.sinks import append_new_rows, latest_snapshot, publish_snapshot
+from fleetbar.sources.sinks import append_new_rows, latest_snapshot, publish_snapshot, read_written
+
+
+READINGS_TABLE = ("capture_id bigint, host_id bigint, ts timestamp, metric string, value double, band int, "
+                  "urgent boolean")
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -36,7 +40,7 @@ def _merge_readings(spark: SparkSession, base_dir: str, readings: DataFrame) ->
     """Merge readings into the readings table on (capture_id, metric); return the table."""
     target = dataset_folder(spark, base_dir, "readings")
     append_new_rows(readings.select(*board.READING_COLS), target, ["capture_id", "metric"], ["metric"])
-    return spark.read.parquet(target).select(*board.READING_COLS)
+    return read_written(spark, target, READINGS_TABLE)
 
 
 def _written(spark: SparkSession, base_dir: str, rows: DataFrame, name: str, keys: list[str]) -> DataFrame:
@@ -44,7 +48,7 @@ def _written(spark: SparkSession, base_dir: str, rows: DataFrame, name: str, key
     so the rows are computed once for both the readings merge and the result."""
     target = dataset_folder(spark, base_dir, name)
     append_new_rows(rows, target, keys)
-    return spark.read.parquet(target).select(*rows.columns)
+    return read_written(spark, target, rows.schema)
 
 
 # ------------------------------------------------------------------ computations
@@ -182,17 +186,18 @@ def bandwidth_block(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = bandwidth_block_rows(captures, valid)
     target = dataset_folder(spark, base_dir, "bandwidth_rates")
     append_new_rows(rows, target, ["capture_id", "iface"])
-    return spark.read.parquet(target).select(*rows.columns)
+    return read_written(spark, target, rows.schema)
 
 
 def vpn_block(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the per-capture VPN status table, publish the latest status per host, return it."""
     captures, _ = _inputs(spark, base_dir)
     status_dir = dataset_folder(spark, base_dir, "vpn_status")
-    append_new_rows(parse.link_status(captures), status_dir, ["capture_id"])
-    latest = stats.vpn_latest(spark.read.parquet(status_dir))
+    status = parse.link_status(captures)
+    append_new_rows(status, status_dir, ["capture_id"])
+    latest = stats.vpn_latest(read_written(spark, status_dir, status.schema))
     path = publish_snapshot(latest, dataset_folder(spark, base_dir, "vpn_latest"))
-    return spark.read.parquet(path)
+    return read_written(spark, path, latest.schema)
 
 
 def status_bar_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,8 +205,9 @@ def status_bar_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, parse.PARSED_PROBES)
     readings = _merge_readings(spark, base_dir, block_readings(captures, valid))
-    path = publish_snapshot(board.status_board(readings), dataset_folder(spark, base_dir, "board"))
-    return spark.read.parquet(path)
+    board_df = board.status_board(readings)
+    path = publish_snapshot(board_df, dataset_folder(spark, base_dir, "board"))
+    return read_written(spark, path, board_df.schema)
 
 
 def block_settings_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,9 +218,10 @@ def block_settings_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     append_new_rows(invalid, dataset_folder(spark, base_dir, "settings_quarantine"), ["change_id"])
     state_root = dataset_folder(spark, base_dir, "settings_state")
     previous = latest_snapshot(spark, state_root)
-    state = settings.merge_changes(spark.read.parquet(previous) if previous else None, valid)
+    state = settings.merge_changes(read_written(spark, previous, settings.STATE_SCHEMA) if previous else None,
+                                   valid)
     path = publish_snapshot(state, state_root)
-    return settings.current_settings(spark.read.parquet(path))
+    return settings.current_settings(read_written(spark, path, settings.STATE_SCHEMA))
 
 
 def settings_in_force(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ from fleetbar.operators import parse
 from fleetbar.plans.paths import dataset_folder
 from fleetbar.session import prepare
 from fleetbar.sources import tables
-from fleetbar.sources.sinks import append_new_rows
+from fleetbar.sources.sinks import append_new_rows, read_written
 
 CAPTURE_COLUMNS = ["capture_id", "host_id", "ts", "received_at", "probe", "body"]
+CAPTURES_TABLE = ("capture_id bigint, host_id bigint, ts timestamp, received_at timestamp, probe string, "
+                  "body string, day date")
 
 
 def load_captures(captures: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def captures_load(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     target = dataset_folder(spark, base_dir, "captures")
     write_captures(tables.captures(spark, base_dir), target)
-    return spark.read.parquet(target).select(*CAPTURE_COLUMNS, "day")
+    return read_written(spark, target, CAPTURES_TABLE)
 
 
 def net_counter_parse(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,4 +70,4 @@ def rejected_records(spark: SparkSession, base_dir: str) -> DataFrame:
                                      tables.weather_replies(spark, base_dir))
     target = dataset_folder(spark, base_dir, "quarantine")
     append_new_rows(rejects, target, ["source", "record_id"], ["source"])
-    return spark.read.parquet(target).select(*rejects.columns)
+    return read_written(spark, target, rejects.schema)

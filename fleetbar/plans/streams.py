@@ -10,11 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetbar.plans.paths import dataset_folder
 from fleetbar.session import prepare
+from fleetbar.sources.sinks import read_written
 from fleetbar.sources.streams import stream_table
 from fleetbar.sources.tables import table_path
 from fleetbar.streaming import jobs
 
 CAPTURE_COLUMNS = ["capture_id", "host_id", "ts", "received_at", "probe", "body", "day"]
+CAPTURES_TABLE = ("capture_id bigint, host_id bigint, ts timestamp, received_at timestamp, probe string, "
+                  "body string, day date")
+READINGS_TABLE = ("capture_id bigint, host_id bigint, ts timestamp, metric string, value double, band int, "
+                  "urgent boolean")
+RATES_TABLE = ("capture_id bigint, host_id bigint, iface string, elapsed_s double, rx_rate double, tx_rate double, "
+               "total_rate double, ts timestamp")
 
 
 def _source(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,7 +33,7 @@ def captures_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
     q = jobs.load_captures_stream(_source(spark, base_dir), target,
                                   dataset_folder(spark, base_dir, "stream", "captures_checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(target).select(*CAPTURE_COLUMNS)
+    return read_written(spark, target, CAPTURES_TABLE).select(*CAPTURE_COLUMNS)
 
 
 def readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,7 +42,7 @@ def readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
                              dataset_folder(spark, base_dir, "stream", "quarantine"),
                              dataset_folder(spark, base_dir, "stream", "readings_checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(target).select("capture_id", "host_id", "ts", "metric", "value", "band", "urgent")
+    return read_written(spark, target, READINGS_TABLE)
 
 
 def bandwidth_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,8 +50,8 @@ def bandwidth_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     q = jobs.bandwidth_stream(_source(spark, base_dir), target,
                               dataset_folder(spark, base_dir, "stream", "rates_checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(target).select("capture_id", "host_id", "iface", "ts", "elapsed_s",
-                                             "rx_rate", "tx_rate", "total_rate")
+    return read_written(spark, target, RATES_TABLE).select("capture_id", "host_id", "iface", "ts", "elapsed_s",
+                                                           "rx_rate", "tx_rate", "total_rate")
 
 
 def status_board_stream(spark: SparkSession, base_dir: str) -> DataFrame:

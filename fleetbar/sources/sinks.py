@@ -38,7 +38,7 @@ def append_new_rows(rows: DataFrame, target: str, keys: list[str],
     spark = rows.sparkSession
     partition_by = partition_by or []
     if path_exists(spark, target):
-        existing = spark.read.parquet(target)
+        existing = read_written(spark, target, rows.schema)
         join_keys = list(dict.fromkeys([*keys, *[c for c in partition_by if c in existing.columns]]))
         rows = rows.join(existing.select(*join_keys), join_keys, "left_anti")
     writer = rows.write.mode("append")
@@ -47,6 +47,12 @@ def append_new_rows(rows: DataFrame, target: str, keys: list[str],
     writer.parquet(target)
 
 
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table this module wrote, with the schema it was written with (a table
+    that received no rows yet may hold no data files to infer one from)."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def publish_snapshot(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next numbered version below ``root`` and return its path.
 

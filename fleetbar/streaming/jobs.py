@@ -13,7 +13,7 @@ from fleetbar.functions.units import unit_bytes
 from fleetbar.operators import board, parse
 from fleetbar.plans.health import capture_readings
 from fleetbar.plans.ingest import load_captures
-from fleetbar.sources.sinks import append_new_rows, latest_snapshot, publish_snapshot
+from fleetbar.sources.sinks import append_new_rows, latest_snapshot, publish_snapshot, read_written
 
 
 def _start(stream_writer, checkpoint: str, available_now: bool = True,
@@ -72,7 +72,7 @@ def status_board_stream(captures: DataFrame, latest_root: str, checkpoint: str,
         spark = df.sparkSession
         fresh = board.latest_per_metric(capture_readings(df, distinct=False))
         prev = latest_snapshot(spark, latest_root)
-        merged = merge_latest(spark.read.parquet(prev) if prev else None, fresh)
+        merged = merge_latest(read_written(spark, prev, board.LATEST_SCHEMA) if prev else None, fresh)
         publish_snapshot(merged, latest_root)
     return _start(captures.writeStream.foreachBatch(batch), checkpoint, **trigger)
 
@@ -82,7 +82,7 @@ def read_board(spark, latest_root: str) -> DataFrame:
     path = latest_snapshot(spark, latest_root)
     if path is None:
         raise FileNotFoundError(f"no published board below {latest_root}")
-    return board.board_from_latest(spark.read.parquet(path))
+    return board.board_from_latest(read_written(spark, path, board.LATEST_SCHEMA))
 
 
 # ------------------------------------------------------------------ network rates
@@ -94,6 +94,10 @@ RATE_COLUMNS = ["capture_id", "host_id", "iface", "ts_us", "elapsed_s", "rx_rate
 
 
 def _rate_step(per_unit: float):
+    """The per-(host, iface) state step, self-contained so it ships to workers by value."""
+    import numpy as np
+    import pandas as pd
+
     def step(key, pdfs, state):
         pdf = pd.concat(list(pdfs), ignore_index=True)
         if pdf.empty:
@@ -168,21 +172,25 @@ CADENCE_STATE = "max_ts_us long, open string"
 CADENCE_OUT = ("kind string, host_id long, metric string, window_us long, capture_id long, ts_us long, "
                "value double, band int, urgent boolean")
 _CADENCE_FIELDS = ["window_us", "capture_id", "ts_us", "value", "band", "urgent"]
+CADENCE_ROWS = ("capture_id bigint, host_id bigint, ts timestamp, metric string, value double, band int, "
+                "urgent boolean, window_start timestamp")
 
 
-_CADENCE_DTYPES = {"window_us": "Int64", "capture_id": "Int64", "ts_us": "Int64", "value": "float64",
-                   "band": "Int64", "urgent": "boolean", "period_us": "Int64"}
-
-
-def _typed(pdf: pd.DataFrame) -> pd.DataFrame:
-    # Nullable dtypes keep 64-bit ids exact next to missing values.
-    return pdf.astype({k: v for k, v in _CADENCE_DTYPES.items() if k in pdf.columns})
+def _cadence_step(late_limit_s: int, fields: list[str]):
+    """The per-(host, metric) state step.  Everything it uses is defined inside, so
+    it is shipped to the Python workers by value and needs only pandas and numpy there."""
+    import json
 
+    import numpy as np
+    import pandas as pd
 
-def _cadence_step(late_limit_s: int):
-    import json
+    cols = fields + ["period_us"]
+    dtypes = {"window_us": "Int64", "capture_id": "Int64", "ts_us": "Int64", "value": "float64",
+              "band": "Int64", "urgent": "boolean", "period_us": "Int64"}
 
-    cols = _CADENCE_FIELDS + ["period_us"]
+    def typed(pdf):
+        # Nullable dtypes keep 64-bit ids exact next to missing values.
+        return pdf.astype({k: v for k, v in dtypes.items() if k in pdf.columns})
 
     def step(key, pdfs, state):
         host_id, metric = key
@@ -192,12 +200,12 @@ def _cadence_step(late_limit_s: int):
         pdf = pdf.sort_values(["recv_us", "capture_id"], kind="mergesort", ignore_index=True)
         if state.exists:
             max_ts, open_json = state.get
-            open_rows = _typed(pd.DataFrame(json.loads(open_json), columns=cols))
+            open_rows = typed(pd.DataFrame(json.loads(open_json), columns=cols))
         else:
             max_ts, open_rows = np.iinfo(np.int64).min // 2, None
         ts = pdf["ts_us"].to_numpy(dtype=np.int64)
         newest_before = np.maximum.accumulate(np.concatenate([[np.int64(max_ts)], ts]))[:-1]
-        fresh = _typed(pdf.loc[ts >= newest_before - late_limit_s * 1_000_000, cols])
+        fresh = typed(pdf.loc[ts >= newest_before - late_limit_s * 1_000_000, cols])
         new_max = int(max(int(max_ts), int(ts.max())))
         cand = fresh if open_rows is None or open_rows.empty else pd.concat([open_rows, fresh], ignore_index=True)
         best = (cand.sort_values(["window_us", "ts_us", "capture_id"], kind="mergesort")
@@ -207,11 +215,11 @@ def _cadence_step(late_limit_s: int):
         open_list = [[None if pd.isna(v) else (v.item() if hasattr(v, "item") else v) for v in row]
                      for row in still_open[cols].astype(object).itertuples(index=False)]
         state.update((new_max, json.dumps(open_list)))
-        marker = _typed(pd.DataFrame({c: [None] for c in cols}))
+        marker = typed(pd.DataFrame({c: [None] for c in cols}))
         out = pd.concat([best[final].assign(kind="final"), still_open.assign(kind="open"),
                          marker.assign(kind="touched")], ignore_index=True)
         out["host_id"], out["metric"] = host_id, metric
-        yield _typed(out[["kind", "host_id", "metric", *_CADENCE_FIELDS]])
+        yield typed(out[["kind", "host_id", "metric", *fields]])
     return step
 
 
@@ -234,7 +242,8 @@ def cadence_stream(captures: DataFrame, cadences: dict[str, int] | None = None,
          .filter(F.col("period_us").isNotNull())
          .withColumn("window_us", F.col("ts_us") - F.pmod(F.col("ts_us"), F.col("period_us"))))
     return (r.groupBy("host_id", "metric")
-             .applyInPandasWithState(_cadence_step(late_limit_s), CADENCE_OUT, CADENCE_STATE, "append",
+             .applyInPandasWithState(_cadence_step(late_limit_s, list(_CADENCE_FIELDS)), CADENCE_OUT,
+                                     CADENCE_STATE, "append",
                                      GroupStateTimeout.NoTimeout))
 
 
@@ -257,7 +266,7 @@ def cadence_sample_stream(captures: DataFrame, final_target: str, open_root: str
             opened = _cadence_rows(df.filter(F.col("kind") == "open"))
             prev = latest_snapshot(spark, open_root)
             if prev:
-                kept = spark.read.parquet(prev).join(touched, ["host_id", "metric"], "left_anti")
+                kept = read_written(spark, prev, CADENCE_ROWS).join(touched, ["host_id", "metric"], "left_anti")
                 opened = kept.unionByName(opened)
             publish_snapshot(opened, open_root)
         finally:
@@ -271,9 +280,9 @@ def cadence_result(spark, final_target: str, open_root: str) -> DataFrame:
     parts = []
     from fleetbar.sources.sinks import path_exists
     if path_exists(spark, final_target):
-        parts.append(spark.read.parquet(final_target))
+        parts.append(read_written(spark, final_target, CADENCE_ROWS))
     prev = latest_snapshot(spark, open_root)
     if prev:
-        parts.append(spark.read.parquet(prev))
+        parts.append(read_written(spark, prev, CADENCE_ROWS))
     out = board.union_all(parts)
     return out.select("capture_id", "host_id", "ts", "metric", "value", "band", "urgent", "window_start")
