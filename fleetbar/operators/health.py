@@ -24,28 +24,35 @@ UNIT_FIELDS = "array<struct<unit_pos: int, state: string, pct: int, minutes_left
 
 # ------------------------------------------------------------------ gauges
 
-def judge_gauges(gauges: DataFrame, cpu=None, temperature=None, disk_low=None, extra=()) -> DataFrame:
-    """CPU idle, temperature and disk use as readings, judged by the given thresholds.
+def _lit(x) -> Column:
+    return x if isinstance(x, Column) else F.lit(x)
+
+
+def gauge_reading(raw_metric: Column, raw_value: Column, cpu=None, temperature=None,
+                  disk_low=None) -> tuple[Column, Column, Column, Column]:
+    """(metric, value, band, urgent) of one parsed gauge (``cpu_idle``, ``temperature``,
+    ``disk_used``), judged by the thresholds given (Columns or numbers; defaults
+    are the status-bar defaults).  The urgent test comes before the warning test
+    and 0 is a valid threshold."""
+    cw, cc = [_lit(x) for x in (cpu or DEFAULT_THRESHOLDS["cpu"])]
+    tw, tc = [_lit(x) for x in (temperature or DEFAULT_THRESHOLDS["temperature"])]
+    low = _lit(DEFAULT_THRESHOLDS["disk_free"] if disk_low is None else disk_low)
+    metric = (F.when(raw_metric == "cpu_idle", "cpu").when(raw_metric == "temperature", "temperature")
+               .when(raw_metric == "disk_used", "disk_free"))
+    value = F.when(raw_metric.isin("cpu_idle", "disk_used"), 100 - raw_value).otherwise(raw_value)
+    b = (F.when(raw_metric == "cpu_idle", two_level(value, cw, cc))
+          .when(raw_metric == "temperature", two_level(value, tw, tc))
+          .when(raw_metric == "disk_used", F.when(value < low, 0).otherwise(1))).cast("int")
+    urgent = (raw_metric != "disk_used") & (b == 2)
+    return metric, value, b, urgent
 
-    ``cpu`` and ``temperature`` are ``(warn, crit)`` pairs of Columns or numbers,
-    ``disk_low`` the low-space mark; defaults are the status-bar defaults.  The
-    urgent test is applied before the warning test and 0 is a valid threshold.
-    """
-    cw, cc = [F.lit(x) if not isinstance(x, Column) else x for x in (cpu or DEFAULT_THRESHOLDS["cpu"])]
-    tw, tc = [F.lit(x) if not isinstance(x, Column) else x
-              for x in (temperature or DEFAULT_THRESHOLDS["temperature"])]
-    low = disk_low if isinstance(disk_low, Column) else F.lit(
-        DEFAULT_THRESHOLDS["disk_free"] if disk_low is None else disk_low)
-    m = F.col("metric")
-    metric = (F.when(m == "cpu_idle", "cpu").when(m == "temperature", "temperature")
-               .when(m == "disk_used", "disk_free"))
-    value = F.when(m.isin("cpu_idle", "disk_used"), 100 - F.col("value")).otherwise(F.col("value"))
-    out = gauges.select("capture_id", "host_id", "ts", *extra, metric.alias("metric"), value.alias("value"))
-    b = (F.when(F.col("metric") == "cpu", two_level(F.col("value"), cw, cc))
-          .when(F.col("metric") == "temperature", two_level(F.col("value"), tw, tc))
-          .otherwise(F.when(F.col("value") < low, 0).otherwise(1)))
-    return (out.withColumn("band", b.cast("int"))
-               .withColumn("urgent", (F.col("metric") != "disk_free") & (F.col("band") == 2)))
+
+def judge_gauges(gauges: DataFrame, cpu=None, temperature=None, disk_low=None, extra=()) -> DataFrame:
+    """CPU idle, temperature and disk use as readings, judged by the given thresholds
+    (see ``gauge_reading``)."""
+    metric, value, b, urgent = gauge_reading(F.col("metric"), F.col("value"), cpu, temperature, disk_low)
+    return gauges.select("capture_id", "host_id", "ts", *extra, metric.alias("metric"), value.alias("value"),
+                         b.alias("band"), urgent.alias("urgent"))
 
 
 def gauge_alerts(gauges: DataFrame, thresholds: dict | None = None, extra=()) -> DataFrame:
@@ -186,6 +193,48 @@ def sysfs_band(pct: Column) -> Column:
     return band(pct, "battery_quintile")
 
 
+SINGLE_CAPTURE_PROBES = ("mpstat", "sensors", "df", "meminfo", "acpi", "sysfs")
+
+
+def capture_readings(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
+    """The readings that each depend on one capture alone -- CPU, temperature, disk,
+    memory, acpi and sysfs batteries -- in one pass over the captures.
+
+    Each capture's parsed items are materialised once by a generator, the
+    reading is derived from them, and repeated deliveries are removed from the
+    narrow reading rows.  Row-local, so it also runs unchanged on a stream.
+    """
+    probe, body = F.col("probe"), F.col("body")
+    parsed = F.struct(
+        F.when(probe.isin(*parse.GAUGE_PROBES), F.get(parse.gauge_items(probe, body), 0)).alias("g"),
+        F.when(probe == "meminfo", parse.meminfo_items(body)).alias("m"),
+        F.when(probe.isin("acpi", "sysfs"), parse.battery_items(probe, body)).alias("b"))
+    staged = (captures.filter(probe.isin(*SINGLE_CAPTURE_PROBES) & body.isNotNull())
+                      .select("capture_id", "host_id", "ts", *extra, "probe", F.explode(F.array(parsed)).alias("p")))
+    g, m, units = F.col("p")["g"], F.col("p")["m"], F.col("p")["b"]
+    g_metric, g_value, g_band, g_urgent = gauge_reading(g["metric"], g["value"])
+    total, free = _kb_of(m, "MemTotal"), _kb_of(m, "MemFree") + _kb_of(m, "Buffers") + _kb_of(m, "Cached")
+    mem_pct = F.when(total > 0, (total - free) / total * 100).otherwise(F.lit(0.0))
+    roll = rollup_units(units)
+    cap = F.get(units, 0)["pct"]
+
+    def reading(metric, value, b, urgent):
+        return F.struct(F.lit(metric).alias("metric") if isinstance(metric, str) else metric.alias("metric"),
+                        value.cast("double").alias("value"), b.cast("int").alias("band"),
+                        urgent.cast("boolean").alias("urgent"))
+    r = (F.when(g.isNotNull(), reading(g_metric, g_value, g_band, g_urgent))
+          .when((probe == "meminfo") & (F.size(m) > 0),
+                reading("memory", mem_pct, band(mem_pct, "memory"), F.lit(False)))
+          .when((probe == "acpi") & (F.size(units) > 0) & roll["has_battery"],
+                reading("battery", roll["pct"], roll["band"], roll["urgent"]))
+          .when((probe == "sysfs") & (F.size(units) > 0),
+                reading("battery", cap, sysfs_band(cap), F.lit(False))))
+    out = (staged.select("capture_id", "host_id", "ts", *extra,
+                         F.explode(F.filter(F.array(r), lambda x: x.isNotNull())).alias("r"))
+                 .select("capture_id", "host_id", "ts", *extra, "r.metric", "r.value", "r.band", "r.urgent"))
+    return out.dropDuplicates(["capture_id"]) if distinct else out
+
+
 # ------------------------------------------------------------------ all scales
 
 def band_classify(gauges: DataFrame, memory: DataFrame, rollup: DataFrame,

@@ -47,9 +47,8 @@ def network_readings(captures: DataFrame) -> DataFrame:
 
 def capture_readings(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
     """Readings that each depend on one capture alone (CPU, temperature, disk, memory,
-    acpi and sysfs batteries): row-local, so they also run unchanged on a stream."""
-    return board.union_all([gauge_readings(captures, distinct, extra), memory_readings(captures, distinct, extra),
-                            acpi_readings(captures, distinct, extra), sysfs_readings(captures, distinct, extra)])
+    acpi and sysfs batteries), in one pass over the captures."""
+    return health.capture_readings(captures, distinct, extra)
 
 
 def health_readings(captures: DataFrame, include_upower: bool = True,

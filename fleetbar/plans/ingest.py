@@ -26,9 +26,13 @@ def write_captures(captures: DataFrame, target: str) -> None:
     """Merge captures into the table at ``target``, partitioned by probe and day.
 
     Rows whose capture_id is already present are skipped, so re-running a load
-    or re-delivering captures adds nothing.
+    or re-delivering captures adds nothing.  The rows are rebalanced on the
+    partition columns before writing, so adaptive execution splits a hot
+    probe-day and coalesces small ones into files of the advisory size instead of
+    every task writing a small file into every partition.
     """
-    append_new_rows(load_captures(captures), target, ["capture_id"], ["probe", "day"])
+    rows = load_captures(captures).hint("rebalance", "probe", "day")
+    append_new_rows(rows, target, ["capture_id"], ["probe", "day"])
 
 
 def captures_load(spark: SparkSession, base_dir: str) -> DataFrame:
