@@ -33,7 +33,10 @@ def append_new_rows(rows: DataFrame, target: str, keys: list[str],
     """Append the rows of ``rows`` whose ``keys`` are not yet in the table at ``target``.
 
     ``rows`` must already hold each key once.  Re-running with the same input
-    leaves the table unchanged.
+    leaves the table unchanged.  A partitioned write is rebalanced on its
+    partition columns first, so adaptive execution splits a hot partition and
+    coalesces small ones into files near the advisory size, instead of every
+    task writing a small file into every partition.
     """
     spark = rows.sparkSession
     partition_by = partition_by or []
@@ -41,6 +44,8 @@ def append_new_rows(rows: DataFrame, target: str, keys: list[str],
         existing = read_written(spark, target, rows.schema)
         join_keys = list(dict.fromkeys([*keys, *[c for c in partition_by if c in existing.columns]]))
         rows = rows.join(existing.select(*join_keys), join_keys, "left_anti")
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
