@@ -74,7 +74,7 @@ def memory_figures(total_kb: Column, free_kb: Column) -> list[Column]:
             (free_kb / GIB_KB).alias("free_gib"), pct.alias("pct"), band(pct, "memory").alias("band")]
 
 
-def _kb_of(items: Column, key: str) -> Column:
+def kb_of(items: Column, key: str) -> Column:
     """Sum of the values of ``key`` in a meminfo item array (0 when absent)."""
     return F.aggregate(F.filter(items, lambda x: x["key"] == key), F.lit(0).cast("bigint"),
                        lambda acc, x: acc + x["kb"])
@@ -88,7 +88,7 @@ def meminfo_totals(captures: DataFrame, distinct: bool = True, extra=()) -> Data
     out = (captures.filter((F.col("probe") == "meminfo") & F.col("body").isNotNull())
                    .select("capture_id", "host_id", "ts", *extra, F.explode(items).alias("items"))
                    .select("capture_id", "host_id", "ts", *extra,
-                           *[_kb_of(F.col("items"), k).alias(k) for k in
+                           *[kb_of(F.col("items"), k).alias(k) for k in
                              ("MemTotal", "MemFree", "Buffers", "Cached", "SwapTotal", "SwapFree")]))
     return out.dropDuplicates(["capture_id"]) if distinct else out
 
@@ -213,7 +213,7 @@ def capture_readings(captures: DataFrame, distinct: bool = True, extra=()) -> Da
                       .select("capture_id", "host_id", "ts", *extra, "probe", F.explode(F.array(parsed)).alias("p")))
     g, m, units = F.col("p")["g"], F.col("p")["m"], F.col("p")["b"]
     g_metric, g_value, g_band, g_urgent = gauge_reading(g["metric"], g["value"])
-    total, free = _kb_of(m, "MemTotal"), _kb_of(m, "MemFree") + _kb_of(m, "Buffers") + _kb_of(m, "Cached")
+    total, free = kb_of(m, "MemTotal"), kb_of(m, "MemFree") + kb_of(m, "Buffers") + kb_of(m, "Cached")
     mem_pct = F.when(total > 0, (total - free) / total * 100).otherwise(F.lit(0.0))
     roll = rollup_units(units)
     cap = F.get(units, 0)["pct"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetbar.functions.bands import two_level
+from fleetbar.functions.bands import band
 from fleetbar.functions.units import unit_bytes_col
 from fleetbar.operators import board, health, network, parse, settings, stats
 from fleetbar.plans.paths import dataset_folder
@@ -53,55 +53,102 @@ def _written(spark: SparkSession, base_dir: str, rows: DataFrame, name: str, key
 
 # ------------------------------------------------------------------ computations
 
+JUDGED_PROBES = ("mpstat", "sensors", "df", "meminfo", "acpi", "sysfs")
+
+
+def judged_captures(captures: DataFrame, valid: DataFrame) -> DataFrame:
+    """Every CPU, temperature, disk, memory and acpi/sysfs battery capture, judged by
+    its host's settings in force, in one pass: each capture's parsed items are
+    materialised once, one interval join attaches the settings of the capture's
+    block, and one projection derives every block's columns.  Single-block jobs
+    filter this plan by probe, and the filter reaches the scan."""
+    probe, body = F.col("probe"), F.col("body")
+    pairs = []
+    for k, v in settings.PROBE_BLOCK.items():
+        pairs += [F.lit(k), F.lit(v)]
+    parsed = F.struct(
+        F.when(probe.isin(*parse.GAUGE_PROBES), F.get(parse.gauge_items(probe, body), 0)).alias("g"),
+        F.when(probe == "meminfo", parse.meminfo_items(body)).alias("m"),
+        F.when(probe.isin("acpi", "sysfs"), parse.battery_items(probe, body)).alias("b"))
+    staged = (captures.filter(probe.isin(*JUDGED_PROBES) & body.isNotNull())
+                      .select("capture_id", "host_id", "ts", "probe",
+                              F.try_element_at(F.create_map(*pairs), probe).alias("block"),
+                              F.explode(F.array(parsed)).alias("p"))
+                      .filter(F.col("p")["g"].isNotNull() | (F.size(F.col("p")["m"]) > 0)
+                              | (F.size(F.col("p")["b"]) > 0))
+                      .dropDuplicates(["capture_id"]))
+    j = settings.attach_settings(staged, F.col("block"), valid)
+    g, m, units = F.col("p")["g"], F.col("p")["m"], F.col("p")["b"]
+    pr = F.col("probe")
+    warn = (F.when(pr == "mpstat", F.coalesce("warn", F.lit(50.0)))
+             .when(pr == "sensors", F.coalesce("warn", F.lit(70.0)))
+             .when(pr == "df", F.coalesce("warn", F.lit(10.0))))
+    crit = (F.when(pr == "mpstat", F.coalesce("crit", F.lit(80.0)))
+             .when(pr == "sensors", F.coalesce("crit", F.lit(90.0))))
+    _, gauge_value, gauge_band, gauge_urgent = health.gauge_reading(g["metric"], g["value"], (warn, crit),
+                                                                    (warn, crit), warn)
+    kind = F.when(F.col("instance") == "swap", "swap").otherwise("mem")
+    swap = kind == "swap"
+    total = F.when(swap, health.kb_of(m, "SwapTotal")).otherwise(health.kb_of(m, "MemTotal"))
+    free = F.when(swap, health.kb_of(m, "SwapFree")).otherwise(
+        health.kb_of(m, "MemFree") + health.kb_of(m, "Buffers") + health.kb_of(m, "Cached"))
+    mem_pct = F.when(total > 0, (total - free) / total * 100).otherwise(F.lit(0.0))
+    roll = health.rollup_units(units)
+    cap = F.get(units, 0)["pct"]
+    is_gauge = pr.isin(*parse.GAUGE_PROBES)
+    metric = (F.when(pr == "mpstat", "cpu").when(pr == "sensors", "temperature").when(pr == "df", "disk_free")
+               .when(pr == "meminfo", "memory").otherwise("battery"))
+    value = (F.when(is_gauge, gauge_value).when(pr == "meminfo", mem_pct)
+              .when(pr == "acpi", roll["pct"].cast("double")).when(pr == "sysfs", cap.cast("double")))
+    band_ = (F.when(is_gauge, gauge_band).when(pr == "meminfo", band(mem_pct, "memory"))
+              .when(pr == "acpi", roll["band"]).when(pr == "sysfs", health.sysfs_band(cap)))
+    urgent = (F.when(is_gauge, gauge_urgent).when(pr == "acpi", roll["urgent"]).otherwise(F.lit(False)))
+    state = F.when(pr == "acpi", roll["state"]).when(pr == "sysfs", F.lower(F.get(units, 0)["state"]))
+    return j.select(
+        "capture_id", "host_id", "ts", "probe", metric.alias("metric"), value.alias("value"),
+        band_.cast("int").alias("band"), urgent.alias("urgent"), warn.alias("warn"), crit.alias("crit"),
+        g["detail"].alias("avail"), F.when(pr == "meminfo", kind).alias("kind"),
+        (total / health.GIB_KB).alias("total_gib"), ((total - free) / health.GIB_KB).alias("used_gib"),
+        F.when(pr == "acpi", roll["has_battery"]).otherwise(F.lit(True)).alias("has_battery"),
+        state.alias("state"))
+
+
 def cpu_block_rows(captures: DataFrame, valid: DataFrame) -> DataFrame:
-    g = parse.gauge_parse(captures.filter(F.col("probe") == "mpstat"))
-    s = settings.attach_settings(g, "cpu_usage", valid)
-    warn, crit = F.coalesce("warn", F.lit(50.0)), F.coalesce("crit", F.lit(80.0))
-    value = 100 - F.col("value")
-    b = two_level(value, warn, crit)
-    return s.select("capture_id", "host_id", "ts", value.alias("value"), warn.alias("warn"),
-                    crit.alias("crit"), b.alias("band"), (b == 2).alias("urgent"))
+    j = judged_captures(captures.filter(F.col("probe") == "mpstat"), valid)
+    return j.select("capture_id", "host_id", "ts", "value", "warn", "crit", "band", "urgent")
 
 
 def temperature_block_rows(captures: DataFrame, valid: DataFrame) -> DataFrame:
-    g = parse.gauge_parse(captures.filter(F.col("probe") == "sensors"))
-    s = settings.attach_settings(g, "temperature", valid)
-    warn, crit = F.coalesce("warn", F.lit(70.0)), F.coalesce("crit", F.lit(90.0))
-    b = two_level(F.col("value"), warn, crit)
-    return s.select("capture_id", "host_id", "ts", "value", warn.alias("warn"), crit.alias("crit"),
-                    b.alias("band"), (b == 2).alias("urgent"))
+    j = judged_captures(captures.filter(F.col("probe") == "sensors"), valid)
+    return j.select("capture_id", "host_id", "ts", "value", "warn", "crit", "band", "urgent")
 
 
 def disk_block_rows(captures: DataFrame, valid: DataFrame) -> DataFrame:
-    g = parse.gauge_parse(captures.filter(F.col("probe") == "df"))
-    s = settings.attach_settings(g, "disk", valid)
-    low = F.coalesce("warn", F.lit(10.0))
-    free = 100 - F.col("value")
-    return s.select("capture_id", "host_id", "ts", free.alias("free_pct"), F.col("detail").alias("avail"),
-                    low.alias("low_mark"), F.when(free < low, 0).otherwise(1).alias("band"))
+    j = judged_captures(captures.filter(F.col("probe") == "df"), valid)
+    return j.select("capture_id", "host_id", "ts", F.col("value").alias("free_pct"), "avail",
+                    F.col("warn").alias("low_mark"), "band")
 
 
 def memory_block_rows(captures: DataFrame, valid: DataFrame) -> DataFrame:
-    totals = health.meminfo_totals(captures)
-    s = settings.attach_settings(totals, "memory", valid)
-    kind = F.when(F.col("instance") == "swap", "swap").otherwise("mem")
-    u = health.usage_from_totals(s.withColumn("kind", kind), F.col("kind"), keep=["kind"])
-    return u.select("capture_id", "host_id", "ts", "kind", "total_gib", "used_gib", "pct", "band")
+    j = judged_captures(captures.filter(F.col("probe") == "meminfo"), valid)
+    return j.select("capture_id", "host_id", "ts", "kind", "total_gib", "used_gib",
+                    F.col("value").alias("pct"), "band")
 
 
-def battery_block_rows(captures: DataFrame) -> DataFrame:
-    acpi = health.battery_rollup_of_captures(captures).select(
-        "capture_id", "host_id", "ts", F.lit("acpi").alias("format"), "has_battery",
-        F.col("pct").cast("double").alias("value"), "state", "band", "urgent")
-    bats = parse.battery_parse(captures)
-    up = health.discharge_alerts(bats, captures).select(
+def _upower_rows(captures: DataFrame) -> DataFrame:
+    bats = parse.battery_parse(captures.filter(F.col("probe").isin("upower", "ac")))
+    return health.discharge_alerts(bats, captures).select(
         "capture_id", "host_id", "ts", F.lit("upower").alias("format"), F.lit(True).alias("has_battery"),
         F.col("pct").cast("double").alias("value"), F.col("direction").alias("state"), "band", "urgent")
-    sy = bats.filter(F.col("format") == "sysfs").select(
-        "capture_id", "host_id", "ts", F.lit("sysfs").alias("format"), F.lit(True).alias("has_battery"),
-        F.col("pct").cast("double").alias("value"), F.lower("state").alias("state"),
-        health.sysfs_band(F.col("pct")).alias("band"), F.lit(False).alias("urgent"))
-    return board.union_all([acpi, up, sy])
+
+
+def battery_block_rows(captures: DataFrame, valid: DataFrame) -> DataFrame:
+    """acpi and sysfs reports from the shared pass (no setting changes them), upower
+    from ``discharge_alerts``."""
+    j = judged_captures(captures.filter(F.col("probe").isin("acpi", "sysfs")), valid)
+    own = j.select("capture_id", "host_id", "ts", F.col("probe").alias("format"), "has_battery", "value",
+                   "state", "band", "urgent")
+    return board.union_all([own, _upower_rows(captures)])
 
 
 def bandwidth_block_rows(captures: DataFrame, valid: DataFrame) -> DataFrame:
@@ -123,19 +170,13 @@ def bandwidth_block_rows(captures: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def block_readings(captures: DataFrame, valid: DataFrame) -> DataFrame:
-    """Readings of every block, judged by each host's settings in force."""
-    cpu = cpu_block_rows(captures, valid)
-    tmp = temperature_block_rows(captures, valid)
-    dsk = disk_block_rows(captures, valid)
-    mem = memory_block_rows(captures, valid)
-    bat = battery_block_rows(captures).filter(F.col("has_battery"))
-    return board.union_all([
-        board.as_readings(cpu, "cpu", F.col("value"), F.col("band"), F.col("urgent")),
-        board.as_readings(tmp, "temperature", F.col("value"), F.col("band"), F.col("urgent")),
-        board.as_readings(dsk, "disk_free", F.col("free_pct"), F.col("band")),
-        board.as_readings(mem, "memory", F.col("pct"), F.col("band")),
-        board.as_readings(bat, "battery", F.col("value"), F.col("band"), F.col("urgent")),
-    ])
+    """Readings of every block, judged by each host's settings in force: one pass with
+    one settings join for CPU, temperature, disk, memory and acpi/sysfs batteries,
+    plus the upower reports."""
+    j = judged_captures(captures, valid).filter(F.col("has_battery"))
+    up = _upower_rows(captures)
+    return board.union_all([j.select(*board.READING_COLS),
+                            board.as_readings(up, "battery", F.col("value"), F.col("band"), F.col("urgent"))])
 
 
 # ------------------------------------------------------------------ jobs
@@ -173,9 +214,9 @@ def memory_block(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def battery_block(spark: SparkSession, base_dir: str) -> DataFrame:
-    captures, _ = _inputs(spark, base_dir)
+    captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, parse.BATTERY_PROBES)
-    rows = _written(spark, base_dir, battery_block_rows(captures), "battery_block", ["capture_id"])
+    rows = _written(spark, base_dir, battery_block_rows(captures, valid), "battery_block", ["capture_id"])
     _merge_readings(spark, base_dir, board.as_readings(rows.filter(F.col("has_battery")), "battery",
                                                        F.col("value"), F.col("band"), F.col("urgent")))
     return rows
@@ -230,10 +271,10 @@ def settings_in_force(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def battery_daily_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    captures, _ = _inputs(spark, base_dir)
-    return stats.battery_daily_range(battery_block_rows(captures))
+    captures, valid = _inputs(spark, base_dir)
+    return stats.battery_daily_range(battery_block_rows(captures, valid))
 
 
 def battery_discharge_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    captures, _ = _inputs(spark, base_dir)
-    return stats.battery_discharge_rate(battery_block_rows(captures))
+    captures, valid = _inputs(spark, base_dir)
+    return stats.battery_discharge_rate(battery_block_rows(captures, valid))
