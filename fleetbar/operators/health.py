@@ -90,7 +90,7 @@ def meminfo_totals(captures: DataFrame, distinct: bool = True, extra=()) -> Data
                    .select("capture_id", "host_id", "ts", *extra,
                            *[kb_of(F.col("items"), k).alias(k) for k in
                              ("MemTotal", "MemFree", "Buffers", "Cached", "SwapTotal", "SwapFree")]))
-    return out.dropDuplicates(["capture_id"]) if distinct else out
+    return out.distinct() if distinct else out
 
 
 def usage_from_totals(totals: DataFrame, kind: str | Column = "mem", keep=()) -> DataFrame:
@@ -148,7 +148,7 @@ def battery_rollup_of_captures(captures: DataFrame, distinct: bool = True, extra
                    .select("capture_id", "host_id", "ts", *extra, F.explode(units).alias("units"))
                    .select("capture_id", "host_id", "ts", *extra, rollup_units(F.col("units")).alias("r"))
                    .select("capture_id", "host_id", "ts", *extra, "r.*"))
-    return out.dropDuplicates(["capture_id"]) if distinct else out
+    return out.distinct() if distinct else out
 
 
 def battery_rollup(batteries: DataFrame) -> DataFrame:
@@ -196,43 +196,64 @@ def sysfs_band(pct: Column) -> Column:
 SINGLE_CAPTURE_PROBES = ("mpstat", "sensors", "df", "meminfo", "acpi", "sysfs")
 
 
-def capture_readings(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
-    """The readings that each depend on one capture alone -- CPU, temperature, disk,
-    memory, acpi and sysfs batteries -- in one pass over the captures.
+def capture_measures(captures: DataFrame, probes=SINGLE_CAPTURE_PROBES, extra=()) -> DataFrame:
+    """Per capture of ``probes``, its parsed measures as scalar columns: the gauge
+    (``g_metric``, ``g_value``, ``detail``), the memory figures in kB and the
+    battery roll-up (``roll``) or sysfs capacity and status.
 
-    Each capture's parsed items are materialised once by a generator, the
-    reading is derived from them, and repeated deliveries are removed from the
-    narrow reading rows.  Row-local, so it also runs unchanged on a stream.
+    Two generators act as materialisation points: the first computes each
+    capture's parsed items once (text parsing), the second derives the scalar
+    measures from them once, so later expressions that read a measure several
+    times never repeat the parsing or the array folds.  Captures that give no
+    measure are dropped.
     """
     probe, body = F.col("probe"), F.col("body")
     parsed = F.struct(
         F.when(probe.isin(*parse.GAUGE_PROBES), F.get(parse.gauge_items(probe, body), 0)).alias("g"),
         F.when(probe == "meminfo", parse.meminfo_items(body)).alias("m"),
         F.when(probe.isin("acpi", "sysfs"), parse.battery_items(probe, body)).alias("b"))
-    staged = (captures.filter(probe.isin(*SINGLE_CAPTURE_PROBES) & body.isNotNull())
+    staged = (captures.filter(probe.isin(*probes) & body.isNotNull())
                       .select("capture_id", "host_id", "ts", *extra, "probe", F.explode(F.array(parsed)).alias("p")))
     g, m, units = F.col("p")["g"], F.col("p")["m"], F.col("p")["b"]
-    g_metric, g_value, g_band, g_urgent = gauge_reading(g["metric"], g["value"])
-    total, free = kb_of(m, "MemTotal"), kb_of(m, "MemFree") + kb_of(m, "Buffers") + kb_of(m, "Cached")
+    first_unit = F.get(units, 0)
+    measures = F.struct(
+        g["metric"].alias("g_metric"), g["value"].alias("g_value"), g["detail"].alias("detail"),
+        (F.size(m) > 0).alias("has_mem"),
+        *[kb_of(m, k).alias(k) for k in ("MemTotal", "MemFree", "Buffers", "Cached", "SwapTotal", "SwapFree")],
+        (F.size(units) > 0).alias("has_units"),
+        F.when(probe == "acpi", rollup_units(units)).alias("roll"),
+        first_unit["pct"].alias("cap"), first_unit["state"].alias("cap_state"))
+    keep = F.col("g_metric").isNotNull() | F.col("has_mem") | F.col("has_units")
+    return (staged.select("capture_id", "host_id", "ts", *extra, "probe", F.explode(F.array(measures)).alias("q"))
+                  .select("capture_id", "host_id", "ts", *extra, "probe", "q.*")
+                  .filter(keep))
+
+
+def capture_readings(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
+    """The readings that each depend on one capture alone -- CPU, temperature, disk,
+    memory, acpi and sysfs batteries -- in one pass over the captures (see
+    ``capture_measures``); repeated deliveries are removed from the narrow
+    reading rows.  Row-local, so it also runs unchanged on a stream.
+    """
+    q = capture_measures(captures, extra=extra)
+    probe = F.col("probe")
+    g_metric, g_value, g_band, g_urgent = gauge_reading(F.col("g_metric"), F.col("g_value"))
+    total = F.col("MemTotal")
+    free = F.col("MemFree") + F.col("Buffers") + F.col("Cached")
     mem_pct = F.when(total > 0, (total - free) / total * 100).otherwise(F.lit(0.0))
-    roll = rollup_units(units)
-    cap = F.get(units, 0)["pct"]
-
-    def reading(metric, value, b, urgent):
-        return F.struct(F.lit(metric).alias("metric") if isinstance(metric, str) else metric.alias("metric"),
-                        value.cast("double").alias("value"), b.cast("int").alias("band"),
-                        urgent.cast("boolean").alias("urgent"))
-    r = (F.when(g.isNotNull(), reading(g_metric, g_value, g_band, g_urgent))
-          .when((probe == "meminfo") & (F.size(m) > 0),
-                reading("memory", mem_pct, band(mem_pct, "memory"), F.lit(False)))
-          .when((probe == "acpi") & (F.size(units) > 0) & roll["has_battery"],
-                reading("battery", roll["pct"], roll["band"], roll["urgent"]))
-          .when((probe == "sysfs") & (F.size(units) > 0),
-                reading("battery", cap, sysfs_band(cap), F.lit(False))))
-    out = (staged.select("capture_id", "host_id", "ts", *extra,
-                         F.explode(F.filter(F.array(r), lambda x: x.isNotNull())).alias("r"))
-                 .select("capture_id", "host_id", "ts", *extra, "r.metric", "r.value", "r.band", "r.urgent"))
-    return out.dropDuplicates(["capture_id"]) if distinct else out
+    roll, cap = F.col("roll"), F.col("cap")
+    is_gauge = F.col("g_metric").isNotNull()
+    metric = (F.when(is_gauge, g_metric).when(probe == "meminfo", "memory")
+               .when(probe == "acpi", F.when(roll["has_battery"], "battery")).when(probe == "sysfs", "battery"))
+    value = (F.when(is_gauge, g_value).when(probe == "meminfo", mem_pct)
+              .when(probe == "acpi", roll["pct"].cast("double")).when(probe == "sysfs", cap.cast("double")))
+    b = (F.when(is_gauge, g_band).when(probe == "meminfo", band(mem_pct, "memory"))
+          .when(probe == "acpi", roll["band"]).when(probe == "sysfs", sysfs_band(cap)))
+    urgent = F.when(is_gauge, g_urgent).when(probe == "acpi", roll["urgent"]).otherwise(F.lit(False))
+    out = (q.select("capture_id", "host_id", "ts", *extra, metric.alias("metric"), value.alias("value"),
+                    b.cast("int").alias("band"), urgent.cast("boolean").alias("urgent"))
+            .filter(F.col("metric").isNotNull()))
+    return out.distinct() if distinct else out
 
 
 # ------------------------------------------------------------------ all scales

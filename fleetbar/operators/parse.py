@@ -7,7 +7,10 @@ same expression tells ``rejected_records`` whether a capture yields anything,
 which makes "parsed or rejected, never both" hold by construction.
 
 Repeated deliveries of a capture are identical, so they are removed *after*
-parsing, on the narrow parsed rows rather than on the raw bodies.
+parsing, on the narrow parsed rows rather than on the raw bodies, with
+``distinct()``: whole-row de-duplication groups by the columns alone, so it
+runs as a hash aggregate with map-side combining (``dropDuplicates`` on a
+key would carry string columns in aggregate buffers and fall back to sorting).
 """
 
 from __future__ import annotations
@@ -181,7 +184,7 @@ def net_counter_parse(captures: DataFrame, distinct: bool = True, extra=()) -> D
     out = (_captures_of(captures, NET_PROBES)
            .select("capture_id", "host_id", "ts", *extra, F.explode(net_items(F.col("body"))).alias("i"))
            .select("capture_id", "host_id", "ts", *extra, "i.iface", "i.rx_bytes", "i.tx_bytes"))
-    return out.dropDuplicates(["capture_id", "iface"]) if distinct else out
+    return out.distinct() if distinct else out
 
 
 def meminfo_parse(captures: DataFrame) -> DataFrame:
@@ -189,7 +192,7 @@ def meminfo_parse(captures: DataFrame) -> DataFrame:
     return (_captures_of(captures, MEMINFO_PROBES)
             .select("capture_id", "host_id", "ts", F.explode(meminfo_items(F.col("body"))).alias("i"))
             .select("capture_id", "host_id", "ts", "i.key", "i.kb")
-            .dropDuplicates(["capture_id", "key"]))
+            .distinct())
 
 
 def gauge_parse(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
@@ -204,7 +207,7 @@ def gauge_parse(captures: DataFrame, distinct: bool = True, extra=()) -> DataFra
            .select("capture_id", "host_id", "ts", *extra,
                    F.explode(gauge_items(F.col("probe"), F.col("body"))).alias("i"))
            .select("capture_id", "host_id", "ts", *extra, "i.metric", "i.value", "i.detail"))
-    return out.dropDuplicates(["capture_id"]) if distinct else out
+    return out.distinct() if distinct else out
 
 
 def battery_parse(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
@@ -218,7 +221,7 @@ def battery_parse(captures: DataFrame, distinct: bool = True, extra=()) -> DataF
                    F.explode(battery_items(F.col("probe"), F.col("body"))).alias("i"))
            .select("capture_id", "host_id", "ts", *extra, "format", "i.unit_pos", "i.state", "i.pct",
                    "i.minutes_left"))
-    return out.dropDuplicates(["capture_id", "unit_pos"]) if distinct else out
+    return out.distinct() if distinct else out
 
 
 def weather_parse(replies: DataFrame) -> DataFrame:
@@ -234,7 +237,7 @@ def weather_parse(replies: DataFrame) -> DataFrame:
             .select("reply_id", "site_id", "fetched_at", F.col("kind").alias("shape"),
                     F.explode(parsed).alias("w"))
             .select("reply_id", "site_id", "fetched_at", "shape", "w.*")
-            .dropDuplicates(["reply_id"]))
+            .distinct())
 
 
 def capture_yields(probe: Column, body: Column) -> Column:
@@ -253,7 +256,7 @@ def rejected_captures(captures: DataFrame) -> DataFrame:
     return (c.select(F.lit("captures").alias("source"), F.col("capture_id").alias("record_id"),
                      F.col("host_id").alias("owner_id"), "ts", "probe", reason.alias("reason"))
              .filter(F.col("reason").isNotNull())
-             .dropDuplicates(["record_id"]))
+             .distinct())
 
 
 def rejected_replies(replies: DataFrame) -> DataFrame:
@@ -265,7 +268,7 @@ def rejected_replies(replies: DataFrame) -> DataFrame:
                            F.col("site_id").alias("owner_id"), F.col("fetched_at").alias("ts"),
                            F.col("kind").alias("probe"), reason.alias("reason"))
                    .filter(F.col("reason").isNotNull())
-                   .dropDuplicates(["record_id"]))
+                   .distinct())
 
 
 def rejected_records(captures: DataFrame, replies: DataFrame) -> DataFrame:
@@ -290,4 +293,4 @@ def link_status(captures: DataFrame) -> DataFrame:
             .select("capture_id", "host_id", "ts",
                     F.when(notice, judged_2).otherwise(judged_1).alias("status"),
                     notice.alias("update_available"))
-            .dropDuplicates(["capture_id"]))
+            .distinct())

@@ -37,7 +37,7 @@ def invalid_reason(changes: DataFrame) -> Column:
 
 def split_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid changes, quarantined changes with ``reason``), each change_id once."""
-    c = changes.dropDuplicates(["change_id"]).withColumn("reason", invalid_reason(changes))
+    c = changes.distinct().withColumn("reason", invalid_reason(changes))
     return (c.filter(F.col("reason").isNull()).drop("reason"),
             c.filter(F.col("reason").isNotNull()))
 
@@ -108,6 +108,6 @@ def settings_in_force(captures: DataFrame, changes: DataFrame) -> DataFrame:
     block = F.try_element_at(F.create_map(*pairs), F.col("probe"))
     c = (captures.filter(F.col("probe").isin(list(PROBE_BLOCK)))
                  .select("capture_id", "host_id", "ts", block.alias("block"))
-                 .dropDuplicates(["capture_id"]))
+                 .distinct())
     valid, _ = split_changes(changes)
     return attach_settings(c, F.col("block"), valid)

@@ -58,43 +58,32 @@ JUDGED_PROBES = ("mpstat", "sensors", "df", "meminfo", "acpi", "sysfs")
 
 def judged_captures(captures: DataFrame, valid: DataFrame) -> DataFrame:
     """Every CPU, temperature, disk, memory and acpi/sysfs battery capture, judged by
-    its host's settings in force, in one pass: each capture's parsed items are
-    materialised once, one interval join attaches the settings of the capture's
-    block, and one projection derives every block's columns.  Single-block jobs
-    filter this plan by probe, and the filter reaches the scan."""
-    probe, body = F.col("probe"), F.col("body")
+    its host's settings in force, in one pass: each capture's measures are
+    computed once (``capture_measures``), one interval join attaches the
+    settings of the capture's block, and one projection derives every block's
+    columns.  Single-block jobs filter this plan by probe, and the filter
+    reaches the scan."""
     pairs = []
     for k, v in settings.PROBE_BLOCK.items():
         pairs += [F.lit(k), F.lit(v)]
-    parsed = F.struct(
-        F.when(probe.isin(*parse.GAUGE_PROBES), F.get(parse.gauge_items(probe, body), 0)).alias("g"),
-        F.when(probe == "meminfo", parse.meminfo_items(body)).alias("m"),
-        F.when(probe.isin("acpi", "sysfs"), parse.battery_items(probe, body)).alias("b"))
-    staged = (captures.filter(probe.isin(*JUDGED_PROBES) & body.isNotNull())
-                      .select("capture_id", "host_id", "ts", "probe",
-                              F.try_element_at(F.create_map(*pairs), probe).alias("block"),
-                              F.explode(F.array(parsed)).alias("p"))
-                      .filter(F.col("p")["g"].isNotNull() | (F.size(F.col("p")["m"]) > 0)
-                              | (F.size(F.col("p")["b"]) > 0))
-                      .dropDuplicates(["capture_id"]))
-    j = settings.attach_settings(staged, F.col("block"), valid)
-    g, m, units = F.col("p")["g"], F.col("p")["m"], F.col("p")["b"]
+    q = (health.capture_measures(captures, JUDGED_PROBES)
+               .withColumn("block", F.try_element_at(F.create_map(*pairs), F.col("probe")))
+               .distinct())
+    j = settings.attach_settings(q, F.col("block"), valid)
     pr = F.col("probe")
     warn = (F.when(pr == "mpstat", F.coalesce("warn", F.lit(50.0)))
              .when(pr == "sensors", F.coalesce("warn", F.lit(70.0)))
              .when(pr == "df", F.coalesce("warn", F.lit(10.0))))
     crit = (F.when(pr == "mpstat", F.coalesce("crit", F.lit(80.0)))
              .when(pr == "sensors", F.coalesce("crit", F.lit(90.0))))
-    _, gauge_value, gauge_band, gauge_urgent = health.gauge_reading(g["metric"], g["value"], (warn, crit),
-                                                                    (warn, crit), warn)
+    _, gauge_value, gauge_band, gauge_urgent = health.gauge_reading(F.col("g_metric"), F.col("g_value"),
+                                                                    (warn, crit), (warn, crit), warn)
     kind = F.when(F.col("instance") == "swap", "swap").otherwise("mem")
     swap = kind == "swap"
-    total = F.when(swap, health.kb_of(m, "SwapTotal")).otherwise(health.kb_of(m, "MemTotal"))
-    free = F.when(swap, health.kb_of(m, "SwapFree")).otherwise(
-        health.kb_of(m, "MemFree") + health.kb_of(m, "Buffers") + health.kb_of(m, "Cached"))
+    total = F.when(swap, F.col("SwapTotal")).otherwise(F.col("MemTotal"))
+    free = F.when(swap, F.col("SwapFree")).otherwise(F.col("MemFree") + F.col("Buffers") + F.col("Cached"))
     mem_pct = F.when(total > 0, (total - free) / total * 100).otherwise(F.lit(0.0))
-    roll = health.rollup_units(units)
-    cap = F.get(units, 0)["pct"]
+    roll, cap = F.col("roll"), F.col("cap")
     is_gauge = pr.isin(*parse.GAUGE_PROBES)
     metric = (F.when(pr == "mpstat", "cpu").when(pr == "sensors", "temperature").when(pr == "df", "disk_free")
                .when(pr == "meminfo", "memory").otherwise("battery"))
@@ -102,12 +91,12 @@ def judged_captures(captures: DataFrame, valid: DataFrame) -> DataFrame:
               .when(pr == "acpi", roll["pct"].cast("double")).when(pr == "sysfs", cap.cast("double")))
     band_ = (F.when(is_gauge, gauge_band).when(pr == "meminfo", band(mem_pct, "memory"))
               .when(pr == "acpi", roll["band"]).when(pr == "sysfs", health.sysfs_band(cap)))
-    urgent = (F.when(is_gauge, gauge_urgent).when(pr == "acpi", roll["urgent"]).otherwise(F.lit(False)))
-    state = F.when(pr == "acpi", roll["state"]).when(pr == "sysfs", F.lower(F.get(units, 0)["state"]))
+    urgent = F.when(is_gauge, gauge_urgent).when(pr == "acpi", roll["urgent"]).otherwise(F.lit(False))
+    state = F.when(pr == "acpi", roll["state"]).when(pr == "sysfs", F.lower(F.col("cap_state")))
     return j.select(
         "capture_id", "host_id", "ts", "probe", metric.alias("metric"), value.alias("value"),
         band_.cast("int").alias("band"), urgent.alias("urgent"), warn.alias("warn"), crit.alias("crit"),
-        g["detail"].alias("avail"), F.when(pr == "meminfo", kind).alias("kind"),
+        F.col("detail").alias("avail"), F.when(pr == "meminfo", kind).alias("kind"),
         (total / health.GIB_KB).alias("total_gib"), ((total - free) / health.GIB_KB).alias("used_gib"),
         F.when(pr == "acpi", roll["has_battery"]).otherwise(F.lit(True)).alias("has_battery"),
         state.alias("state"))

@@ -160,7 +160,7 @@ def bandwidth_stream(captures: DataFrame, target: str, checkpoint: str, unit: st
     def batch(df: DataFrame, epoch_id: int) -> None:
         rows = df.select(*[c for c in RATE_COLUMNS if c != "ts_us"],
                          F.timestamp_micros("ts_us").alias("ts"))
-        append_new_rows(rows.dropDuplicates(["capture_id", "iface"]), target, ["capture_id", "iface"])
+        append_new_rows(rows.distinct(), target, ["capture_id", "iface"])
     return _start(stream_rates(captures, unit).writeStream.outputMode("append").foreachBatch(batch),
                   checkpoint, **trigger)
 
