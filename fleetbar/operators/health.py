@@ -290,5 +290,6 @@ def band_classify(gauges: DataFrame, memory: DataFrame, rollup: DataFrame,
 __all__ = [
     "DEFAULT_THRESHOLDS", "judge_gauges", "gauge_alerts", "meminfo_totals", "usage_from_totals",
     "memory_usage", "memory_figures", "rollup_units", "battery_rollup", "battery_rollup_of_captures",
-    "adapter_states", "discharge_alerts", "sysfs_band", "band_classify", "count_passed",
+    "adapter_states", "discharge_alerts", "sysfs_band", "band_classify", "count_passed", "gauge_reading",
+    "kb_of", "capture_measures", "capture_readings",
 ]
