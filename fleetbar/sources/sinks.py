@@ -66,13 +66,16 @@ def publish_snapshot(df: DataFrame, root: str) -> str:
     half-written table.
     """
     spark = df.sparkSession
-    version = (latest_version(spark, root) or 0) + 1
+    # Numbered past every folder, committed or not: a write that died midway
+    # leaves its folder behind, and it must neither be reused nor be read.
+    version = (latest_version(spark, root, committed_only=False) or 0) + 1
     path = os.path.join(root, f"v{version:010d}")
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
+def latest_version(spark: SparkSession, root: str, committed_only: bool = True) -> int | None:
+    """Highest version number below ``root`` (only committed versions by default)."""
     if not path_exists(spark, root):
         return None
     fs, p = _fs(spark, root)
@@ -80,7 +83,7 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         m = re.fullmatch(r"v(\d{10})", name)
-        if m and fs.exists(st.getPath().suffix("/_SUCCESS")):
+        if m and (not committed_only or fs.exists(st.getPath().suffix("/_SUCCESS"))):
             best = max(best or 0, int(m.group(1)))
     return best
 
