@@ -159,3 +159,12 @@ def urgent_episodes(readings: DataFrame, bucket_seconds: int = 86400) -> DataFra
                     .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
                          F.count(F.lit(1)).alias("readings"), F.max("value").alias("peak_value"))
                     .drop("calm_before"))
+
+
+def readings_hourly(readings: DataFrame) -> DataFrame:
+    """Per host, metric and UTC hour: reading count, lowest, mean and highest value, and
+    urgent readings -- the history behind a status-bar sparkline."""
+    return (readings.groupBy("host_id", "metric", F.date_trunc("hour", "ts").alias("hour"))
+                    .agg(F.count(F.lit(1)).alias("readings"), F.min("value").alias("min_value"),
+                         F.avg("value").alias("mean_value"), F.max("value").alias("max_value"),
+                         F.count(F.when(F.col("urgent"), 1)).alias("urgent_readings")))

@@ -145,3 +145,7 @@ def battery_runtime_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vpn_connected_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.vpn_connected_share(parse.link_status(_captures(spark, base_dir)))
+
+
+def readings_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return board.readings_hourly(health_readings(_captures(spark, base_dir)))
