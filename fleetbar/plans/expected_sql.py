@@ -14,9 +14,9 @@ import re
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The expanded text of ``sql/<name>.sql``."""
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
         text = f.read()
     body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
-    return re.sub(r"\{(\w+)\}", lambda m: reference_sql(m.group(1)), body).strip()
+    return re.sub(r"\{(\w+)\}", lambda m: expected_sql(m.group(1)), body).strip()
