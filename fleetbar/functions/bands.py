@@ -54,3 +54,8 @@ def two_level(value: Column, warn: Column, crit: Column) -> Column:
     """2 when ``value >= crit``, else 1 when ``value >= warn``, else 0 (urgent test first)."""
     return (F.when(value.isNull(), F.lit(None).cast("int"))
             .when(value >= crit, 2).when(value >= warn, 1).otherwise(0))
+
+
+def classify(df, col: str, scale: str, name: str = "band"):
+    """Add column ``name``: the band of ``col`` on one of the named ``SCALES``."""
+    return df.withColumn(name, band(F.col(col), scale))

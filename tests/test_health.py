@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from fleetbar.functions.bands import band
+from fleetbar.functions.bands import band, classify
 from fleetbar.operators import board, health, parse
 from fleetbar.plans.health import health_readings
 from tests.conftest import captures_df, rows_of
@@ -111,3 +111,8 @@ def test_urgent_episodes_are_maximal_runs(spark):
     assert secs == [(5.0, 3, 99.0), (160000.0, 3, 6.0)]
     trans = rows_of(board.band_transitions(r), "capture_id", "from_band", "to_band")
     assert trans == [(3, 2, 0), (4, 0, 2), (100, 0, 2)]
+
+
+def test_classify_adds_a_band_column(spark):
+    df = spark.createDataFrame([(49.9,), (50.0,), (80.0,), (None,)], "v double")
+    assert rows_of(classify(df, "v", "cpu"), "v", "band") == [(49.9, 0), (50.0, 1), (80.0, 2), (None, None)]
