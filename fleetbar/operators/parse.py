@@ -50,20 +50,28 @@ ALERTS_TYPE = "array<struct<event: string, start: bigint, end: bigint>>"
 
 # ---------------------------------------------------------------- item builders
 
+# An interface line of /proc/net/dev, whole: the text before the first colon,
+# trimmed, non-empty and without '|' (the interface), then fields separated by
+# white space of which the 1st (received bytes) and 9th (sent bytes) are integers.
+NET_LINE = (r"(?m)^[^\S\n]*([^:\n|]*[^:\n|\s])[^\S\n]*:[^\S\n]*([+-]?[0-9]+)"
+            r"(?:[^\S\n]+\S+){7}[^\S\n]+([+-]?[0-9]+)(?=[^\S\n]|$)")
+
+
 def net_items(body: Column) -> Column:
-    """array<struct<iface, rx_bytes, tx_bytes>> of the interface lines of /proc/net/dev."""
-    # Staged transforms so each line's name and fields are computed once.
-    split_lines = F.transform(lines(body), lambda line: F.struct(
-        line.contains(":").alias("colon"),
-        strip_ws(F.substring_index(line, ":", 1)).alias("name"),
-        fields(after_first(line, ":")).alias("f")))
-    typed = F.transform(split_lines, lambda s: F.struct(
-        s["colon"].alias("colon"), s["name"].alias("iface"), F.size(s["f"]).alias("n"),
-        as_long(F.get(s["f"], 0)).alias("rx_bytes"), as_long(F.get(s["f"], 8)).alias("tx_bytes")))
-    ok = F.filter(typed, lambda x: x["colon"] & (x["iface"] != "") & ~x["iface"].contains("|")
-                  & (x["n"] >= 9) & x["rx_bytes"].isNotNull() & x["tx_bytes"].isNotNull())
-    return F.transform(ok, lambda x: F.struct(x["iface"].alias("iface"), x["rx_bytes"].alias("rx_bytes"),
-                                              x["tx_bytes"].alias("tx_bytes")))
+    """array<struct<iface, rx_bytes, tx_bytes>> of the interface lines of /proc/net/dev.
+
+    One multi-line pattern finds every interface line, so the body is scanned
+    by the regular-expression engine three times (one per captured field)
+    instead of being split and checked line by line in lambdas.
+    """
+    ifaces = F.regexp_extract_all(body, F.lit(NET_LINE), 1)
+    rx = F.regexp_extract_all(body, F.lit(NET_LINE), 2)
+    tx = F.regexp_extract_all(body, F.lit(NET_LINE), 3)
+    zipped = F.arrays_zip(ifaces.alias("iface"), rx.alias("rx"), tx.alias("tx"))
+    typed = F.transform(zipped, lambda z: F.struct(z["iface"].alias("iface"),
+                                                   z["rx"].try_cast("bigint").alias("rx_bytes"),
+                                                   z["tx"].try_cast("bigint").alias("tx_bytes")))
+    return F.filter(typed, lambda x: x["rx_bytes"].isNotNull() & x["tx_bytes"].isNotNull())
 
 
 def meminfo_items(body: Column) -> Column:
