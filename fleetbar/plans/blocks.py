@@ -171,6 +171,7 @@ def block_readings(captures: DataFrame, valid: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 def cpu_block(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CPU readings judged by each host's own thresholds in force, merged into the readings table."""
     captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, ["mpstat"])
     rows = _written(spark, base_dir, cpu_block_rows(captures, valid), "cpu_block", ["capture_id"])
@@ -179,6 +180,7 @@ def cpu_block(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def temperature_block(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chip temperature readings judged by each host's thresholds in force."""
     captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, ["sensors"])
     rows = _written(spark, base_dir, temperature_block_rows(captures, valid), "temperature_block", ["capture_id"])
@@ -188,6 +190,7 @@ def temperature_block(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def disk_block(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Root-disk free space with each host's low-space mark in force."""
     captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, ["df"])
     rows = _written(spark, base_dir, disk_block_rows(captures, valid), "disk_block", ["capture_id"])
@@ -196,6 +199,7 @@ def disk_block(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def memory_block(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Memory or swap use per capture, as each host's memory setting asks."""
     captures, valid = _inputs(spark, base_dir)
     rows = _written(spark, base_dir, memory_block_rows(captures, valid), "memory_block", ["capture_id"])
     _merge_readings(spark, base_dir, board.as_readings(rows, "memory", F.col("pct"), F.col("band")))
@@ -203,6 +207,7 @@ def memory_block(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def battery_block(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One battery reading per report of all three formats, with band and urgency."""
     captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, parse.BATTERY_PROBES)
     rows = _written(spark, base_dir, battery_block_rows(captures, valid), "battery_block", ["capture_id"])
@@ -212,6 +217,7 @@ def battery_block(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bandwidth_block(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rates on each host's chosen interface in its chosen unit."""
     captures, valid = _inputs(spark, base_dir)
     rows = bandwidth_block_rows(captures, valid)
     target = dataset_folder(spark, base_dir, "bandwidth_rates")
@@ -255,15 +261,18 @@ def block_settings_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def settings_in_force(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each health or network capture, its host's settings that applied at capture time."""
     prepare(spark)
     return settings.settings_in_force(tables.captures(spark, base_dir), tables.block_settings(spark, base_dir))
 
 
 def battery_daily_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily lowest, highest and last charge per host, with urgent reports."""
     captures, valid = _inputs(spark, base_dir)
     return stats.battery_daily_range(battery_block_rows(captures, valid))
 
 
 def battery_discharge_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and greatest battery drain per hour over consecutive discharging reports."""
     captures, valid = _inputs(spark, base_dir)
     return stats.battery_discharge_rate(battery_block_rows(captures, valid))

@@ -40,26 +40,32 @@ def captures_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def net_counter_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per interface line of /proc/net/dev captures, with received and sent byte counters."""
     return parse.net_counter_parse(tables.captures(prepare(spark), base_dir))
 
 
 def meminfo_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per ``Name: value`` line of /proc/meminfo captures; the first line of a name wins."""
     return parse.meminfo_parse(tables.captures(prepare(spark), base_dir))
 
 
 def gauge_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CPU idle, chip temperature (cut to one decimal) and root-disk use, one value per capture."""
     return parse.gauge_parse(tables.captures(prepare(spark), base_dir))
 
 
 def battery_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """acpi, upower and sysfs battery reports as one table of battery units."""
     return parse.battery_parse(tables.captures(prepare(spark), base_dir))
 
 
 def weather_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archived weather replies of both shapes as typed observations."""
     return parse.weather_parse(tables.weather_replies(prepare(spark), base_dir))
 
 
 def link_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """VPN client status per capture (connected, disconnected, error, unknown) and pending client updates."""
     return parse.link_status(tables.captures(prepare(spark), base_dir))
 
 

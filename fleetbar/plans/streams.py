@@ -29,6 +29,7 @@ def _source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def captures_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Continuously load arriving captures into the clean captures table, each once."""
     target = dataset_folder(spark, base_dir, "stream", "captures")
     q = jobs.load_captures_stream(_source(spark, base_dir), target,
                                   dataset_folder(spark, base_dir, "stream", "captures_checkpoint"))
@@ -37,6 +38,7 @@ def captures_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Continuously turn arriving captures into CPU, temperature, disk, memory and battery readings."""
     target = dataset_folder(spark, base_dir, "stream", "readings")
     q = jobs.readings_stream(_source(spark, base_dir), target,
                              dataset_folder(spark, base_dir, "stream", "quarantine"),
@@ -46,6 +48,7 @@ def readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bandwidth_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Continuous reset-aware rates per host and interface, with the previous sample as state."""
     target = dataset_folder(spark, base_dir, "stream", "rates")
     q = jobs.bandwidth_stream(_source(spark, base_dir), target,
                               dataset_folder(spark, base_dir, "stream", "rates_checkpoint"))
@@ -55,6 +58,7 @@ def bandwidth_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status_board_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the fleet status board current as captures arrive."""
     root = dataset_folder(spark, base_dir, "stream", "board_latest")
     q = jobs.status_board_stream(_source(spark, base_dir), root,
                                  dataset_folder(spark, base_dir, "stream", "board_checkpoint"))
@@ -63,6 +67,7 @@ def status_board_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cadence_sample_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Continuously thin readings to one per polling period, dropping readings that arrive too late."""
     final = dataset_folder(spark, base_dir, "stream", "cadence_final")
     open_root = dataset_folder(spark, base_dir, "stream", "cadence_open")
     q = jobs.cadence_sample_stream(_source(spark, base_dir), final, open_root,
