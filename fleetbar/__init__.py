@@ -9,4 +9,4 @@ Spark's own expressions, so Catalyst prunes, pushes down and code-generates the
 whole job.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -68,8 +68,11 @@ def work_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``job_folder(spark, "tables", "readings")``.
 
-    The optional session setting ``fleetbar.run`` adds a sub-folder, to keep
-    separate runs (e.g. benchmark repetitions) apart.
+    Job state is kept per library version, so a new release never resumes a
+    checkpoint or merges into a table written by an older one.  The optional
+    session setting ``fleetbar.run`` adds a sub-folder, to keep separate runs
+    (e.g. benchmark repetitions) apart.
     """
+    from fleetbar import __version__
     run = spark.conf.get("fleetbar.run", None)
-    return os.path.join(work_root(spark), "fleetbar", *([run] if run else []), *parts)
+    return os.path.join(work_root(spark), "fleetbar", f"v{__version__}", *([run] if run else []), *parts)
