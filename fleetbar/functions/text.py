@@ -22,10 +22,6 @@ def strip_ws(text: Column | str) -> Column:
     return F.btrim(_c(text), F.lit(WS_CHARS))
 
 
-def after_first(text: Column, sep: str) -> Column:
-    """The text after the first ``sep`` ('' when there is none)."""
-    return F.substr(text, F.instr(text, sep) + F.lit(len(sep)))
-
 
 def fields(text: Column | str) -> Column:
     """Split on runs of white space, ignoring white space at both ends.
@@ -41,10 +37,6 @@ def first_match(arr: Column, pattern: str) -> Column:
     return F.get(F.filter(arr, lambda x: x.rlike(pattern)), 0)
 
 
-def as_long(text: Column) -> Column:
-    """An optionally signed run of digits as a long; anything else (or overflow) is null."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
-
 
 def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetbar.functions.text import after_first, as_long, fields, first_match, lines, strip_ws
+from fleetbar.functions.text import fields, first_match, lines, strip_ws
 
 # Probes that the parsers read, by parser.
 NET_PROBES = ("net_dev",)

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from fleetbar.operators import settings
 from fleetbar.sources import schemas
 from tests.conftest import at, captures_df, rows_of
