@@ -93,12 +93,16 @@ RATE_OUT = ("capture_id long, host_id long, iface string, ts_us long, elapsed_s
 RATE_COLUMNS = ["capture_id", "host_id", "iface", "ts_us", "elapsed_s", "rx_rate", "tx_rate", "total_rate"]
 
 
-def _rate_step(per_unit: float):
+def _rate_step(per_unit: float, interval_s: float | None = None, state_ttl_ms: int | None = None):
     """The per-(host, iface) state step, self-contained so it ships to workers by value."""
     import numpy as np
     import pandas as pd
 
     def step(key, pdfs, state):
+        if state.hasTimedOut:
+            # No sample for the whole time-to-live: forget the key's baseline.
+            state.remove()
+            return
         pdf = pd.concat(list(pdfs), ignore_index=True)
         if pdf.empty:
             return
@@ -126,11 +130,15 @@ def _rate_step(per_unit: float):
             has_prev = np.arange(len(acc)) > 0
         drx, dtx = rx - prev_rx, tx - prev_tx
         elapsed = (ats - prev_ts) / 1e6
+        divisor = np.full(len(acc), float(interval_s)) if interval_s is not None else elapsed
         keep = has_prev & (drx >= 0) & (dtx >= 0)
         state.update((int(ats[-1]), int(rx[-1]), int(tx[-1])))
+        if state_ttl_ms is not None:
+            # Event time: expire once the watermark passes the last sample plus the TTL.
+            state.setTimeoutTimestamp(int(ats[-1]) // 1000 + state_ttl_ms)
         if keep.any():
-            rxr = drx[keep] / per_unit / elapsed[keep]
-            txr = dtx[keep] / per_unit / elapsed[keep]
+            rxr = drx[keep] / per_unit / divisor[keep]
+            txr = dtx[keep] / per_unit / divisor[keep]
             yield pd.DataFrame({
                 "capture_id": acc["capture_id"].to_numpy()[keep], "host_id": acc["host_id"].to_numpy()[keep],
                 "iface": acc["iface"].to_numpy()[keep], "ts_us": ats[keep], "elapsed_s": elapsed[keep],
@@ -138,31 +146,54 @@ def _rate_step(per_unit: float):
     return step
 
 
-def stream_rates(captures: DataFrame, unit: str = "MB") -> DataFrame:
+def stream_rates(captures: DataFrame, unit: str = "MB", interval_s: float | None = None,
+                 state_ttl: str | None = None) -> DataFrame:
     """Reset-aware rates per (host, iface) over a stream of captures.
 
     Samples are taken in arrival order; one is accepted only when newer than
     every earlier accepted sample of its key, and the last accepted sample is
     the key's state.  Within a batch a key's rows are sorted by arrival and
-    processed with vectorised numpy, not row by row.
+    processed with vectorised numpy, not row by row.  ``interval_s`` replaces
+    the elapsed time as divisor.  ``state_ttl`` (e.g. ``"1 day"``) drops the
+    baseline of a key once event time (a watermark trailing the newest sample
+    by the TTL) has moved that far past its last sample, so state does not
+    grow with every interface ever seen; samples older than the watermark are
+    then ignored, and a key's next sample after expiry starts afresh.
     """
     counters = (parse.net_counter_parse(captures, distinct=False, extra=["received_at"])
                 .select("capture_id", "host_id", "iface", F.unix_micros("ts").alias("ts_us"),
                         F.unix_micros("received_at").alias("recv_us"), "rx_bytes", "tx_bytes"))
+    ttl_ms = _duration_ms(state_ttl) if state_ttl else None
+    timeout = GroupStateTimeout.EventTimeTimeout if ttl_ms else GroupStateTimeout.NoTimeout
+    if ttl_ms:
+        counters = counters.withColumn("ts", F.timestamp_micros("ts_us")).withWatermark("ts", state_ttl)
     return (counters.groupBy("host_id", "iface")
-                    .applyInPandasWithState(_rate_step(unit_bytes(unit)), RATE_OUT, RATE_STATE, "append",
-                                            GroupStateTimeout.NoTimeout))
+                    .applyInPandasWithState(_rate_step(unit_bytes(unit), interval_s, ttl_ms), RATE_OUT,
+                                            RATE_STATE, "append", timeout))
+
+
+_UNIT_MS = {"ms": 1, "millisecond": 1, "second": 1000, "sec": 1000, "s": 1000, "minute": 60_000, "min": 60_000,
+            "hour": 3_600_000, "h": 3_600_000, "day": 86_400_000, "d": 86_400_000}
+
+
+def _duration_ms(text: str) -> int:
+    """Milliseconds of a duration such as ``"30 minutes"`` or ``"1 day"``."""
+    number, _, unit = text.strip().partition(" ")
+    unit = unit.strip().lower().rstrip("s") if unit.strip().lower() not in ("ms", "s") else unit.strip().lower()
+    if unit not in _UNIT_MS:
+        raise ValueError(f"unknown duration unit in {text!r}")
+    return int(float(number) * _UNIT_MS[unit])
 
 
 def bandwidth_stream(captures: DataFrame, target: str, checkpoint: str, unit: str = "MB",
-                     **trigger) -> StreamingQuery:
+                     state_ttl: str | None = None, **trigger) -> StreamingQuery:
     """Write stream rates to ``target``, merged on (capture_id, iface)."""
     def batch(df: DataFrame, epoch_id: int) -> None:
         rows = df.select(*[c for c in RATE_COLUMNS if c != "ts_us"],
                          F.timestamp_micros("ts_us").alias("ts"))
         append_new_rows(rows.distinct(), target, ["capture_id", "iface"])
-    return _start(stream_rates(captures, unit).writeStream.outputMode("append").foreachBatch(batch),
-                  checkpoint, **trigger)
+    return _start(stream_rates(captures, unit, state_ttl=state_ttl).writeStream.outputMode("append")
+                  .foreachBatch(batch), checkpoint, **trigger)
 
 
 # ------------------------------------------------------------------ cadence thinning

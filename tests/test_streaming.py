@@ -131,3 +131,22 @@ def test_cadence_stream_matches_arrival_rules(spark, arrivals, data_dir):
     pdf = r.select("capture_id", "host_id", "metric", F.unix_micros("ts").alias("ts"),
                    F.unix_micros("received_at").alias("recv")).toPandas()
     assert got == cadence_by_arrival(pdf)
+
+
+def test_stream_rates_with_interval_and_state_ttl(spark, arrivals):
+    from fleetbar.streaming.jobs import _duration_ms
+    assert _duration_ms("1 day") == 86_400_000 and _duration_ms("30 minutes") == 1_800_000
+    _, paths = arrivals
+    src = tempfile.mkdtemp(prefix="fleetbar-src-")
+    for p in paths:
+        os.symlink(p, os.path.join(src, os.path.basename(p)))
+    work = tempfile.mkdtemp(prefix="fleetbar-work-")
+    stream = stream_table(spark, src, "captures", max_files_per_trigger=2)
+    q = (jobs.stream_rates(stream, "MB", interval_s=3, state_ttl="1 day").writeStream.outputMode("append")
+         .format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/cp")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(f"{work}/out")
+    assert got.count() > 0
+    assert got.filter(F.abs(F.col("total_rate") * 3 * 1048576 - F.col("rx_rate") * 3 * 1048576
+                            - F.col("tx_rate") * 3 * 1048576) > 1e-3).count() == 0
