@@ -33,8 +33,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     exchange.  A large input already has at least as many splits as cores and
     is returned unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def captures(spark: SparkSession, base_dir: str) -> DataFrame:
