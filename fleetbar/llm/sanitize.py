@@ -30,7 +30,7 @@ TERM = r"[\p{L}\p{N}]++"
 #: Words on either side of an entity, looked for within so many characters.
 BESIDE, BESIDE_CHARS = 5, 80
 #: Different surroundings in which a word must stand beside an entity.
-LEAST_SEEN = 2
+LEAST_SEEN = 3
 #: Share of an entity's information that a word may reveal.
 DISCLOSED = 0.8
 
@@ -88,17 +88,25 @@ def revealing_terms(texts: DataFrame, entities: DataFrame) -> DataFrame:
     after = F.when(F.length("after") < BESIDE_CHARS, F.col("after")).otherwise(F.regexp_replace("after", rf"{TERM}$", ""))
     left, right = _words(before), _words(after)
     near = F.concat(F.slice(left, F.greatest(F.size(left) - (BESIDE - 1), F.lit(1)), BESIDE), F.slice(right, 1, BESIDE))
-    around = entities.select(F.lower("value").alias("entity"), near.alias("near")).distinct()
+    beside = entities.select("key", F.lower("value").alias("entity"), near.alias("near"))
+    around = beside.select("entity", "near").distinct()
     seen = around.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    n = F.lit(float(max(texts.count(), 2)))
+
+    def reveals(n_term: Column) -> Column:
+        shared = F.log(F.col("n_both") * n / (F.col("n_entity") * F.greatest(n_term, "n_both")))
+        return shared >= DISCLOSED * F.log(n / F.least("n_entity", n - 1))
+
+    # At least so many texts hold the word.  That already rules out common words,
+    # so only the few others are counted over all texts.
+    at_least = beside.select("key", F.explode("near").alias("term")).distinct().groupBy("term").agg(F.count("*").alias("n_near"))
     pairs = cut_lineage(around.select("entity", F.explode(F.array_distinct("near")).alias("term")).groupBy("entity", "term")
-                        .agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= LEAST_SEEN).join(seen, "entity"))
+                        .agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= LEAST_SEEN)
+                        .join(seen, "entity").join(at_least, "term").filter(reveals(F.col("n_near"))))
     terms = cut_lineage(pairs.select("term").distinct())
     n_term = (texts.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).join(small_side(terms), "term")
               .groupBy("term").agg(F.count("*").alias("n_term")))
-    n = F.lit(float(max(texts.count(), 2)))
-    known = F.log(n / F.least("n_entity", n - 1))
-    shared = F.log(F.col("n_both") * n / (F.col("n_entity") * F.greatest("n_term", "n_both")))
-    return pairs.join(n_term, "term").filter(shared >= DISCLOSED * known).select("term").distinct()
+    return pairs.join(n_term, "term").filter(reveals(F.col("n_term"))).select("term").distinct()
 
 
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
