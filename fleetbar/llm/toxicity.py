@@ -27,6 +27,8 @@ STEM = 5
 #: at least half a word in each cell.
 PRIOR_WORDS = 1000.0
 LEAST_PRIOR = 0.5
+#: One in so many labelled texts, chosen by its hash, calibrates the score and teaches no words.
+CALIBRATION = 4
 #: Width of the bins in which the labelled texts' statistics are counted.
 BIN = 0.25
 #: Log-odds are drawn to zero by this many standard errors.
@@ -122,12 +124,14 @@ def learn(docs: DataFrame, toxic_col: str = "toxic", text_col: str = "text") ->
     """Learn word log-odds, then the calibration, from the texts whose ``toxic_col`` is 0 or 1.
 
     Unlabelled texts (null) only shape the prior.  Unless there are texts of
-    both kinds, every word scores 0 and every text gets the share of toxic
+    both kinds, every word scores 0 and every text gets about the share of toxic
     labels (one half without labels).  What reaches the caller has a fixed
     size: the hashed tables and a histogram.
     """
     picked = docs.select(docs[text_col].cast("string").alias("text"), docs[toxic_col].cast("int").alias("toxic"))
-    rows = (picked.mapInArrow(_count_words, "cell long, every long, clean long, toxic long")
+    # Words that a text itself has taught would make its own score too sure.
+    apart = F.coalesce(F.pmod(F.xxhash64("text"), F.lit(CALIBRATION)) == 0, F.lit(False))
+    rows = (picked.select("text", F.when(~apart, F.col("toxic")).alias("toxic")).mapInArrow(_count_words, "cell long, every long, clean long, toxic long")
             .groupBy("cell").agg(*[F.sum(c).alias(c) for c in ("every", "clean", "toxic")]).toPandas())
     every, clean, toxic = (np.bincount(rows["cell"], rows[c], 3 * CELLS) for c in ("every", "clean", "toxic"))
     model = ToxicModel(np.zeros(3 * CELLS))
@@ -149,7 +153,7 @@ def learn(docs: DataFrame, toxic_col: str = "toxic", text_col: str = "text") ->
                     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
             yield pa.RecordBatch.from_arrays([pa.array(bins, pa.int32()), rows.column(1)], names=["bin", "toxic"])
 
-    seen = picked.filter("toxic in (0, 1)").mapInArrow(measure, "bin int, toxic int").groupBy("bin", "toxic").count().toPandas()
+    seen = picked.filter(apart & F.col("toxic").isin(0, 1)).mapInArrow(measure, "bin int, toxic int").groupBy("bin", "toxic").count().toPandas()
     model.line = _logistic(seen["bin"].to_numpy(float) * BIN, seen["toxic"].to_numpy(float), seen["count"].to_numpy(float))
     return model
 
