@@ -24,27 +24,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer scan partitions than the session has cores.
-
-    Parquet is split at row groups, so a small file written as one row group is
-    scanned -- and its text parsed -- by a single task.  Such an input is
-    repartitioned over the cores once, and every branch of a plan reuses that
-    exchange.  A large input already has at least as many splits as cores and
-    is returned unchanged, so no shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) keep the input as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def captures(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw probe output; parsed text, so spread when stored in few splits."""
-    return spread_small_input(read_table(spark, base_dir, "captures"))
+    """Raw probe output."""
+    return read_table(spark, base_dir, "captures")
 
 
 def hosts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,13 +38,13 @@ def sites(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weather_replies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archived JSON replies; parsed, so spread when stored in few splits."""
-    return spread_small_input(read_table(spark, base_dir, "weather_replies"))
+    """Archived JSON replies."""
+    return read_table(spark, base_dir, "weather_replies")
 
 
 def trees(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Layout documents; walked level by level, so spread when stored in few splits."""
-    return spread_small_input(read_table(spark, base_dir, "trees"))
+    """Layout documents."""
+    return read_table(spark, base_dir, "trees")
 
 
 def workspaces(spark: SparkSession, base_dir: str) -> DataFrame:

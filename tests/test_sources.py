@@ -4,19 +4,6 @@ import tempfile
 from fleetbar.sources import tables
 
 
-def test_single_split_input_is_spread_and_large_input_left_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    d = tempfile.mkdtemp(prefix="sources-")
-    spark.range(100).coalesce(1).write.parquet(os.path.join(d, "one"))
-    one = spark.read.parquet(os.path.join(d, "one"))
-    assert one.rdd.getNumPartitions() == 1
-    spread = tables.spread_small_input(one)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread.collect()) == list(range(100))
-    many = spark.range(0, 1000, 1, cores * 2)
-    assert tables.spread_small_input(many) is many
-
-
 def test_tables_are_read_with_declared_schemas(spark, data_dir):
     c = tables.captures(spark, f"{data_dir}/sf0.001")
     assert [f.name for f in c.schema.fields] == ["capture_id", "host_id", "ts", "received_at", "probe", "body"]
