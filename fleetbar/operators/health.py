@@ -66,6 +66,10 @@ def gauge_alerts(gauges: DataFrame, thresholds: dict | None = None, extra=()) ->
 
 # ------------------------------------------------------------------ memory
 
+#: An exbibyte, in KiB.
+MOST_KB = 1 << 50
+
+
 def memory_figures(total_kb: Column, free_kb: Column) -> list[Column]:
     """total/used/free in GiB, percent used (0 for a zero total) and memory band."""
     used = total_kb - free_kb
@@ -75,8 +79,12 @@ def memory_figures(total_kb: Column, free_kb: Column) -> list[Column]:
 
 
 def kb_of(items: Column, key: str) -> Column:
-    """Sum of the values of ``key`` in a meminfo item array (0 when absent)."""
-    return F.aggregate(F.filter(items, lambda x: x["key"] == key), F.lit(0).cast("bigint"),
+    """Sum of the values of ``key`` in a meminfo item array (0 when absent).
+
+    A value past ``MOST_KB`` is no memory size but junk, and counts as absent;
+    so sums never overflow.
+    """
+    return F.aggregate(F.filter(items, lambda x: (x["key"] == key) & (x["kb"] <= MOST_KB)), F.lit(0).cast("bigint"),
                        lambda acc, x: acc + x["kb"])
 
 

@@ -31,8 +31,8 @@ def counter_pairs(counters: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     seq = with_previous(counters, KEYS, ORDER, ["ts", "rx_bytes", "tx_bytes"],
                         bucket_seconds=bucket_seconds, drop_copies=True)
     return (seq.withColumn("elapsed_s", (_micros("ts") - _micros("prev_ts")) / F.lit(1e6))
-               .withColumn("rx_delta", F.col("rx_bytes") - F.col("prev_rx_bytes"))
-               .withColumn("tx_delta", F.col("tx_bytes") - F.col("prev_tx_bytes")))
+               .withColumn("rx_delta", F.try_subtract("rx_bytes", "prev_rx_bytes"))
+               .withColumn("tx_delta", F.try_subtract("tx_bytes", "prev_tx_bytes")))
 
 
 def counter_deltas(counters: DataFrame, keep_zero_elapsed: bool = False,

@@ -29,7 +29,7 @@ PARSED_PROBES = NET_PROBES + MEMINFO_PROBES + GAUGE_PROBES + BATTERY_PROBES
 
 MEMINFO_LINE = r"^([A-Za-z0-9_()]+):\s+([0-9]+)(?:\s+kB)?\s*$"
 MPSTAT_LINE = r"\s([0-9]+\.[0-9]+)[\s\x00]?\z"
-SENSORS_LINE = r"^\s*temp1_input:\s*\+*(-?[0-9]+\.[0-9])"
+SENSORS_LINE = r"^\s+temp1_input:\s+\+*(-?[0-9]+\.[0-9])"
 ACPI_LINE = r"^Battery\s+[0-9]+:\s*([^,]+?)\s*,\s*([0-9]+)%(?:\s*,\s*(.*?))?\s*$"
 UPOWER_STATE = r"^\s*state:\s*(\S+)"
 UPOWER_PERCENT = r"^\s*percentage:\s*([0-9]+)%"
@@ -123,7 +123,7 @@ def battery_items(probe: Column, body: Column) -> Column:
         return F.struct(i.cast("int").alias("unit_pos"),
                         F.regexp_extract(l, ACPI_LINE, 1).alias("state"),
                         F.regexp_extract(l, ACPI_LINE, 2).try_cast("int").alias("pct"),
-                        (hh * 60 + mm).alias("minutes_left"))
+                        F.try_add(F.try_multiply(hh, F.lit(60)), mm).alias("minutes_left"))
     blank = ~F.exists(ls, lambda l: strip_ws(l) != "")
     no_battery = F.array(F.struct(F.lit(None).cast("int").alias("unit_pos"),
                                   F.lit(None).cast("string").alias("state"),
