@@ -2,8 +2,8 @@
 written to the readings table, and the full board refresh.
 
 A block job reads captures and the settings change log with declared schemas,
-quarantines what it cannot parse, merges its readings into the readings table
-on (capture_id, metric) and returns its rows.
+quarantines what it cannot parse, replaces its metric in the readings table and
+returns its rows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from fleetbar.operators import board, health, network, parse, settings, stats
 from fleetbar.plans.paths import dataset_folder
 from fleetbar.session import prepare
 from fleetbar.sources import tables
-from fleetbar.sources.sinks import append_new_rows, latest_snapshot, publish_snapshot, read_written
+from fleetbar.sources.sinks import append_new_rows, committed_versions, latest_snapshot, publish_snapshot, read_written, subfolders
 
 
 READINGS_TABLE = ("capture_id bigint, host_id bigint, ts timestamp, metric string, value double, band int, "
@@ -36,19 +36,29 @@ def _quarantine(spark: SparkSession, base_dir: str, captures: DataFrame, probes)
     append_new_rows(rejects, dataset_folder(spark, base_dir, "quarantine"), ["source", "record_id"], ["source"])
 
 
-def _merge_readings(spark: SparkSession, base_dir: str, readings: DataFrame) -> DataFrame:
-    """Merge readings into the readings table on (capture_id, metric); return the table."""
-    target = dataset_folder(spark, base_dir, "readings")
-    append_new_rows(readings.select(*board.READING_COLS), target, ["capture_id", "metric"], ["metric"])
-    return read_written(spark, target, READINGS_TABLE)
+def _replace(spark: SparkSession, base_dir: str, rows: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Publish a table anew and return what was written.
 
+    A job computes all its rows from the captures and settings as they are now,
+    so late captures and back-dated settings also correct earlier rows.
+    """
+    path = publish_snapshot(rows, dataset_folder(spark, base_dir, name), partition_by)
+    return read_written(spark, path, rows.schema)
 
-def _written(spark: SparkSession, base_dir: str, rows: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    """Write a block's rows to its own table once and continue from the written table,
-    so the rows are computed once for both the readings merge and the result."""
-    target = dataset_folder(spark, base_dir, name)
-    append_new_rows(rows, target, keys)
-    return read_written(spark, target, rows.schema)
+
+def _replace_readings(spark: SparkSession, base_dir: str, readings: DataFrame) -> DataFrame:
+    """Publish the readings of one or more metrics; those of other metrics stay (see ``latest_readings``)."""
+    return _replace(spark, base_dir, readings.select(*board.READING_COLS), "readings", ("metric",))
+
+
+def latest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The readings table: each metric as the last job that computed it left it."""
+    root = dataset_folder(spark, base_dir, "readings")
+    newest: dict[str, str] = {}
+    for version in committed_versions(spark, root):
+        newest |= {folder.rpartition("=")[2]: version for folder in subfolders(spark, version)}
+    parts = [read_written(spark, version, READINGS_TABLE).filter(F.col("metric") == metric) for metric, version in sorted(newest.items())]
+    return board.union_all(parts) if parts else spark.createDataFrame([], READINGS_TABLE)
 
 
 # ------------------------------------------------------------------ computations
@@ -171,11 +181,11 @@ def block_readings(captures: DataFrame, valid: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 def cpu_block(spark: SparkSession, base_dir: str) -> DataFrame:
-    """CPU readings judged by each host's own thresholds in force, merged into the readings table."""
+    """CPU readings judged by each host's own thresholds in force, written to the readings table."""
     captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, ["mpstat"])
-    rows = _written(spark, base_dir, cpu_block_rows(captures, valid), "cpu_block", ["capture_id"])
-    _merge_readings(spark, base_dir, board.as_readings(rows, "cpu", F.col("value"), F.col("band"), F.col("urgent")))
+    rows = _replace(spark, base_dir, cpu_block_rows(captures, valid), "cpu_block")
+    _replace_readings(spark, base_dir, board.as_readings(rows, "cpu", F.col("value"), F.col("band"), F.col("urgent")))
     return rows
 
 
@@ -183,8 +193,8 @@ def temperature_block(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chip temperature readings judged by each host's thresholds in force."""
     captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, ["sensors"])
-    rows = _written(spark, base_dir, temperature_block_rows(captures, valid), "temperature_block", ["capture_id"])
-    _merge_readings(spark, base_dir, board.as_readings(rows, "temperature", F.col("value"), F.col("band"),
+    rows = _replace(spark, base_dir, temperature_block_rows(captures, valid), "temperature_block")
+    _replace_readings(spark, base_dir, board.as_readings(rows, "temperature", F.col("value"), F.col("band"),
                                                        F.col("urgent")))
     return rows
 
@@ -193,16 +203,16 @@ def disk_block(spark: SparkSession, base_dir: str) -> DataFrame:
     """Root-disk free space with each host's low-space mark in force."""
     captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, ["df"])
-    rows = _written(spark, base_dir, disk_block_rows(captures, valid), "disk_block", ["capture_id"])
-    _merge_readings(spark, base_dir, board.as_readings(rows, "disk_free", F.col("free_pct"), F.col("band")))
+    rows = _replace(spark, base_dir, disk_block_rows(captures, valid), "disk_block")
+    _replace_readings(spark, base_dir, board.as_readings(rows, "disk_free", F.col("free_pct"), F.col("band")))
     return rows
 
 
 def memory_block(spark: SparkSession, base_dir: str) -> DataFrame:
     """Memory or swap use per capture, as each host's memory setting asks."""
     captures, valid = _inputs(spark, base_dir)
-    rows = _written(spark, base_dir, memory_block_rows(captures, valid), "memory_block", ["capture_id"])
-    _merge_readings(spark, base_dir, board.as_readings(rows, "memory", F.col("pct"), F.col("band")))
+    rows = _replace(spark, base_dir, memory_block_rows(captures, valid), "memory_block")
+    _replace_readings(spark, base_dir, board.as_readings(rows, "memory", F.col("pct"), F.col("band")))
     return rows
 
 
@@ -210,8 +220,8 @@ def battery_block(spark: SparkSession, base_dir: str) -> DataFrame:
     """One battery reading per report of all three formats, with band and urgency."""
     captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, parse.BATTERY_PROBES)
-    rows = _written(spark, base_dir, battery_block_rows(captures, valid), "battery_block", ["capture_id"])
-    _merge_readings(spark, base_dir, board.as_readings(rows.filter(F.col("has_battery")), "battery",
+    rows = _replace(spark, base_dir, battery_block_rows(captures, valid), "battery_block")
+    _replace_readings(spark, base_dir, board.as_readings(rows.filter(F.col("has_battery")), "battery",
                                                        F.col("value"), F.col("band"), F.col("urgent")))
     return rows
 
@@ -219,10 +229,7 @@ def battery_block(spark: SparkSession, base_dir: str) -> DataFrame:
 def bandwidth_block(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rates on each host's chosen interface in its chosen unit."""
     captures, valid = _inputs(spark, base_dir)
-    rows = bandwidth_block_rows(captures, valid)
-    target = dataset_folder(spark, base_dir, "bandwidth_rates")
-    append_new_rows(rows, target, ["capture_id", "iface"])
-    return read_written(spark, target, rows.schema)
+    return _replace(spark, base_dir, bandwidth_block_rows(captures, valid), "bandwidth_rates")
 
 
 def vpn_block(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,10 +244,10 @@ def vpn_block(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status_bar_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full refresh: quarantine, merge all block readings, publish the board atomically."""
+    """Full refresh: quarantine, replace all block readings, publish the board atomically."""
     captures, valid = _inputs(spark, base_dir)
     _quarantine(spark, base_dir, captures, parse.PARSED_PROBES)
-    readings = _merge_readings(spark, base_dir, block_readings(captures, valid))
+    readings = _replace_readings(spark, base_dir, block_readings(captures, valid))
     board_df = board.status_board(readings)
     path = publish_snapshot(board_df, dataset_folder(spark, base_dir, "board"))
     return read_written(spark, path, board_df.schema)
@@ -257,7 +264,7 @@ def block_settings_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     state = settings.merge_changes(read_written(spark, previous, settings.STATE_SCHEMA) if previous else None,
                                    valid)
     path = publish_snapshot(state, state_root)
-    return settings.current_settings(read_written(spark, path, settings.STATE_SCHEMA))
+    return _replace(spark, base_dir, settings.current_settings(read_written(spark, path, settings.STATE_SCHEMA)), "current_settings")
 
 
 def settings_in_force(spark: SparkSession, base_dir: str) -> DataFrame:

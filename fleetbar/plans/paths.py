@@ -11,6 +11,11 @@ from fleetbar.session import job_folder
 
 
 def dataset_folder(spark: SparkSession, base_dir: str, *parts: str) -> str:
-    """A job table's folder, kept apart per input folder so two datasets never mix."""
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    """A job table's folder, kept apart per input folder so two datasets never mix.
+
+    A location with a scheme (``hdfs://``, ``s3a://``) doesn't depend on where the
+    job was started.
+    """
+    place = base_dir.rstrip("/") if "://" in base_dir else os.path.abspath(base_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return job_folder(spark, "datasets", tag, *parts)

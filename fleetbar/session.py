@@ -66,13 +66,14 @@ def work_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder, e.g. ``job_folder(spark, "tables", "readings")``.
+    """A path for job tables and stream checkpoints, e.g. ``job_folder(spark, "tables", "readings")``.
 
-    Job state is kept per library version, so a new release never resumes a
-    checkpoint or merges into a table written by an older one.  The optional
-    session setting ``fleetbar.run`` adds a sub-folder, to keep separate runs
-    (e.g. benchmark repetitions) apart.
+    They live below the folder in the session setting ``fleetbar.tables.dir``, so
+    that a later session, release or working folder finds them again.  Where it
+    is unset they go below the checkpoint folder and may end with the session.
+    The optional setting ``fleetbar.run`` adds a sub-folder, to keep separate
+    runs (e.g. benchmark repetitions) apart.
     """
-    from fleetbar import __version__
+    root = spark.conf.get("fleetbar.tables.dir", None) or work_root(spark)
     run = spark.conf.get("fleetbar.run", None)
-    return os.path.join(work_root(spark), "fleetbar", f"v{__version__}", *([run] if run else []), *parts)
+    return os.path.join(root.rstrip("/"), "fleetbar", *([run] if run else []), *parts)

@@ -14,6 +14,7 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -54,11 +55,14 @@ def append_new_rows(rows: DataFrame, target: str, keys: list[str],
 
 def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a table this module wrote, with the schema it was written with (a table
-    that received no rows yet may hold no data files to infer one from)."""
-    return spark.read.schema(schema).parquet(path)
+    that received no rows yet may hold no data files to infer one from).  Columns
+    keep the schema's order, those the table is partitioned by included."""
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def publish_snapshot(df: DataFrame, root: str) -> str:
+def publish_snapshot(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as the next numbered version below ``root`` and return its path.
 
     Readers use ``latest_snapshot``, which only sees versions whose write
@@ -70,7 +74,7 @@ def publish_snapshot(df: DataFrame, root: str) -> str:
     # leaves its folder behind, and it must neither be reused nor be read.
     version = (latest_version(spark, root, committed_only=False) or 0) + 1
     path = os.path.join(root, f"v{version:010d}")
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 
@@ -92,3 +96,15 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed version below ``root`` (None if there is none)."""
     v = latest_version(spark, root)
     return None if v is None else os.path.join(root, f"v{v:010d}")
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``."""
+    fs, p = _fs(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Paths of all complete versions below ``root``, oldest first."""
+    return [path for name in subfolders(spark, root) if re.fullmatch(r"v\d{10}", name)
+            if path_exists(spark, os.path.join(path := os.path.join(root, name), "_SUCCESS"))]
