@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetbar.llm import (byte_bpe, decontaminate, id_files, language_id, near_duplicates, perplexity,
                           sanitize, toxicity, url_rules, vector_join)
-from fleetbar.llm.common import held_out, table
+from fleetbar.llm.common import held_out, small_side, table
 
 
 def byte_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,14 +24,14 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_by_perplexity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that read like trusted text; those labelled as good train the model."""
     trusted = table(spark, base_dir, "labels").filter("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    return perplexity.classify_quality(table(spark, base_dir, "documents").join(trusted, "doc_id", "left"), "trusted")
+    return perplexity.classify_quality(table(spark, base_dir, "documents").join(small_side(trusted), "doc_id", "left"), "trusted")
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that each document is toxic; a quarter of the labels is held out."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     labels = table(spark, base_dir, "labels").filter(~held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.learn(docs.join(labels, "doc_id", "left"))
+    model = toxicity.learn(docs.join(small_side(labels), "doc_id", "left"))
     return toxicity.score_texts(docs, model).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages")
 
