@@ -64,9 +64,27 @@ def test_toxic_texts_held_out(spark):
     assert all(r["score"] < 0.3 for r in toxicity.score_texts(fresh, blank).collect())
 
 
-def test_kneser_ney_is_a_distribution():
+def smoothed(counts):
+    """Modified Kneser-Ney over a dense table with one axis per position."""
+    lower = smoothed((counts > 0).sum(axis=0)) if counts.ndim > 1 else np.full(len(counts), 1 / len(counts))
+    n = [max(int((counts == k).sum()), 1) for k in range(5)]
+    y = n[1] / (n[1] + 2 * n[2])
+    taken = np.array([0, *(min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.05), k) for k in (1, 2, 3))])[np.minimum(counts, 3)]
+    total = counts.sum(axis=-1, keepdims=True)
+    return np.where(total > 0, (counts - taken + taken.sum(axis=-1, keepdims=True) * lower) / np.maximum(total, 1), lower)
+
+
+def test_kneser_ney_equals_a_dense_table_and_sums_to_one(spark):
     counts = np.random.default_rng(4).poisson(0.02, [perplexity.SYMBOLS] * 3)
-    assert np.allclose(np.exp(perplexity.kneser_ney(counts)).sum(axis=-1), 1)
+    rows = spark.createDataFrame([(i, int(n)) for i, n in enumerate(counts.ravel())], "gram int, n long")
+    got = np.array([r["p"] for r in perplexity.kneser_ney(rows, 3).orderBy("gram").collect()]).reshape(counts.shape)
+    assert np.allclose(got, smoothed(counts)) and np.allclose(got.sum(axis=-1), 1)
+
+
+def test_gram_counts(spark):
+    docs = spark.createDataFrame([("abcdefab", True), ("abcdeX", False), ("abc", True), ("", True), (None, False), ("abcde", True)], "text string, trusted boolean")
+    got = sorted(r["n"] for r in perplexity.count_grams(docs.repartition(2)).collect())
+    assert got == [0, 1, 1, 1, 2]
 
 
 def test_quality(spark):
