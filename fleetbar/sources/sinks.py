@@ -1,9 +1,8 @@
 """Writers: idempotent appends keyed on a record id, and atomically published snapshots.
 
 Plain Parquet has no MERGE, so an upsert-by-key that only ever *adds* rows is
-an anti-join against the keys already written followed by an append.  When
-the key columns include the partition columns, dynamic partition pruning
-limits the anti-join to the partitions the new rows touch.  Snapshots (for
+an anti-join against the keys already written followed by an append.  The
+anti-join reads only the partitions that the new rows touch.  Snapshots (for
 tables that are replaced as a whole, like the status board) are written to a
 new numbered folder and become visible only once complete.
 """
@@ -14,6 +13,7 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -29,6 +29,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touched_partitions(existing: DataFrame, rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The part of ``existing`` in partitions that ``rows`` may belong to.
+
+    Only the distinct partition values come to the driver, as literals that the
+    scan of ``existing`` prunes its folders by.
+    """
+    values = rows.agg(*(F.collect_set(c).alias(c) for c in partition_by)).first()
+    for c in partition_by:
+        existing = existing.filter(F.col(c).isin(values[c]) | F.col(c).isNull())
+    return existing
+
+
 def append_new_rows(rows: DataFrame, target: str, keys: list[str],
                     partition_by: list[str] | None = None) -> None:
     """Append the rows of ``rows`` whose ``keys`` are not yet in the table at ``target``.
@@ -43,8 +55,13 @@ def append_new_rows(rows: DataFrame, target: str, keys: list[str],
     partition_by = partition_by or []
     if path_exists(spark, target):
         existing = read_written(spark, target, rows.schema)
-        join_keys = list(dict.fromkeys([*keys, *[c for c in partition_by if c in existing.columns]]))
-        rows = rows.join(existing.select(*join_keys), join_keys, "left_anti")
+        if partition_by:
+            existing = touched_partitions(existing, rows, partition_by)
+        written = existing.select(*(F.col(c).alias(f"written_{c}") for c in dict.fromkeys([*keys, *partition_by])))
+        # Rows without a value for a partition column share a partition and are found there again.
+        same = [F.col(c).eqNullSafe(F.col(f"written_{c}")) for c in partition_by]
+        same += [F.col(c) == F.col(f"written_{c}") for c in keys if c not in partition_by]
+        rows = rows.join(written, same, "left_anti")
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("append")

@@ -44,11 +44,12 @@ def readings_stream(captures: DataFrame, target: str, quarantine: str, checkpoin
     result does not depend on how arrivals are cut into batches."""
     def batch(df: DataFrame, epoch_id: int) -> None:
         df = df.persist()
+        readings = capture_readings(df).select(*board.READING_COLS, F.to_date("ts").alias("day")).persist()
         try:
-            append_new_rows(capture_readings(df).select(*board.READING_COLS), target,
-                            ["capture_id", "metric"], ["metric"])
+            append_new_rows(readings, target, ["capture_id", "metric"], ["day"])
             append_new_rows(parse.rejected_captures(df), quarantine, ["source", "record_id"], ["source"])
         finally:
+            readings.unpersist()
             df.unpersist()
     return _start(captures.writeStream.foreachBatch(batch), checkpoint, **trigger)
 
@@ -114,6 +115,9 @@ def _rate_step(per_unit: float, interval_s: float | None = None, state_ttl_ms: i
         newest_before = np.maximum.accumulate(np.concatenate([[floor], ts]))[:-1]
         acc = pdf[ts > newest_before].reset_index(drop=True)
         if acc.empty:
+            if has_state and state_ttl_ms is not None:
+                # Each call clears the timeout, which may not lie before the watermark.
+                state.setTimeoutTimestamp(max(int(last[0]) // 1000 + state_ttl_ms, state.getCurrentWatermarkMs() + 1))
             return
         rx = acc["rx_bytes"].to_numpy(dtype=np.int64)
         tx = acc["tx_bytes"].to_numpy(dtype=np.int64)
@@ -190,8 +194,11 @@ def bandwidth_stream(captures: DataFrame, target: str, checkpoint: str, unit: st
     """Write stream rates to ``target``, merged on (capture_id, iface)."""
     def batch(df: DataFrame, epoch_id: int) -> None:
         rows = df.select(*[c for c in RATE_COLUMNS if c != "ts_us"],
-                         F.timestamp_micros("ts_us").alias("ts"))
-        append_new_rows(rows.distinct(), target, ["capture_id", "iface"])
+                         F.timestamp_micros("ts_us").alias("ts")).distinct().withColumn("day", F.to_date("ts")).persist()
+        try:
+            append_new_rows(rows, target, ["capture_id", "iface"], ["day"])
+        finally:
+            rows.unpersist()
     return _start(stream_rates(captures, unit, state_ttl=state_ttl).writeStream.outputMode("append")
                   .foreachBatch(batch), checkpoint, **trigger)
 
@@ -292,7 +299,8 @@ def cadence_sample_stream(captures: DataFrame, final_target: str, open_root: str
         spark = df.sparkSession
         df = df.persist()
         try:
-            append_new_rows(_cadence_rows(df.filter(F.col("kind") == "final")), final_target, keys)
+            final = _cadence_rows(df.filter(F.col("kind") == "final")).withColumn("day", F.to_date("window_start"))
+            append_new_rows(final, final_target, keys, ["day"])
             touched = df.select("host_id", "metric").distinct()
             opened = _cadence_rows(df.filter(F.col("kind") == "open"))
             prev = latest_snapshot(spark, open_root)
