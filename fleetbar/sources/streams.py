@@ -11,7 +11,7 @@ from fleetbar.sources.sinks import _fs
 
 
 def stream_table(spark: SparkSession, source: str, name: str | None = None,
-                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: str = "16g") -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = 16 << 30) -> DataFrame:
     """Read a folder of Parquet files as a stream, with the declared schema of ``name``.
 
     ``source`` is either a folder of files (new files are picked up as they
