@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from fleetbar.plans import blocks, delivery, health, ingest, layout, network, streams, weather
+from fleetbar.plans import blocks, delivery, health, ingest, layout, network, sites, streams, weather
 from fleetbar.session import prepare
 
-MODULES = [ingest, network, health, delivery, blocks, weather, layout, streams]
+MODULES = [ingest, network, health, delivery, blocks, weather, layout, sites, streams]
 
 
 def find_job(name: str):

@@ -138,6 +138,37 @@ def reset_aware_daily_bytes(counters: DataFrame, bucket_seconds: int = 3600) ->
                   F.count(F.lit(1)).alias("intervals")))
 
 
+def interface_rate_peaks(counters: DataFrame, window_s: int = 3, unit: str = DEFAULT_UNIT,
+                         bucket_seconds: int = 3600) -> DataFrame:
+    """The busiest ``window_s``-second windows per host, interface and UTC day, for
+    receiving and for sending, in ``unit`` per second.
+
+    A pair's bytes are spread evenly over the time between its samples.  Only the
+    windows at its two ends can also hold bytes of other pairs; all those between
+    are equally busy, so one for each day stands for them, however long the gap.
+    ``window_s`` must divide a day.  The earliest of equally busy windows is named.
+    """
+    width, per_day = window_s * 1_000_000, 86400 // window_s
+    first, last = F.floor(F.col("a") / width), F.floor((F.col("b") - 1) / width)
+    inner = F.transform(F.sequence(F.floor(F.col("first") / per_day), F.floor(F.col("last") / per_day)),
+                        lambda day: F.greatest(F.col("first") + 1, day * per_day))
+    windows = F.array_distinct(F.concat(F.array("first", "last"), F.filter(inner, lambda w: w < F.col("last"))))
+    start = F.col("window") * width
+    share = (F.least("b", start + width) - F.greatest("a", start)) / (F.col("b") - F.col("a"))
+    busy = (counter_deltas(counters, bucket_seconds=bucket_seconds)
+            .select(*KEYS, _micros("prev_ts").alias("a"), _micros("ts").alias("b"), "rx_delta", "tx_delta")
+            .select("*", first.alias("first"), last.alias("last"))
+            .select("*", F.explode(windows).alias("window"))
+            .groupBy(*KEYS, "window").agg(F.sum(F.col("rx_delta") * share).alias("rx"), F.sum(F.col("tx_delta") * share).alias("tx")))
+    peak = {c: F.max(F.struct(F.col(c).alias("bytes"), (-F.col("window")).alias("w"))).alias(c) for c in ("rx", "tx")}
+    columns = []
+    for c in ("rx", "tx"):
+        columns += [(F.col(c)["bytes"] / window_s / unit_bytes(unit)).alias(f"peak_{c}_rate"),
+                    F.timestamp_micros(-F.col(c)["w"] * width).alias(f"peak_{c}_at")]
+    return (busy.groupBy(*KEYS, F.date_from_unix_date(F.floor(F.col("window") / per_day).cast("int")).alias("day"))
+                .agg(peak["rx"], peak["tx"]).select(*KEYS, "day", *columns))
+
+
 def top_talkers_daily(counters: DataFrame, top: int = 10, bucket_seconds: int = 3600) -> DataFrame:
     """The ``top`` hosts by bytes moved per UTC day, over all interfaces but loopback."""
     d = counter_deltas(counters.filter(F.col("iface") != "lo"), bucket_seconds=bucket_seconds)

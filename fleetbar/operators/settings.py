@@ -111,3 +111,24 @@ def settings_in_force(captures: DataFrame, changes: DataFrame) -> DataFrame:
                  .distinct())
     valid, _ = split_changes(changes)
     return attach_settings(c, F.col("block"), valid)
+
+
+def settings_change_audit(changes: DataFrame) -> DataFrame:
+    """Every change with its host's settings of the block right before and after it.
+
+    An invalid change alters nothing, so its values before and after are equal.
+    ``previous_change_id`` names the change that made the settings before; it and
+    the ``old_`` columns are null where there were none.
+    """
+    own = F.struct("change_id", "action", *SETTING_COLS)
+    earlier = (Window.partitionBy("host_id", "block").orderBy("changed_at", "change_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    c = changes.distinct().withColumn("valid", invalid_reason(changes).isNull())
+    c = c.withColumn("before", F.last(F.when(F.col("valid"), own), ignorenulls=True).over(earlier))
+    # After an ``unset`` there are no settings.
+    c = c.withColumn("before", F.when(F.col("before")["action"] == "set", F.col("before")))
+    c = c.withColumn("after", F.when(~F.col("valid"), F.col("before")).when(F.col("action") == "set", own))
+    return c.select("change_id", "host_id", "block", "changed_at", "action", "valid",
+                    F.col("before")["change_id"].alias("previous_change_id"),
+                    *[F.col("before")[s].alias(f"old_{s}") for s in SETTING_COLS],
+                    *[F.col("after")[s].alias(f"new_{s}") for s in SETTING_COLS])

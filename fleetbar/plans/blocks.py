@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetbar.functions.bands import band
 from fleetbar.functions.units import unit_bytes_col
-from fleetbar.operators import board, health, network, parse, settings, stats
+from fleetbar.operators import board, devices, health, network, parse, settings, stats
 from fleetbar.plans.paths import dataset_folder
 from fleetbar.session import prepare
 from fleetbar.sources import tables
@@ -273,6 +273,25 @@ def settings_in_force(spark: SparkSession, base_dir: str) -> DataFrame:
     return settings.settings_in_force(tables.captures(spark, base_dir), tables.block_settings(spark, base_dir))
 
 
+def settings_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of a host's block settings, with the values before and after it."""
+    return settings.settings_change_audit(tables.block_settings(prepare(spark), base_dir))
+
+
+def missing_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current settings naming an interface, sensor chip or battery that the host never reported."""
+    captures, valid = _inputs(spark, base_dir)
+    return devices.missing_devices(settings.current_settings(settings.deciding_changes(valid)), captures)
+
+
+def device_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings of the very battery and sensor chip that each host's settings name; captures
+    without one are set aside with a reason."""
+    readings, aside = devices.device_readings(*_inputs(spark, base_dir))
+    _replace(spark, base_dir, aside, "device_quarantine")
+    return _replace(spark, base_dir, readings, "device_readings")
+
+
 def battery_daily_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily lowest, highest and last charge per host, with urgent reports."""
     captures, valid = _inputs(spark, base_dir)

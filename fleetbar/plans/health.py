@@ -161,6 +161,11 @@ def battery_runtime_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.battery_runtime_fit(parse.battery_parse(_captures(spark, base_dir)))
 
 
+def battery_health_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly full-battery runtime per laptop from its archived reports, to flag ageing batteries."""
+    return stats.battery_health_trend(parse.battery_parse(tables.battery_log(prepare(spark), base_dir)))
+
+
 def vpn_connected_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily share of VPN checks that found the client connected, per host."""
     return stats.vpn_connected_share(parse.link_status(_captures(spark, base_dir)))

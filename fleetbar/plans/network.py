@@ -47,6 +47,11 @@ def reset_aware_daily_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
         parse.net_counter_parse(_captures(spark, base_dir), distinct=False))
 
 
+def interface_rate_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per host, interface and UTC day, the busiest 3-second windows for receiving and sending."""
+    return network.interface_rate_peaks(parse.net_counter_parse(_captures(spark, base_dir), distinct=False))
+
+
 def top_talkers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten hosts that moved the most bytes each UTC day, loopback excluded."""
     return network.top_talkers_daily(parse.net_counter_parse(_captures(spark, base_dir), distinct=False))

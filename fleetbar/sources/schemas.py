@@ -73,6 +73,13 @@ BLOCK_SETTINGS = T.StructType([
     T.StructField("unit", T.StringType()),
 ])
 
+BATTERY_LOG = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("host_id", T.LongType()),
+    T.StructField("taken_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 TABLES = {
     "captures": CAPTURES,
     "hosts": HOSTS,
@@ -81,4 +88,5 @@ TABLES = {
     "trees": TREES,
     "workspaces": WORKSPACES,
     "block_settings": BLOCK_SETTINGS,
+    "battery_log": BATTERY_LOG,
 }

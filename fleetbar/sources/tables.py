@@ -53,3 +53,9 @@ def workspaces(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def block_settings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "block_settings")
+
+
+def battery_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archived ``acpi`` reports of laptops, in the columns of raw captures."""
+    return read_table(spark, base_dir, "battery_log").selectExpr(
+        "report_id AS capture_id", "host_id", "taken_at AS ts", "'acpi' AS probe", "body")

@@ -87,3 +87,30 @@ def test_primary_rates_on_odd_rows(spark, data_dir):
     r = primary_rates(c)
     assert r.filter(F.col("rx_rate") < 0).count() == 0
     assert r.count() == r.select("capture_id", "iface").distinct().count()
+
+
+def test_rate_peaks_match_every_window_written_out(spark):
+    # Samples with a reset, an idle day between two of them, and one in mid-window.
+    samples = [(0.5, 0, 0), (4, 3000, 900), (7, 9000, 1000), (8, 100, 50), (90_001, 500_100, 50), (90_003.5, 900_100, 7_050)]
+    rows = [(i, 1, at(s), "eth0", rx, tx) for i, (s, rx, tx) in enumerate(samples)]
+    counters = spark.createDataFrame(rows, "capture_id long, host_id long, ts timestamp, iface string, rx_bytes long, tx_bytes long")
+    got = {r["day"]: r for r in network.interface_rate_peaks(counters).collect()}
+
+    filled = {}
+    for (a, rx0, tx0), (b, rx1, tx1) in zip(samples, samples[1:]):
+        if rx1 < rx0 or tx1 < tx0:
+            continue
+        for w in range(int(a // 3), int(-(-b // 3))):
+            share = (min(b, 3 * w + 3) - max(a, 3 * w)) / (b - a)
+            rx, tx = filled.get(w, (0, 0))
+            filled[w] = rx + (rx1 - rx0) * share, tx + (tx1 - tx0) * share
+    days = {}
+    for w, sums in filled.items():
+        days.setdefault(at(3 * w).date(), []).append((w, sums))
+    assert set(got) == set(days)
+    for day, windows in days.items():
+        for i, c in enumerate(("rx", "tx")):
+            most = max(sums[i] for _, sums in windows)
+            assert got[day][f"peak_{c}_rate"] == pytest.approx(most / 3 / 1048576)
+            named = (got[day][f"peak_{c}_at"].timestamp() - at(0).timestamp()) / 3
+            assert dict(windows)[named][i] == pytest.approx(most)
