@@ -176,10 +176,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.
         T.StructField("id", T.LongType()), T.StructField("n_shingles", T.LongType()),
         T.StructField("print", T.BinaryType()), T.StructField("sign", T.BinaryType())])))
     known = signed.filter("print is not null and id is not null")
-    copies = known.groupBy("print").agg(F.min("id").alias("first"))
-    single = cut_lineage(known.join(copies, "print").select("id", "first", "sign"))
-    alike = single.filter("id <> first").select("id", "first")
-    pairs = cut_lineage(_candidates(single.filter("id = first").select("id", "sign").dropDuplicates(["id"]), threshold))
+    # Equal sets have equal signatures, so copies merge before they are shuffled.
+    single = cut_lineage(known.groupBy("print", "sign").agg(F.min("id").alias("id")))
+    pairs = cut_lineage(_candidates(single.select("id", "sign").dropDuplicates(["id"]), threshold))
     wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = cut_lineage(_sets(texts, wanted, words).dropDuplicates(["id"]))
 
@@ -188,8 +187,13 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.
     label = {side: found.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")) for side in "ab"}
     others = pairs.filter("step > 1").join(label["a"], "a", "left").join(label["b"], "b", "left") \
         .filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
-    links = found.toDF("a", "b").union(_confirm(others, sets, threshold)).union(alike.toDF("a", "b"))
-    groups = connected_components(links)
-    return (signed.select("id", "n_shingles").join(groups, signed["id"] == groups["node"], "left")
-            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    # An id that several rows share links all their texts.
+    repeated = cut_lineage(known.groupBy("id").count().filter("count > 1").select("id"))
+    shared = (known.join(small_side(repeated), "id", "left_semi").select(F.col("id").alias("a"), "print").distinct()
+              .join(single.select("print", F.col("id").alias("b")), "print").select("a", "b"))
+    groups = connected_components(found.toDF("a", "b").union(_confirm(others, sets, threshold)).union(shared))
+    # Written first, so that Spark can split the join where very many copies share a fingerprint.
+    labels = cut_lineage(single.join(groups, single["id"] == groups["node"], "left").select("print", F.coalesce("component", "id").alias("component")))
+    return (signed.select("id", "n_shingles", "print").join(labels, "print", "left")
+            .select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))

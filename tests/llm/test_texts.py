@@ -130,6 +130,14 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert all(got[i]["n_shingles"] == len(s) and got[i]["kept"] == (got[i]["component_id"] == i) for i, s in enumerate(sets))
 
 
+def test_rows_that_share_an_id_join_their_copies(spark):
+    one, other = "an old mill by the river", "rain fell on seven quiet hills"
+    docs = spark.createDataFrame([(1, one), (2, one), (2, other), (3, other), (None, one), (4, None)], "doc_id long, text string")
+    got = near_duplicates.group_near_duplicates(docs, words=3, threshold=0.85).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in got) == [
+        (0, 0, True), (1, 1, True), (2, 1, False), (2, 1, False), (3, 1, False), (4, 4, True)]
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "TILE", 16)
     rng = np.random.default_rng(8)
