@@ -19,30 +19,16 @@ def gauge_readings(captures: DataFrame, distinct: bool = True, extra=()) -> Data
     return health.gauge_alerts(parse.gauge_parse(captures, distinct, extra), extra=extra)
 
 
-def memory_readings(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
-    mem = health.usage_from_totals(health.meminfo_totals(captures, distinct, extra), "mem", keep=extra)
-    return board.as_readings(mem, "memory", F.col("pct"), F.col("band"), extra=extra)
-
-
-def acpi_readings(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
-    r = health.battery_rollup_of_captures(captures, distinct, extra).filter(F.col("has_battery"))
-    return board.as_readings(r, "battery", F.col("pct"), F.col("band"), F.col("urgent"), extra=extra)
-
-
-def sysfs_readings(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
-    s = parse.battery_parse(captures, distinct, extra).filter(F.col("format") == "sysfs")
-    return board.as_readings(s, "battery", F.col("pct"), health.sysfs_band(F.col("pct")), extra=extra)
-
-
 def upower_readings(captures: DataFrame) -> DataFrame:
     d = health.discharge_alerts(parse.battery_parse(captures), captures)
     return board.as_readings(d, "battery", F.col("pct"), F.col("band"), F.col("urgent"))
 
 
 def network_readings(captures: DataFrame) -> DataFrame:
-    r = primary_rates(captures)
-    return board.union_all([board.as_readings(r, "net_rx", F.col("rx_rate")),
-                            board.as_readings(r, "net_tx", F.col("tx_rate"))])
+    r = primary_rates(captures).withColumn("m", F.explode(F.array(
+        F.struct(F.lit("net_rx").alias("metric"), F.col("rx_rate").alias("value")),
+        F.struct(F.lit("net_tx").alias("metric"), F.col("tx_rate").alias("value")))))
+    return board.as_readings(r, F.col("m")["metric"], F.col("m")["value"])
 
 
 def capture_readings(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:

@@ -12,6 +12,7 @@ from fleetbar.plans.health import capture_readings
 from fleetbar.plans.ingest import load_captures
 from fleetbar.sources.streams import stream_table
 from fleetbar.streaming import jobs
+from tests.conftest import captures_df
 
 PARTS = 4
 
@@ -150,3 +151,23 @@ def test_stream_rates_with_interval_and_state_ttl(spark, arrivals):
     assert got.count() > 0
     assert got.filter(F.abs(F.col("total_rate") * 3 * 1048576 - F.col("rx_rate") * 3 * 1048576
                             - F.col("tx_rate") * 3 * 1048576) > 1e-3).count() == 0
+
+
+def test_interface_silent_for_longer_than_the_ttl_starts_afresh(spark):
+    # Host 1 reports, falls silent while host 2 moves event time on, and reports again.
+    samples = [(1, 0), (2, 3 * 3600), (2, 3 * 3600 + 3), (1, 3 * 3600 + 10)]
+    src = tempfile.mkdtemp(prefix="fleetbar-src-")
+    for i, (host, sec) in enumerate(samples):
+        body = f"eth0: {1000 * (i + 1)} 0 0 0 0 0 0 0 {1000 * (i + 1)} 0 0 0 0 0 0 0"
+        part = os.path.join(src, f"part-{i}.parquet")
+        pq.write_table(captures_df(spark, [(i, host, sec, "net_dev", body)]).toArrow(), part)
+        os.utime(part, (1_000_000 + i, 1_000_000 + i))
+
+    def hosts_with_a_rate(state_ttl):
+        work = tempfile.mkdtemp(prefix="fleetbar-work-")
+        stream = stream_table(spark, src, "captures", max_files_per_trigger=1)
+        jobs.bandwidth_stream(stream, f"{work}/out", f"{work}/cp", state_ttl=state_ttl).awaitTermination()
+        return sorted(r["host_id"] for r in spark.read.parquet(f"{work}/out").collect())
+
+    assert hosts_with_a_rate(None) == [1, 2]
+    assert hosts_with_a_rate("1 hour") == [2]
