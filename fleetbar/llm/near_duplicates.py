@@ -1,9 +1,13 @@
-"""Near-duplicate texts with a MinHash LSH forest.
+"""Near-duplicate texts with a MinHash LSH forest and an exact join for what it leaves.
 
 Every text gets one MinHash signature.  The forest sorts the signatures in
 several orders; in each, a text's neighbours share the longest prefix with it,
 so the depth of the comparison adapts to how crowded a region is.  Neighbours
 whose signatures are alike enough are confirmed on their full shingle sets.
+
+In a crowded region, a text's links may lie beyond its neighbours.  A prefix
+filter finds them all: two sets that overlap enough share some of their rarest
+shingles.  Only texts that are still in different groups are compared.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +31,11 @@ TREES = 8
 REACH = 6
 #: Signatures may be less alike than the threshold by this much (four standard errors).
 SLACK = 0.13
+#: Rare shingles that two linked texts must share; each text is listed under so many more.
+SHARED = 4
+#: Texts whose shingles tell which ones are frequent, and the most that are told.
+#: They only set the order of the shingles: any order finds the same links.
+SAMPLE, MOST_FREQUENT = 10_000, 1_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -83,14 +92,19 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return values
 
 
+def _print(shingles: np.ndarray) -> bytes | None:
+    """128 bits that equal sets have in common; none for an empty set."""
+    if len(shingles):
+        return np.array([_mix(shingles).sum(), np.bitwise_xor.reduce(_mix(shingles + np.uint64(len(shingles))))]).tobytes()
+
+
 def _sign(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
             sizes, prints, signs = [], [], []
             for s in shingle_sets(texts, k):
                 sizes.append(len(s))
-                # Equal sets have equal fingerprints (128 bits).
-                prints.append(np.array([_mix(s).sum(), np.bitwise_xor.reduce(_mix(s + np.uint64(len(s))))]).tobytes() if len(s) else None)
+                prints.append(_print(s))
                 signs.append(signature(s).tobytes() if len(s) else None)
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
                                               pa.array(signs, pa.binary())], names=["id", "n_shingles", "print", "sign"])
@@ -135,26 +149,117 @@ def _candidates(signed: DataFrame, threshold: float) -> DataFrame:
         .groupBy("a", "b").agg(F.min("step").alias("step"))
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
-    """The full shingle sets of the wanted documents."""
+def _once(found: DataFrame, single: DataFrame) -> DataFrame:
+    """One row per fingerprint; only rows that share an id can repeat one, so others aren't shuffled."""
+    return found if single.filter("shared").isEmpty() else found.dropDuplicates(["print"])
+
+
+def _sets(texts: DataFrame, single: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    """The full shingle sets of all texts in ``pairs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in slices(batches):
-            sets = [s.view(np.int64) for s in shingle_sets(texts, k)]
+        for _, part in slices(batches):
+            sets = list(shingle_sets(part, k))
             ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))],
-                                             names=["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(map(_print, sets), pa.binary()), pa.ListArray.from_arrays(
+                pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], names=["print", "shingles"])
 
-    return docs.join(small_side(wanted), "id", "left_semi").mapInArrow(run, "id long, shingles array<long>")
+    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    wanted = cut_lineage(single.join(small_side(wanted), "key", "left_semi").select("key", "id", "print"))
+    found = texts.join(small_side(wanted.select("id").distinct()), "id", "left_semi").mapInArrow(run, "print binary, shingles array<long>")
+    return cut_lineage(_once(found, single).join(small_side(wanted.select("print", "key")), "print").select("key", "shingles"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose sets overlap by at least ``threshold``, in whole percent."""
     percent = round(threshold * 100)
-    a, b = (sets.select(F.col("id").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
+    a, b = (sets.select(F.col("key").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.join(a, "a").join(b, "b").filter(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
+def _frequent(texts: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several texts of a sample hold, sorted, and in how many."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part in slices(batches):
+            found, n = np.unique(np.concatenate(list(shingle_sets(part, k))), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["shingle", "n"])
+
+    every = max(texts.count() // SAMPLE, 1)
+    rows = (texts.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).mapInArrow(run, "shingle long, n long")
+            .groupBy("shingle").agg(F.sum("n").alias("n")).filter("n > 2").orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas())
+    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], rows["n"].to_numpy(np.int64)[order]
+
+
+def _rarest(texts: DataFrame, single: DataFrame, k: int, percent: int) -> DataFrame:
+    """Each text's rarest shingles: as many as it can lack in a linked text, and ``SHARED`` more.
+
+    ``n`` is the size of the whole set, ``own`` the number of its shingles that are not frequent.
+    """
+    frequent = texts.sparkSession.sparkContext.broadcast(_frequent(texts, k))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = frequent.value
+        known, counts = np.append(known, np.uint64(2**64 - 1)), np.append(counts, 0)
+        for rows, part in slices(batches):
+            prints, sizes, own, rare = [], [], [], []
+            for s in shingle_sets(part, k):
+                at = np.searchsorted(known, s)
+                n = np.where(known[at] == s, counts[at], 0)
+                prints.append(_print(s))
+                sizes.append(len(s))
+                own.append(int((n == 0).sum()))
+                rare.append(s[np.argsort(n, kind="stable")[:len(s) + (-percent * len(s) // 100) + SHARED]].view(np.int64))
+            ends = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(prints, pa.binary()), pa.array(sizes, pa.int64()), pa.array(own, pa.int64()),
+                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)))], names=["id", "print", "n", "own", "rare"])
+
+    found = texts.filter("id is not null").mapInArrow(run, "id long, print binary, n long, own long, rare array<long>")
+    return _once(found.join(small_side(single.select("id", "print", "key")), ["id", "print"]), single).select("key", "n", "own", "rare")
+
+
+def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the group that each ``key`` is in so far."""
+    return rows.join(small_side(groups.select(F.col("node").alias("key"), "component")), "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
+
+
+def _between_groups(rows: DataFrame) -> DataFrame:
+    """The rows of shingles that stand in more than one group."""
+    same = Window.partitionBy("shingle")
+    return rows.withColumn("low", F.min("group").over(same)).withColumn("high", F.max("group").over(same)).filter("low <> high").drop("low", "high")
+
+
+def _alike(found: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts that share enough rare shingles, from one row per pair and shingle."""
+    large, small = F.greatest("n_a", "n_b"), F.least("n_a", "n_b")
+    return (found.filter(100 * small >= percent * large).groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.count("*").alias("shared"), F.max(large).alias("n"))
+            .filter(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))).select("a", "b"))
+
+
+def _remaining_links(texts: DataFrame, single: DataFrame, groups: DataFrame, k: int, threshold: float) -> DataFrame:
+    """Join the groups that any link connects; returns all groups as ``node`` and ``component``."""
+    percent = round(threshold * 100)
+    listed = _grouped(_rarest(texts, single, k, percent), groups).select(F.explode("rare").alias("shingle"), "key", "group", "n", "own")
+    listed = cut_lineage(_between_groups(listed))
+
+    # In a large group, the text with the fewest shingles of its own is most likely the source
+    # of the others.  Comparing all with it first spares comparing its copies with each other.
+    source = listed.filter("2 * own < n").groupBy("shingle").agg(F.min(F.struct("own", "key", "group", "n")).alias("of"))
+    pairs = cut_lineage(_alike(listed.join(source, "shingle").filter(F.col("group") != F.col("of.group"))
+                               .select(F.col("key").alias("a"), F.col("of.key").alias("b"), F.col("n").alias("n_a"), F.col("of.n").alias("n_b")), percent))
+    groups = connected_components(groups.toDF("a", "b").union(_confirm(pairs, _sets(texts, single, pairs, k), threshold)))
+
+    listed = cut_lineage(_between_groups(_grouped(listed.drop("group"), groups)))
+    # Groups are paired before their texts, so a large group is never joined with itself.
+    held = listed.select("shingle", "group").distinct()
+    side = {x: listed.select("shingle", F.col("group").alias(f"in_{x}"), F.col("key").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab"}
+    both = held.withColumnRenamed("group", "in_a").join(held.withColumnRenamed("group", "in_b"), "shingle").filter("in_a < in_b")
+    pairs = cut_lineage(_alike(both.join(side["a"], ["shingle", "in_a"]).join(side["b"], ["shingle", "in_b"]), percent))
+    return connected_components(groups.toDF("a", "b").union(_confirm(pairs, _sets(texts, single, pairs, k), threshold)))
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """Group texts that chains of near-duplicate links connect.
@@ -169,7 +274,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.
 
     Equal sets are merged first by fingerprint, so a large group of copies
     enters the forest once.  Direct neighbours of two orders are confirmed
-    first; other candidates only where they would join two components.
+    first; other candidates only where they would join two components.  The links
+    that the forest missed are then found by the rare shingles of each text.
     """
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text"))
     signed = cut_lineage(texts.mapInArrow(_sign(words), T.StructType([
@@ -177,21 +283,26 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.
         T.StructField("print", T.BinaryType()), T.StructField("sign", T.BinaryType())])))
     known = signed.filter("print is not null and id is not null")
     # Equal sets have equal signatures, so copies merge before they are shuffled.
-    single = cut_lineage(known.groupBy("print", "sign").agg(F.min("id").alias("id")))
-    pairs = cut_lineage(_candidates(single.select("id", "sign").dropDuplicates(["id"]), threshold))
-    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sets = cut_lineage(_sets(texts, wanted, words).dropDuplicates(["id"]))
+    # Each distinct set has a key of its own, since rows that share an id may differ.
+    single = cut_lineage(known.groupBy("print", "sign").agg(F.min("id").alias("id")).withColumn("key", F.monotonically_increasing_id()))
+    # An id that several rows share links all their texts.
+    repeated = cut_lineage(known.groupBy("id").count().filter("count > 1").select("id"))
+    single = cut_lineage(single.join(small_side(repeated.withColumn("shared", F.lit(True))), "id", "left"))
+    pairs = cut_lineage(_candidates(single.select(F.col("key").alias("id"), "sign"), threshold))
+    sets = _sets(texts, single, pairs, words)
 
     confirmed = _confirm(pairs.filter("step = 1"), sets, threshold)
     found = connected_components(confirmed)
     label = {side: found.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")) for side in "ab"}
     others = pairs.filter("step > 1").join(label["a"], "a", "left").join(label["b"], "b", "left") \
         .filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
-    # An id that several rows share links all their texts.
-    repeated = cut_lineage(known.groupBy("id").count().filter("count > 1").select("id"))
+    found = connected_components(found.toDF("a", "b").union(_confirm(others, sets, threshold)))
+    found = _remaining_links(texts, single, found, words, threshold)
+    ids = {side: single.select(F.col("key").alias(key), F.col("id").alias(side)) for side, key in (("a", "node"), ("b", "component"))}
+    found = found.join(ids["a"], "node").join(ids["b"], "component").select("a", "b")
     shared = (known.join(small_side(repeated), "id", "left_semi").select(F.col("id").alias("a"), "print").distinct()
               .join(single.select("print", F.col("id").alias("b")), "print").select("a", "b"))
-    groups = connected_components(found.toDF("a", "b").union(_confirm(others, sets, threshold)).union(shared))
+    groups = connected_components(found.union(shared))
     # Written first, so that Spark can split the join where very many copies share a fingerprint.
     labels = cut_lineage(single.join(groups, single["id"] == groups["node"], "left").select("print", F.coalesce("component", "id").alias("component")))
     return (signed.select("id", "n_shingles", "print").join(labels, "print", "left")

@@ -130,6 +130,21 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert all(got[i]["n_shingles"] == len(s) and got[i]["kept"] == (got[i]["component_id"] == i) for i, s in enumerate(sets))
 
 
+def test_a_source_joins_all_its_edited_copies(spark):
+    rng = random.Random(8)
+    source = [f"w{i}" for i in range(200)]
+    texts = [" ".join(source)]
+    for i in range(400):
+        copy = list(source)
+        # Five changed words that share no shingle: like the source to 0.86, like another copy to about 0.74.
+        for at in rng.sample(range(2, 198, 3), 5):
+            copy[at] = f"x{i}y{at}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.group_near_duplicates(docs, words=3, threshold=0.85).collect()
+    assert len(got) == 401 and {r["component_id"] for r in got} == {0}
+
+
 def test_rows_that_share_an_id_join_their_copies(spark):
     one, other = "an old mill by the river", "rain fell on seven quiet hills"
     docs = spark.createDataFrame([(1, one), (2, one), (2, other), (3, other), (None, one), (4, None)], "doc_id long, text string")
