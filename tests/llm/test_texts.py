@@ -153,6 +153,14 @@ def test_rows_that_share_an_id_join_their_copies(spark):
         (0, 0, True), (1, 1, True), (2, 1, False), (2, 1, False), (3, 1, False), (4, 4, True)]
 
 
+def test_edited_copies_of_every_text_under_a_shared_id(spark):
+    one, other = ([f"{x}{i}" for i in range(100)] for x in "pq")
+    edited = lambda words: " ".join(words[:-1] + ["changed"])
+    docs = spark.createDataFrame([(1, " ".join(one)), (1, " ".join(other)), (2, edited(one)), (3, edited(other))], "doc_id long, text string")
+    got = near_duplicates.group_near_duplicates(docs, words=3, threshold=0.85).collect()
+    assert {r["component_id"] for r in got} == {1}
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "TILE", 16)
     rng = np.random.default_rng(8)
