@@ -21,6 +21,8 @@ from fleetbar.session import build_session, work_root
 
 #: A text stays if at least this share of its n-grams belongs to one language.
 LEAST_LANGUAGE_SHARE = 0.5
+#: A text with fewer n-grams, such as a lone name, can't be judged by that share.
+LEAST_GRAMS = 12
 
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
@@ -31,7 +33,8 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and texts that read like no known language."""
     found = language_id.identify(docs, language_id.learn(docs))
-    return _without(docs, found.filter((F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SHARE)))
+    strange = (F.col("n_grams") >= LEAST_GRAMS) & (F.col("score") < LEAST_LANGUAGE_SHARE)
+    return _without(docs, found.filter((F.col("lang_pred") == language_id.UNDETERMINED) | strange))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -151,8 +151,8 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
 def identify(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Predict every whole text's language.
 
-    Returns ``id_col``, ``lang_pred`` and ``score``: the share of the text's
-    n-grams that the language contains, 0 to 1.  A null text and one without a
+    Returns ``id_col``, ``lang_pred``, ``score``: the share of the text's
+    n-grams that the language contains, 0 to 1, and ``n_grams``, their number.  A null text and one without a
     letter are ``und`` with score 0, and so is every text if the filter knows
     no language.  Ties go to the first language by name; a text too short for
     an n-gram also gets that language, with score 0.
@@ -171,9 +171,9 @@ def identify(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", tex
                 best = shares.argmax(axis=1)
                 score = np.where(letters, shares.max(axis=1), 0.0)
             names = [languages[b] if ok else UNDETERMINED for b, ok in zip(best, letters)]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(names, pa.string()), pa.array(score)],
-                                             names=["id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(names, pa.string()), pa.array(score), pa.array(np.diff(grams(raw, offsets)[1]))],
+                                             names=["id", "lang_pred", "score", "n_grams"])
 
     picked = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     kind = picked.schema["id"].dataType.simpleString()
-    return picked.mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    return picked.mapInArrow(run, f"id {kind}, lang_pred string, score double, n_grams long").withColumnRenamed("id", id_col)

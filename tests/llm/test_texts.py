@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fleetbar.llm import decontaminate, language_id, near_duplicates, perplexity, sanitize, toxicity, url_rules, vector_join
 from fleetbar.llm.components import connected_components
 
@@ -48,6 +49,18 @@ def test_languages(spark):
     assert {r["lang_pred"] for r in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def kept_languages(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    return {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+
+
+def test_short_texts_with_letters_stay(spark):
+    rng = random.Random(11)
+    rows = [(i, prose(rng, lang, 40), lang) for i, lang in enumerate(list(WORDS) * 10)]
+    short = [(100, "Re.", "en"), (101, "A.", "en"), (102, "I. A.", "fr"), (103, "12 !?", "en"), (104, None, "en")]
+    assert kept_languages(spark, rows + short) == {*range(30), 100, 101, 102}
+
+
 def test_toxic_texts_held_out(spark):
     rng = random.Random(2)
     # Invented insults mark the toxic texts.
