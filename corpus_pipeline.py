@@ -31,10 +31,20 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and texts that read like no known language."""
-    found = language_id.identify(docs, language_id.learn(docs))
-    strange = (F.col("n_grams") >= LEAST_GRAMS) & (F.col("score") < LEAST_LANGUAGE_SHARE)
-    return _without(docs, found.filter((F.col("lang_pred") == language_id.UNDETERMINED) | strange))
+    """Drop texts without a letter, and texts that read like no known language.
+
+    Each half of the texts is judged by what the other half teaches, so no text
+    vouches for itself; copies are in the same half.  Where the other half
+    teaches no language, and where a text is too short to judge, letters suffice.
+    """
+    gone = docs.filter(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).select("doc_id")
+    first = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
+    for judged, taught in ((first, ~first), (~first, first)):
+        model = language_id.learn(docs.filter(taught))
+        if model.languages:
+            found = language_id.identify(docs.filter(judged), model)
+            gone = gone.union(found.filter((F.col("n_grams") >= LEAST_GRAMS) & (F.col("score") < LEAST_LANGUAGE_SHARE)).select("doc_id"))
+    return _without(docs, gone)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

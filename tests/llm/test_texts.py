@@ -61,6 +61,14 @@ def test_short_texts_with_letters_stay(spark):
     assert kept_languages(spark, rows + short) == {*range(30), 100, 101, 102}
 
 
+def test_gibberish_with_a_language_label_goes(spark):
+    rng = random.Random(12)
+    rows = [(i, prose(rng, lang, 40), lang) for i, lang in enumerate(list(WORDS) * 10)]
+    # Random letters, made up for the test, each text stored twice.
+    noise = ["".join(rng.choice("bcdfghjklmnpqrstvwxz ") for _ in range(200)) for _ in range(5)] * 2
+    assert kept_languages(spark, rows + [(100 + i, t, "en") for i, t in enumerate(noise)]) == set(range(30))
+
+
 def test_toxic_texts_held_out(spark):
     rng = random.Random(2)
     # Invented insults mark the toxic texts.
