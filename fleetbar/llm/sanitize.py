@@ -82,7 +82,7 @@ def revealing_terms(texts: DataFrame, entities: DataFrame) -> DataFrame:
     """Words whose mutual information with an entity reaches ``DISCLOSED`` of the entity's own.
 
     Surroundings that repeat exactly count once, so copies of a text prove
-    nothing.  A word's frequency is counted over all texts.
+    nothing.  A word's frequency is counted over all distinct texts.
     """
     before = F.when(F.length("before") < BESIDE_CHARS, F.col("before")).otherwise(F.regexp_replace("before", rf"^{TERM}", ""))
     after = F.when(F.length("after") < BESIDE_CHARS, F.col("after")).otherwise(F.regexp_replace("after", rf"{TERM}$", ""))
@@ -91,7 +91,7 @@ def revealing_terms(texts: DataFrame, entities: DataFrame) -> DataFrame:
     beside = entities.select("key", F.lower("value").alias("entity"), near.alias("near"))
     around = beside.select("entity", "near").distinct()
     seen = around.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    n = F.lit(float(max(texts.count(), 2)))
+    n = F.lit(float(max(texts.select("key.text_hash").distinct().count(), 2)))
 
     def reveals(n_term: Column) -> Column:
         shared = F.log(F.col("n_both") * n / (F.col("n_entity") * F.greatest(n_term, "n_both")))
@@ -99,13 +99,13 @@ def revealing_terms(texts: DataFrame, entities: DataFrame) -> DataFrame:
 
     # At least so many texts hold the word.  That already rules out common words,
     # so only the few others are counted over all texts.
-    at_least = beside.select("key", F.explode("near").alias("term")).distinct().groupBy("term").agg(F.count("*").alias("n_near"))
+    at_least = beside.select("key.text_hash", F.explode("near").alias("term")).distinct().groupBy("term").agg(F.count("*").alias("n_near"))
     pairs = cut_lineage(around.select("entity", F.explode(F.array_distinct("near")).alias("term")).groupBy("entity", "term")
                         .agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= LEAST_SEEN)
                         .join(seen, "entity").join(at_least, "term").filter(reveals(F.col("n_near"))))
     terms = cut_lineage(pairs.select("term").distinct())
-    n_term = (texts.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).join(small_side(terms), "term")
-              .groupBy("term").agg(F.count("*").alias("n_term")))
+    n_term = (texts.select("key.text_hash", F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).join(small_side(terms), "term")
+              .distinct().groupBy("term").agg(F.count("*").alias("n_term")))
     return pairs.join(n_term, "term").filter(reveals(F.col("n_term"))).select("term").distinct()
 
 

@@ -230,6 +230,15 @@ def test_terms_that_reveal_an_entity(spark):
     assert found[900] == [(10, 19)] and all(len(found[i]) == 1 for i in range(5)) and not any(found[i] for i in range(10, 400))
 
 
+def test_stored_copies_hide_no_revealing_term(spark):
+    rng = random.Random(10)
+    rows = [(i, f"{prose(rng, 'en', 9)} Zebulonia k.z@mail.example.com {prose(rng, 'en', 9)}") for i in range(5)]
+    rows += [(i, prose(rng, "en", 30)) for i in range(10, 400)] + [(900, "Yesterday zebulonia was there")]
+    docs = spark.createDataFrame([(i + 1000 * copy, text) for i, text in rows for copy in range(20)], "doc_id long, text string")
+    found = {r["doc_id"] for r in sanitize.personal_spans(docs).collect() if any(s["kind"] == "term" for s in r["spans"])}
+    assert found == {i + 1000 * copy for i in (0, 1, 2, 3, 4, 900) for copy in range(20)}
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("https://WWW.Example.org/en/12?x#y", "www.example.org", "/en/12", "example.org/en/1", "block"), ("http://example.org/es", "example.org", "/es", "org/", "allow"),
     ("http://a.com/de/1", "a.com", "/de/1", "com/de/", "block"), ("http://a.com/fr/", "a.com", "/fr/", "com/fr/", "allow"), ("http://com.net/fr/", "com.net", "/fr/", None, "allow"),
