@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbar.llm import (byte_bpe, decontaminate, id_files, language_id, near_duplicates, perplexity,
-                          sanitize, toxicity, url_rules, vector_join)
+                          repeated_lines, sanitize, token_alignment, toxicity, url_rules, vector_join)
 from fleetbar.llm.common import held_out, small_side, table
 
 
@@ -75,3 +75,16 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return sanitize.personal_spans(table(spark, base_dir, "documents")).select(
         "doc_id", *map(count, sanitize.PATTERNS),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one holds: line counts and a digest of the rest."""
+    return repeated_lines.drop_repeated_lines(table(spark, base_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, with the corpus-wide counts of the ids that share bytes."""
+    found = token_alignment.align_tokens(table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
