@@ -11,6 +11,7 @@ looks the counts up, beside the pairs themselves, which rule out strangers.
 from __future__ import annotations
 
 import functools
+import json
 import os
 from collections.abc import Iterator
 
@@ -20,9 +21,9 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fleetbar.llm import perfect_hash
+from fleetbar.llm.byte_bpe import ByteBpe
 from fleetbar.llm.common import cut_lineage, slices, sums_per_row, text_bytes
 
 BYTE_FILE = "byte_bpe_50k.json"
@@ -39,26 +40,27 @@ class Pair:
     """Two tokenizers that share no state with a text's other words."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._a = Tokenizer.from_str(byte_level)
-        # Their strings in a text are then ordinary text.
-        self._a.encode_special_tokens = True
         self._b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self._own = len(self._b.encode("."))
         # Byte-level tokens write the printable bytes as themselves and the others from U+0100 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        names = (self._a.id_to_token(i) for i in range(self._a.get_vocab_size()))
-        self._bytes_a = [bytes(byte[c] for c in name) if set(name) <= byte.keys() else name.encode() for name in names]
+        # The ids of this vocabulary are also its merge ranks; special tokens stay out, so their strings are ordinary text.
+        stored = json.loads(byte_level)
+        special = {token["content"] for token in stored["added_tokens"]}
+        vocabulary = {bytes(byte[c] for c in name): i for name, i in stored["model"]["vocab"].items() if name not in special}
+        self._a = ByteBpe(vocabulary)
+        self._bytes_a = {i: name for name, i in vocabulary.items()}
         self._bytes_b = [bytes([int(name[3:5], 16)]) if self._b.is_byte(i) else name.replace("▁", " ").encode()
                          for i, name in enumerate(map(self._b.id_to_piece, range(self._b.get_piece_size())))]
-        self._sizes = [np.array(list(map(len, x)), np.int64) for x in (self._bytes_a, self._bytes_b)]
+        self._sizes = [np.zeros(max(vocabulary.values()) + 1, np.int64), np.array(list(map(len, self._bytes_b)))]
+        self._sizes[0][list(self._bytes_a)] = list(map(len, self._bytes_a.values()))
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of ``words`` end to end; each starts with a space, and no token can span two of them."""
         text = "".join(words)
-        a = np.array(self._a.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+        a = np.array(self._a.encode(text), np.int64)
         # The library puts a space before each text; a word of our own takes it.
         return a, np.array(self._b.encode("." + text)[self._own:], np.int64)
 
@@ -121,8 +123,9 @@ class Aligned:
             ends_a, ends_b = pair.ends(self.a, self.b)
             sizes = np.where(self.valid, sizes, 0)
         ends = np.cumsum(sizes)
-        both = np.intersect1d(ends_a, ends_b)
-        every = np.union1d(ends_a, ends_b)
+        merged = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        again = merged[1:] == merged[:-1]
+        both, every = merged[1:][again], merged[np.append(~again, True)[:len(merged)]]
         # Between two neighbouring ends lies one token of each tokenizer.
         self.of_a, self.of_b = np.searchsorted(ends_a, every), np.searchsorted(ends_b, every)
         self.n_a, self.n_b, self.n_groups, self.n_links = (
