@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from fleetbar.functions.sequence import last_marked, with_previous
 
 BOARD_METRICS = ("cpu", "temperature", "disk_free", "memory", "battery")
+# Network rates stand on the board without a band.
+BOARD_RATES = ("net_rx", "net_tx")
 
 # Polling period of each status-bar block, in seconds: how often the bar
 # refreshes the metric, and so the width of its cadence window.
@@ -57,22 +59,23 @@ def latest_per_metric(readings: DataFrame, metrics=BOARD_METRICS) -> DataFrame:
                     .agg(F.max_by(chosen, order).alias("chosen")))
 
 
-def board_from_latest(latest: DataFrame, metrics=BOARD_METRICS) -> DataFrame:
-    """Pivot (host, metric, chosen) rows into one board row per host."""
+def board_from_latest(latest: DataFrame, metrics=BOARD_METRICS, rates=()) -> DataFrame:
+    """Pivot (host, metric, chosen) rows into one board row per host; ``rates`` have no band."""
     aggs = []
-    for m in metrics:
+    for m in [*metrics, *rates]:
         pick = F.max(F.when(F.col("metric") == m, F.col("chosen")))
-        aggs += [pick["value"].alias(f"{m}_value"), pick["band"].alias(f"{m}_band")]
+        aggs.append(pick["value"].alias(f"{m}_value"))
+        if m in metrics:
+            aggs.append(pick["band"].alias(f"{m}_band"))
     return (latest.groupBy("host_id")
                   .agg(F.max(F.col("chosen")["ts"]).alias("as_of"), *aggs,
-                       F.bool_or(F.coalesce(F.col("chosen")["urgent"], F.lit(False))).alias("any_urgent"))
-                  .select("host_id", "as_of", *[f"{m}_{k}" for m in metrics for k in ("value", "band")],
-                          "any_urgent"))
+                       F.bool_or(F.coalesce(F.col("chosen")["urgent"], F.lit(False))).alias("any_urgent")))
 
 
-def status_board(readings: DataFrame, metrics=BOARD_METRICS) -> DataFrame:
-    """Each host's latest value and band per health metric, side by side, with ``any_urgent``."""
-    return board_from_latest(latest_per_metric(readings, metrics), metrics)
+def status_board(readings: DataFrame, metrics=BOARD_METRICS, rates=()) -> DataFrame:
+    """Each host's latest value and band per health metric and its latest ``rates``, side
+    by side, with ``any_urgent``."""
+    return board_from_latest(latest_per_metric(readings, [*metrics, *rates]), metrics, rates)
 
 
 def cadence_window_start(metric: Column, ts: Column, cadences: dict[str, int] = CADENCE_S) -> Column:

@@ -197,6 +197,40 @@ def hourly_site_traffic(primary_counters: DataFrame, hosts: DataFrame,
                          F.sum("tx_bytes").alias("tx_bytes")))
 
 
+def site_peak_load(primary_counters: DataFrame, hosts: DataFrame, unit: str = DEFAULT_UNIT,
+                   bucket_seconds: int = 3600) -> DataFrame:
+    """The highest combined receive and send rates that each site's hosts had at one
+    moment, in ``unit`` per second, with such a moment and the number of hosts.
+
+    A rate holds from its earlier sample up to its later one, so a site's load only
+    changes where a rate starts or ends.  Changes at the same instant are summed
+    first; running sums per site and time bucket, each on top of the changes before
+    the bucket, then give the load.  They add whole billionths of a byte, so that
+    rates cancel exactly when they end, in whatever order Spark adds them.
+    """
+    deltas = counter_deltas(primary_counters, bucket_seconds=bucket_seconds)
+    sited = hosts.filter(F.col("site_id").isNotNull()).select("host_id", "site_id")
+    exact = {c: (F.col(f"{c}_delta") / F.col("elapsed_s")).cast("decimal(30,9)") for c in ("rx", "tx")}
+    pairs = deltas.join(sited, "host_id").select("site_id", "host_id", "prev_ts", "ts", *(exact[c].alias(c) for c in exact))
+    changes = (pairs.select("site_id", F.explode(F.array(
+        F.struct(F.col("prev_ts").alias("at"), *(F.col(c) for c in exact)),
+        F.struct(F.col("ts").alias("at"), *((-F.col(c)).cast("decimal(30,9)").alias(c) for c in exact)))).alias("x"))
+        .groupBy("site_id", F.col("x.at").alias("at")).agg(*(F.sum(F.col("x")[c]).alias(c) for c in exact))
+        .withColumn("bucket", F.floor(_micros("at") / (bucket_seconds * 1_000_000))))
+    earlier = Window.partitionBy("site_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = (changes.groupBy("site_id", "bucket").agg(*(F.sum(c).alias(c) for c in exact))
+              .select("site_id", "bucket", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in exact)))
+    upto = Window.partitionBy("site_id", "bucket").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    loads = (changes.select("site_id", "bucket", "at", *(F.sum(c).over(upto).alias(c) for c in exact))
+             .join(before, ["site_id", "bucket"]).select("site_id", "at", *((F.col(c) + F.col(f"{c}_before")).alias(c) for c in exact)))
+    peaks = loads.groupBy("site_id").agg(*(F.max(F.struct(F.col(c).alias("load"), "at")).alias(c) for c in exact))
+    counts = pairs.groupBy("site_id", "host_id").agg(F.lit(1).alias("one")).groupBy("site_id").agg(F.count("one").alias("hosts"))
+    columns = []
+    for c in exact:
+        columns += [(F.col(c)["load"].cast("double") / unit_bytes(unit)).alias(f"peak_{c}_rate"), F.col(c)["at"].alias(f"peak_{c}_at")]
+    return counts.join(peaks, "site_id").select("site_id", "hosts", *columns)
+
+
 def rate_percentiles_approx(rates: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Fleet-wide approximate median and 99th percentile of ``total_rate`` per UTC hour.
 

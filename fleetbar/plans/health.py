@@ -88,8 +88,9 @@ def fleet_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status_board(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each host's latest value and band per health metric, side by side, with an urgency flag."""
-    return board.status_board(health_readings(_captures(spark, base_dir), include_network=False))
+    """Each host's latest value and band per health metric and its network rates, side by
+    side, with an urgency flag."""
+    return board.status_board(health_readings(_captures(spark, base_dir)), rates=board.BOARD_RATES)
 
 
 def sample_at_cadence(spark: SparkSession, base_dir: str) -> DataFrame:

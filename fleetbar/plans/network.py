@@ -64,6 +64,13 @@ def hourly_site_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.hourly_site_traffic(counters, tables.hosts(spark, base_dir))
 
 
+def site_peak_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The highest combined traffic of each site's hosts at one moment, to size the site's uplink."""
+    c = _captures(spark, base_dir)
+    counters = network.primary_interface(parse.net_counter_parse(c, distinct=False), c)
+    return network.site_peak_load(counters, tables.hosts(spark, base_dir))
+
+
 def primary_interface_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each change of a host's default-route interface over time."""
     return network.primary_interface_history(_captures(spark, base_dir))

@@ -12,8 +12,8 @@ from fleetbar.plans.paths import dataset_folder
 from fleetbar.session import prepare
 from fleetbar.sources.sinks import read_written
 from fleetbar.sources.streams import stream_table
-from fleetbar.sources.tables import table_path
-from fleetbar.streaming import jobs
+from fleetbar.sources.tables import hosts, table_path
+from fleetbar.streaming import alarms, jobs
 
 CAPTURE_COLUMNS = ["capture_id", "host_id", "ts", "received_at", "probe", "body", "day"]
 CAPTURES_TABLE = ("capture_id bigint, host_id bigint, ts timestamp, received_at timestamp, probe string, "
@@ -74,3 +74,22 @@ def cadence_sample_stream(spark: SparkSession, base_dir: str) -> DataFrame:
                                    dataset_folder(spark, base_dir, "stream", "cadence_checkpoint"))
     q.awaitTermination()
     return jobs.cadence_result(spark, final, open_root)
+
+
+def live_discharge_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alert on low, discharging batteries as reports arrive, with the power adapter's state."""
+    target = dataset_folder(spark, base_dir, "stream", "discharge_alerts")
+    waiting = dataset_folder(spark, base_dir, "stream", "discharge_waiting")
+    alarms.live_discharge_alerts(_source(spark, base_dir), target, waiting,
+                                 dataset_folder(spark, base_dir, "stream", "discharge_checkpoint")).awaitTermination()
+    return alarms.discharge_alerts_so_far(spark, target, waiting)
+
+
+def silence_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raise an alarm when a host stops reporting, and close it when the host reports again."""
+    closed = dataset_folder(spark, base_dir, "stream", "silences")
+    seen = dataset_folder(spark, base_dir, "stream", "last_arrivals")
+    enrolled = hosts(spark, base_dir)
+    alarms.silence_alarms(_source(spark, base_dir), enrolled, closed, seen,
+                          dataset_folder(spark, base_dir, "stream", "silence_checkpoint")).awaitTermination()
+    return alarms.silences_so_far(spark, enrolled, closed, seen)

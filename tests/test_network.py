@@ -1,3 +1,6 @@
+import datetime as dt
+import random
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +117,28 @@ def test_rate_peaks_match_every_window_written_out(spark):
             assert got[day][f"peak_{c}_rate"] == pytest.approx(most / 3 / 1048576)
             named = (got[day][f"peak_{c}_at"].timestamp() - at(0).timestamp()) / 3
             assert dict(windows)[named][i] == pytest.approx(most)
+
+
+def test_site_peak_load_equals_every_moment(spark):
+    rng = random.Random(7)
+    rows, pairs = [], []
+    for host in range(6):
+        second, rx, tx = 0, 0, 0
+        for i in range(30):
+            step, more = rng.randint(1, 4000), (rng.randint(-50, 5_000_000), rng.randint(0, 900_000))
+            if i and more[0] >= 0:
+                pairs.append((host, second, second + step, more[0] / step / 2**20, more[1] / step / 2**20))
+            second, rx, tx = second + step, rx + more[0], tx + more[1]
+            rows.append((100 * host + i, host, at(second), "eth0", 10_000 + rx, tx))
+    counters = spark.createDataFrame(rows, "capture_id long, host_id long, ts timestamp, iface string, rx_bytes long, tx_bytes long")
+    site = {0: 1, 1: 1, 2: 1, 3: 2, 4: 2, 5: None}
+    got = {r["site_id"]: r for r in network.site_peak_load(counters, spark.createDataFrame(list(site.items()), "host_id long, site_id long")).collect()}
+    assert got.keys() == {1, 2}
+    for s, r in got.items():
+        own = [p for p in pairs if site[p[0]] == s]
+        for side, name in ((3, "rx"), (4, "tx")):
+            load = lambda t: sum(p[side] for p in own if p[1] <= t < p[2])
+            best = max(load(p[1]) for p in own)
+            moment = (r[f"peak_{name}_at"].astimezone(dt.timezone.utc) - at(0)).total_seconds()
+            assert abs(r[f"peak_{name}_rate"] - best) < 1e-9 and abs(load(moment) - best) < 1e-9
+        assert r["hosts"] == len({p[0] for p in own})
