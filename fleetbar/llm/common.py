@@ -99,3 +99,21 @@ def sums_per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive offsets (0 for an empty row)."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)])
     return total[offsets[1:]] - total[offsets[:-1]]
+
+
+def sum_vectors(vectors: DataFrame, dtype: str, branches: int = 16) -> DataFrame:
+    """Add up partial vectors in a tree, so that no task ever holds more than a few.
+
+    ``vectors`` has ``shard``, ``branch`` (numbered from 0) and ``counts``, the bytes
+    of a ``dtype`` array; all of a shard are equally long.  Returns one row per shard.
+    """
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py(), dtype) for x in rows["counts"])
+        return pa.table({"shard": rows["shard"][:1], "branch": rows["branch"][:1], "counts": pa.array([total.astype(dtype).tobytes()], pa.binary())})
+
+    last = vectors.agg(F.max("branch")).first()[0] or 0
+    while last > 0:
+        last //= branches
+        vectors = cut_lineage(vectors.select("shard", F.floor(F.col("branch") / branches).cast("long").alias("branch"), "counts")
+                              .groupBy("shard", "branch").applyInArrow(add, "shard long, branch long, counts binary"))
+    return vectors.select("shard", "counts")

@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetbar.llm.common import cut_lineage, from_bytes, hashes, slices, small_side, text_bytes, words_of
+from fleetbar.llm.common import cut_lineage, from_bytes, hashes, slices, small_side, sum_vectors, text_bytes, words_of
 from fleetbar.llm.components import connected_components
 
 #: Signature values; a quarter of a byte error each, 0.03 on a similarity of 0.85.
@@ -33,9 +34,9 @@ REACH = 6
 SLACK = 0.13
 #: Rare shingles that two linked texts must share; each text is listed under so many more.
 SHARED = 4
-#: Texts whose shingles tell which ones are frequent, and the most that are told.
+#: Counters for the shingles of the whole corpus, and the parts in which tasks hand them on.
 #: They only set the order of the shingles: any order finds the same links.
-SAMPLE, MOST_FREQUENT = 10_000, 1_000_000
+COUNTERS, COUNTER_PARTS = 1 << 21, 4
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -98,16 +99,29 @@ def _print(shingles: np.ndarray) -> bytes | None:
         return np.array([_mix(shingles).sum(), np.bitwise_xor.reduce(_mix(shingles + np.uint64(len(shingles))))]).tobytes()
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    """The counter that each shingle shares with others of its hash."""
+    return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
 def _sign(k: int):
+    """Size, fingerprint and signature of each text; then the task's shingle counts, in rows with a ``part``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int32)
+        names = ["id", "n_shingles", "print", "sign", "part"]
         for rows, texts in slices(batches):
             sizes, prints, signs = [], [], []
-            for s in shingle_sets(texts, k):
+            sets = list(shingle_sets(texts, k))
+            counts += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS).astype(np.int32)
+            for s in sets:
                 sizes.append(len(s))
                 prints.append(_print(s))
                 signs.append(signature(s).tobytes() if len(s) else None)
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-                                              pa.array(signs, pa.binary())], names=["id", "n_shingles", "print", "sign"])
+                                              pa.array(signs, pa.binary()), pa.nulls(len(rows), pa.int64())], names=names)
+        task = TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_arrays([pa.array([task] * COUNTER_PARTS), pa.nulls(COUNTER_PARTS, pa.int64()), pa.nulls(COUNTER_PARTS, pa.binary()),
+                                          pa.array([x.tobytes() for x in np.split(counts, COUNTER_PARTS)], pa.binary()), pa.array(range(COUNTER_PARTS), pa.int64())], names=names)
     return run
 
 
@@ -177,39 +191,31 @@ def _confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").filter(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
-def _frequent(texts: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several texts of a sample hold, sorted, and in how many."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in slices(batches):
-            found, n = np.unique(np.concatenate(list(shingle_sets(part, k))), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["shingle", "n"])
-
-    every = max(texts.count() // SAMPLE, 1)
-    rows = (texts.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).mapInArrow(run, "shingle long, n long")
-            .groupBy("shingle").agg(F.sum("n").alias("n")).filter("n > 2").orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas())
-    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], rows["n"].to_numpy(np.int64)[order]
+def _counts(signed: DataFrame) -> np.ndarray:
+    """How often the shingles of each counter stand in all texts."""
+    vectors = sum_vectors(signed.filter("part is not null").select(F.col("part").alias("shard"), F.col("id").alias("branch"), F.col("sign").alias("counts")), "i4")
+    found = {r["shard"]: np.frombuffer(bytes(r["counts"]), np.int32) for r in vectors.collect()}
+    return np.concatenate([found[i] for i in range(COUNTER_PARTS)]) if found else np.zeros(COUNTERS, np.int32)
 
 
-def _rarest(texts: DataFrame, single: DataFrame, k: int, percent: int) -> DataFrame:
+def _rarest(texts: DataFrame, single: DataFrame, counts: np.ndarray, k: int, percent: int) -> DataFrame:
     """Each text's rarest shingles: as many as it can lack in a linked text, and ``SHARED`` more.
 
     ``n`` is the size of the whole set, ``own`` the number of its shingles that are not frequent.
     """
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent(texts, k))
+    # Strangers that share a counter add about as much to each; well above that, a shingle is frequent.
+    usual = int(np.median(counts))
+    shared = texts.sparkSession.sparkContext.broadcast((counts, usual + 4 * usual ** 0.5 + 4))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = frequent.value
-        known, counts = np.append(known, np.uint64(2**64 - 1)), np.append(counts, 0)
+        counts, frequent = shared.value
         for rows, part in slices(batches):
             prints, sizes, own, rare = [], [], [], []
             for s in shingle_sets(part, k):
-                at = np.searchsorted(known, s)
-                n = np.where(known[at] == s, counts[at], 0)
+                n = counts[_counter(s)]
                 prints.append(_print(s))
                 sizes.append(len(s))
-                own.append(int((n == 0).sum()))
+                own.append(int((n <= frequent).sum()))
                 rare.append(s[np.argsort(n, kind="stable")[:len(s) + (-percent * len(s) // 100) + SHARED]].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(prints, pa.binary()), pa.array(sizes, pa.int64()), pa.array(own, pa.int64()),
@@ -226,8 +232,8 @@ def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _between_groups(rows: DataFrame) -> DataFrame:
     """The rows of shingles that stand in more than one group."""
-    same = Window.partitionBy("shingle")
-    return rows.withColumn("low", F.min("group").over(same)).withColumn("high", F.max("group").over(same)).filter("low <> high").drop("low", "high")
+    several = rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("shingle")
+    return rows.join(several, "shingle", "left_semi")
 
 
 def _alike(found: DataFrame, percent: int) -> DataFrame:
@@ -238,10 +244,10 @@ def _alike(found: DataFrame, percent: int) -> DataFrame:
             .filter(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))).select("a", "b"))
 
 
-def _remaining_links(texts: DataFrame, single: DataFrame, groups: DataFrame, k: int, threshold: float) -> DataFrame:
+def _remaining_links(texts: DataFrame, single: DataFrame, groups: DataFrame, counts: np.ndarray, k: int, threshold: float) -> DataFrame:
     """Join the groups that any link connects; returns all groups as ``node`` and ``component``."""
     percent = round(threshold * 100)
-    listed = _grouped(_rarest(texts, single, k, percent), groups).select(F.explode("rare").alias("shingle"), "key", "group", "n", "own")
+    listed = _grouped(_rarest(texts, single, counts, k, percent), groups).select(F.explode("rare").alias("shingle"), "key", "group", "n", "own")
     listed = cut_lineage(_between_groups(listed))
 
     # In a large group, the text with the fewest shingles of its own is most likely the source
@@ -251,12 +257,20 @@ def _remaining_links(texts: DataFrame, single: DataFrame, groups: DataFrame, k:
                                .select(F.col("key").alias("a"), F.col("of.key").alias("b"), F.col("n").alias("n_a"), F.col("of.n").alias("n_b")), percent))
     groups = connected_components(groups.toDF("a", "b").union(_confirm(pairs, _sets(texts, single, pairs, k), threshold)))
 
-    listed = cut_lineage(_between_groups(_grouped(listed.drop("group"), groups)))
-    # Groups are paired before their texts, so a large group is never joined with itself.
-    held = listed.select("shingle", "group").distinct()
-    side = {x: listed.select("shingle", F.col("group").alias(f"in_{x}"), F.col("key").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab"}
-    both = held.withColumnRenamed("group", "in_a").join(held.withColumnRenamed("group", "in_b"), "shingle").filter("in_a < in_b")
-    pairs = cut_lineage(_alike(both.join(side["a"], ["shingle", "in_a"]).join(side["b"], ["shingle", "in_b"]), percent))
+    listed = _between_groups(_grouped(listed.drop("group"), groups))
+    # Two texts may share many rare shingles.  The first of them alone brings the pair
+    # forth, and only if there are enough; no other row leaves the join.  Half of each
+    # hash is enough here: what it confuses is compared in vain, and one confused
+    # pair of shared shingles is allowed for.
+    listed = listed.withColumn("shingle", F.col("shingle").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+    listed = cut_lineage(listed.dropDuplicates(["shingle", "key"]))
+    rare = small_side(cut_lineage(listed.groupBy("key").agg(F.collect_set("shingle").alias("rare"))))
+    listed = listed.join(rare, "key")
+    side = {x: listed.select("shingle", F.col("group").alias(f"in_{x}"), F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("rare").alias(f"of_{x}")) for x in "ab"}
+    both, large = F.array_intersect("of_a", "of_b"), F.greatest("n_a", "n_b")
+    enough = F.size(both) >= F.greatest(F.lit(1), F.least(F.lit(SHARED), F.ceil(large * percent / 100)) - 1)
+    alike = (F.col("in_a") < F.col("in_b")) & (100 * F.least("n_a", "n_b") >= percent * large) & enough & (F.array_min(both) == F.col("shingle"))
+    pairs = cut_lineage(side["a"].join(side["b"], "shingle").filter(alike).select("a", "b"))
     return connected_components(groups.toDF("a", "b").union(_confirm(pairs, _sets(texts, single, pairs, k), threshold)))
 
 
@@ -280,7 +294,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text"))
     signed = cut_lineage(texts.mapInArrow(_sign(words), T.StructType([
         T.StructField("id", T.LongType()), T.StructField("n_shingles", T.LongType()),
-        T.StructField("print", T.BinaryType()), T.StructField("sign", T.BinaryType())])))
+        T.StructField("print", T.BinaryType()), T.StructField("sign", T.BinaryType()), T.StructField("part", T.LongType())])))
+    counts = _counts(signed)
+    signed = signed.filter("part is null").drop("part")
     known = signed.filter("print is not null and id is not null")
     # Equal sets have equal signatures, so copies merge before they are shuffled.
     # Each distinct set has a key of its own, since rows that share an id may differ.
@@ -297,7 +313,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.
     others = pairs.filter("step > 1").join(label["a"], "a", "left").join(label["b"], "b", "left") \
         .filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
     found = connected_components(found.toDF("a", "b").union(_confirm(others, sets, threshold)))
-    found = _remaining_links(texts, single, found, words, threshold)
+    found = _remaining_links(texts, single, found, counts, words, threshold)
     ids = {side: single.select(F.col("key").alias(key), F.col("id").alias(side)) for side, key in (("a", "node"), ("b", "component"))}
     found = found.join(ids["a"], "node").join(ids["b"], "component").select("a", "b")
     shared = (known.join(small_side(repeated), "id", "left_semi").select(F.col("id").alias("a"), "print").distinct()

@@ -24,14 +24,12 @@ from pyspark.sql import functions as F
 
 from fleetbar.llm import perfect_hash
 from fleetbar.llm.byte_bpe import ByteBpe
-from fleetbar.llm.common import cut_lineage, slices, sums_per_row, text_bytes
+from fleetbar.llm.common import cut_lineage, slices, sum_vectors, sums_per_row, text_bytes
 
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 #: Distinct pairs that a task holds before it hands on their counts.
 HELD_PAIRS = 1 << 21
-#: Partial vectors that one task sums.
-BRANCHES = 16
 #: Bytes of text given to a tokenizer at once.
 _CALL_BYTES = 1 << 16
 
@@ -201,12 +199,6 @@ def _dense(table: pa.Table) -> pa.Table:
     return pa.table({"shard": held["shard"][:1], "branch": held["branch"][:1], "counts": pa.array([sums.tobytes()], pa.binary())})
 
 
-def _add(table: pa.Table) -> pa.Table:
-    """The sum of a few partial vectors."""
-    total = sum(np.frombuffer(x.as_py(), np.int64) for x in table["counts"])
-    return pa.table({"shard": table["shard"][:1], "branch": table["branch"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-
 def _mark_highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Which pairs have the highest count of their second id; all pairs of that id are in one shard."""
     for batch in batches:
@@ -229,14 +221,11 @@ def count_pairs(docs: DataFrame, shared) -> tuple[DataFrame, int]:
 
     # No task sees more counted pairs of a shard than a few times its keys.
     branches = perfect_hash.shards_of(counted.count() // n)
-    rows = counted.select(shard, F.pmod(F.hash("pair", "n"), F.lit(branches)).alias("branch"), "pair", "n")
-    every = shards.withColumn("branch", F.explode(F.sequence(F.lit(0), F.lit(branches - 1))))
-    vectors = cut_lineage(rows.unionByName(every, allowMissingColumns=True).groupBy("shard", "branch").applyInArrow(_dense, "shard long, branch int, counts binary"))
-    while branches > 1:
-        branches = -(-branches // BRANCHES)
-        vectors = cut_lineage(vectors.withColumn("branch", F.floor(F.col("branch") / BRANCHES).cast("int"))
-                              .groupBy("shard", "branch").applyInArrow(_add, "shard long, branch int, counts binary"))
-    return cut_lineage(shards.join(vectors.drop("branch"), "shard").select("shard", "words", "sizes", "more", "counts")
+    rows = counted.select(shard, F.pmod(F.hash("pair", "n"), F.lit(branches)).cast("long").alias("branch"), "pair", "n")
+    every = shards.withColumn("branch", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(branches - 1).cast("long"))))
+    vectors = cut_lineage(rows.unionByName(every, allowMissingColumns=True).groupBy("shard", "branch").applyInArrow(_dense, "shard long, branch long, counts binary"))
+    vectors = sum_vectors(vectors, "i8")
+    return cut_lineage(shards.join(vectors, "shard").select("shard", "words", "sizes", "more", "counts")
                        .mapInArrow(_mark_highest, "shard long, words binary, sizes binary, more binary, counts binary, best binary")), n
 
 
