@@ -115,3 +115,19 @@ def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     carried = (tails.withColumn("_mb_carry", F.max("_mb_tail").over(before)).drop("_mb_tail"))
     out = d.join(carried, [*keys, BUCKET_COL], "left")
     return out.select(*df.columns, F.greatest("_mb_in", "_mb_carry").alias(name))
+
+
+def running_sums(df: DataFrame, keys: Sequence[str], columns: Sequence[str], ts_col: str = "ts",
+                 bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``c + "_upto"`` for every ``c`` in ``columns``: its sum over all rows of the same
+    ``keys`` up to and including this one.  ``df`` has one row per ``keys`` and ``ts_col``."""
+    d = _non_null_keys(df, keys).withColumn(BUCKET_COL, _bucket(ts_col, bucket_seconds))
+    upto = (Window.partitionBy(*keys, BUCKET_COL).orderBy(ts_col)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = (Window.partitionBy(*keys).orderBy(BUCKET_COL)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = (d.groupBy(*keys, BUCKET_COL).agg(*[F.sum(c).alias(c) for c in columns])
+               .select(*keys, BUCKET_COL, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_rs_{c}") for c in columns]))
+    within = d.select("*", *[F.sum(c).over(upto).alias(f"_rw_{c}") for c in columns])
+    return within.join(before, [*keys, BUCKET_COL]).select(
+        *df.columns, *[(F.col(f"_rw_{c}") + F.col(f"_rs_{c}")).alias(f"{c}_upto") for c in columns])

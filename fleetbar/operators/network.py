@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetbar.functions.sequence import with_previous
+from fleetbar.functions.sequence import running_sums, with_previous
 from fleetbar.functions.text import fields, first_match, lines
 from fleetbar.functions.units import DEFAULT_UNIT, unit_bytes
 
@@ -215,15 +215,9 @@ def site_peak_load(primary_counters: DataFrame, hosts: DataFrame, unit: str = DE
     changes = (pairs.select("site_id", F.explode(F.array(
         F.struct(F.col("prev_ts").alias("at"), *(F.col(c) for c in exact)),
         F.struct(F.col("ts").alias("at"), *((-F.col(c)).cast("decimal(30,9)").alias(c) for c in exact)))).alias("x"))
-        .groupBy("site_id", F.col("x.at").alias("at")).agg(*(F.sum(F.col("x")[c]).alias(c) for c in exact))
-        .withColumn("bucket", F.floor(_micros("at") / (bucket_seconds * 1_000_000))))
-    earlier = Window.partitionBy("site_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = (changes.groupBy("site_id", "bucket").agg(*(F.sum(c).alias(c) for c in exact))
-              .select("site_id", "bucket", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in exact)))
-    upto = Window.partitionBy("site_id", "bucket").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    loads = (changes.select("site_id", "bucket", "at", *(F.sum(c).over(upto).alias(c) for c in exact))
-             .join(before, ["site_id", "bucket"]).select("site_id", "at", *((F.col(c) + F.col(f"{c}_before")).alias(c) for c in exact)))
-    peaks = loads.groupBy("site_id").agg(*(F.max(F.struct(F.col(c).alias("load"), "at")).alias(c) for c in exact))
+        .groupBy("site_id", F.col("x.at").alias("at")).agg(*(F.sum(F.col("x")[c]).alias(c) for c in exact)))
+    loads = running_sums(changes, ["site_id"], list(exact), "at", bucket_seconds)
+    peaks = loads.groupBy("site_id").agg(*(F.max(F.struct(F.col(f"{c}_upto").alias("load"), "at")).alias(c) for c in exact))
     counts = pairs.groupBy("site_id", "host_id").agg(F.lit(1).alias("one")).groupBy("site_id").agg(F.count("one").alias("hosts"))
     columns = []
     for c in exact:

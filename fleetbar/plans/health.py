@@ -143,6 +143,11 @@ def temperature_anomaly(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.temperature_anomaly(g)
 
 
+def level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hosts whose usual chip temperature changed for good: a failing fan, or a moved machine."""
+    return stats.level_shifts(gauge_readings(_captures(spark, base_dir)).filter(F.col("metric") == "temperature"))
+
+
 def battery_runtime_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares minutes left against charge per laptop, and its full-battery runtime."""
     return stats.battery_runtime_fit(parse.battery_parse(_captures(spark, base_dir)))

@@ -1,9 +1,11 @@
+import random
+
 from pyspark.sql import functions as F
 
 from fleetbar.functions.bands import band, classify
-from fleetbar.operators import board, health, parse
+from fleetbar.operators import board, health, parse, stats
 from fleetbar.plans.health import health_readings
-from tests.conftest import captures_df, rows_of
+from tests.conftest import at, captures_df, rows_of
 
 MEM = "MemTotal: 1000 kB\nMemFree: 100 kB\nBuffers: 50 kB\nCached: 50 kB\nSwapCached: 500 kB\n"
 
@@ -116,3 +118,29 @@ def test_urgent_episodes_are_maximal_runs(spark):
 def test_classify_adds_a_band_column(spark):
     df = spark.createDataFrame([(49.9,), (50.0,), (80.0,), (None,)], "v double")
     assert rows_of(classify(df, "v", "cpu"), "v", "band") == [(49.9, 0), (50.0, 1), (80.0, 2), (None, None)]
+
+
+def test_level_shifts_equal_every_cut(spark):
+    rng = random.Random(9)
+    series = {}
+    for host in range(12):
+        n, cut, jump = rng.randint(6, 60), rng.randint(5, 50), rng.choice([-25, -9, 0, 9, 14, 30])
+        times = sorted(rng.randrange(0, 400_000, 3600) for _ in range(n))
+        series[host] = [(t, round(50 + rng.gauss(0, 2) + (jump if i >= cut else 0), 3)) for i, t in enumerate(times)]
+    want = {}
+    for host, rows in series.items():
+        cuts = []
+        for t in sorted({t for t, _ in rows}):
+            sides = [v for u, v in rows if u < t], [v for u, v in rows if u >= t]
+            if min(map(len, sides)) >= 5:
+                means = [sum(s) / len(s) for s in sides]
+                cuts.append((round(sum((v - m) ** 2 for s, m in zip(sides, means) for v in s), 6), t, *means))
+        if cuts and abs(min(cuts)[2] - min(cuts)[3]) >= 10:
+            want[host] = (*min(cuts)[1:], len(rows))
+    readings = spark.createDataFrame([(h, at(t), v) for h, rows in series.items() for t, v in rows], "host_id long, ts timestamp, value double")
+    got = {r["host_id"]: r for r in stats.level_shifts(readings).collect()}
+    assert got.keys() == want.keys() and len(want) >= 3
+    for host, (t, before, after, n) in want.items():
+        r = got[host]
+        assert r["shifted_at"].timestamp() == at(t).timestamp() and r["readings"] == n
+        assert abs(r["before_mean"] - before) < 1e-9 and abs(r["after_mean"] - after) < 1e-9
