@@ -25,6 +25,11 @@ END_ID = 1
 #: Ids in a block; whole documents only, so a longer one makes a longer block.
 BLOCK_IDS = 1 << 20
 
+#: Words whose ids a worker remembers, about 150 MB; beyond that it starts anew.
+KNOWN_WORDS = 500_000
+#: Words encoded as one text.
+TOGETHER = 500
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -35,22 +40,50 @@ def _tokenizer(data: str) -> Tokenizer:
     return Tokenizer.from_str(data)
 
 
+@functools.lru_cache(maxsize=2)
+def _known(tokenizer: Tokenizer) -> tuple[dict[str, bytes], np.ndarray]:
+    """The ids of the words that this worker has encoded, and which ids end a word."""
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+    return {}, ends
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """The 64-bit ids of each word; many words of letters are encoded as one text."""
+    known, ends = _known(tokenizer)
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    fresh = [w for w in words if w not in known]
+    plain = [w for w in fresh if w.isalpha()]
+    runs = [plain[i:i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+    for run, found in zip(runs, tokenizer.encode_batch_fast([" ".join(run) for run in runs], add_special_tokens=False)):
+        ids = np.array(found.ids, np.int64)
+        stops = (np.flatnonzero(ends[ids]) + 1) * 8
+        # Every word ends at least once, so with as many ends as words each has its own.
+        if len(stops) == len(run):
+            raw = ids.tobytes()
+            known.update((w, raw[a:b]) for w, a, b in zip(run, [0, *stops.tolist()], stops.tolist()))
+    rest = [w for w in fresh if w not in known]
+    known.update((w, np.array(e.ids, np.int64).tobytes()) for w, e in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
+    return [known[w] for w in words]
+
+
 def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of a run of texts without special tokens, and the texts' offsets in them.
 
     The tokenizer lower-cases, drops white space and never joins what white
-    space parts, so each distinct word is encoded once.  A sentence mark after
-    a plain letter is a word of its own to it, so it is split off first.
+    space parts, so each distinct word is encoded once.  Sentence marks between
+    a letter and white space are a word of their own to it, so they are split off first.
     Texts that may name a special token keep their letters' case.
     """
     if not pc.any(pc.match_substring(texts, "<|")).as_py():
         raw, offsets = text_bytes(texts)
         texts = from_bytes(_LOWER[raw], offsets)
-    texts = pc.replace_substring_regex(texts, r"([a-z])([.,]\s)", r"\1 \2")
+    texts = pc.replace_substring_regex(texts, r"([a-zß-öø-ÿ])([.,;:!?)]+\s)", r"\1 \2")
     words, codes, bounds = words_of(texts)
-    found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    size = np.array([len(x) for x in found], np.int64)
-    flat = np.fromiter((i for x in found for i in x), np.int64, int(size.sum()))
+    found = _encode_words(tokenizer, words)
+    size = np.fromiter(map(len, found), np.int64, len(found)) // 8
+    flat = np.frombuffer(b"".join(found), np.int64)
     first = np.concatenate([[0], np.cumsum(size)])
     ends = np.concatenate([[0], np.cumsum(size[codes])])
     at = np.arange(ends[-1]) + np.repeat(first[codes] - ends[:-1], size[codes])
