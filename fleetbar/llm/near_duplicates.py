@@ -1,13 +1,15 @@
-"""Near-duplicate texts with a MinHash LSH forest and an exact join for what it leaves.
+"""Near-duplicate texts with a MinHash LSH forest and exact joins for what it leaves.
 
 Every text gets one MinHash signature.  The forest sorts the signatures in
 several orders; in each, a text's neighbours share the longest prefix with it,
 so the depth of the comparison adapts to how crowded a region is.  Neighbours
 whose signatures are alike enough are confirmed on their full shingle sets.
 
-In a crowded region, a text's links may lie beyond its neighbours.  A prefix
-filter finds them all: two sets that overlap enough share some of their rarest
-shingles.  Only texts that are still in different groups are compared.
+In a crowded region, a text's links may lie beyond its neighbours.  Texts that
+chains of neighbours connect form a region; one whose texts aren't all linked
+yet is compared as a whole, in tiles of bounded size that let only links out.
+A prefix filter finds what links different regions: two sets that overlap
+enough share some of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -16,12 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetbar.llm.common import cut_lineage, from_bytes, hashes, slices, small_side, text_bytes, words_of
-from fleetbar.llm.components import connected_components
+from fleetbar.llm.components import connected_components, roots
 
 #: Signature values; a quarter of a byte error each, 0.03 on a similarity of 0.85.
 VALUES = 128
@@ -31,6 +34,10 @@ TREES = 8
 REACH = 6
 #: Signatures may be less alike than the threshold by this much (four standard errors).
 SLACK = 0.13
+#: Texts and shingles in one part of a region; a tile compares two parts.
+PART_TEXTS, PART_SHINGLES = 1024, 500_000
+#: Shingles counted at once in a tile.
+COLUMNS = 4096
 #: Rare shingles that two linked texts must share; each text is listed under so many more.
 SHARED = 4
 #: Texts whose shingles tell which ones are frequent, and the most that are told.
@@ -195,7 +202,7 @@ def _frequent(texts: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
 def _rarest(texts: DataFrame, single: DataFrame, k: int, percent: int) -> DataFrame:
     """Each text's rarest shingles: as many as it can lack in a linked text, and ``SHARED`` more.
 
-    ``n`` is the size of the whole set, ``own`` the number of its shingles that are not frequent.
+    ``n`` is the size of the whole set.
     """
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent(texts, k))
 
@@ -203,61 +210,90 @@ def _rarest(texts: DataFrame, single: DataFrame, k: int, percent: int) -> DataFr
         known, counts = frequent.value
         known, counts = np.append(known, np.uint64(2**64 - 1)), np.append(counts, 0)
         for rows, part in slices(batches):
-            prints, sizes, own, rare = [], [], [], []
+            prints, sizes, rare = [], [], []
             for s in shingle_sets(part, k):
                 at = np.searchsorted(known, s)
                 n = np.where(known[at] == s, counts[at], 0)
                 prints.append(_print(s))
                 sizes.append(len(s))
-                own.append(int((n == 0).sum()))
                 rare.append(s[np.argsort(n, kind="stable")[:len(s) + (-percent * len(s) // 100) + SHARED]].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(prints, pa.binary()), pa.array(sizes, pa.int64()), pa.array(own, pa.int64()),
-                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)))], names=["id", "print", "n", "own", "rare"])
-
-    found = texts.filter("id is not null").mapInArrow(run, "id long, print binary, n long, own long, rare array<long>")
-    return _once(found.join(small_side(single.select("id", "print", "key")), ["id", "print"]), single).select("key", "n", "own", "rare")
-
-
-def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """``rows`` with the group that each ``key`` is in so far."""
-    return rows.join(small_side(groups.select(F.col("node").alias("key"), "component")), "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(prints, pa.binary()), pa.array(sizes, pa.int64()),
+                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)))], names=["id", "print", "n", "rare"])
+
+    found = texts.filter("id is not null").mapInArrow(run, "id long, print binary, n long, rare array<long>")
+    return _once(found.join(small_side(single.select("id", "print", "key")), ["id", "print"]), single).select("key", "n", "rare")
+
+
+def _labelled(rows: DataFrame, groups: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the component that each ``key`` is in, as column ``name``."""
+    return rows.join(small_side(groups.select(F.col("node").alias("key"), "component")), "key", "left").withColumn(name, F.coalesce("component", "key")).drop("component")
+
+
+def _link_tile(percent: int):
+    """Compare all texts of a tile; returns a star for each group of linked ones."""
+    def run(tile: pa.Table) -> pa.Table:
+        keys, sets = tile["key"].to_numpy(), tile["shingles"].combine_chunks()
+        sizes = pc.list_value_length(sets).to_numpy(zero_copy_only=False).astype(np.int64)
+        _, column, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # Shingles of one text alone add nothing to an overlap.
+        held = times[column] > 1
+        row, column = np.repeat(np.arange(len(keys)), sizes)[held], (np.cumsum(times > 1) - 1)[column[held]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        both = np.zeros((len(keys), len(keys)), np.float32)
+        for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            a, b = np.searchsorted(column, [first, first + COLUMNS])
+            holds = np.zeros((len(keys), min(COLUMNS, int(column[-1]) + 1 - first)), np.float32)
+            holds[row[a:b], column[a:b] - first] = 1
+            both += holds @ holds.T
+        both = both.astype(np.int64)
+        root = roots(*np.nonzero(100 * both >= percent * (sizes[:, None] + sizes - both)), len(keys))
+        leaf = root != np.arange(len(keys))
+        return pa.table({"a": keys[leaf], "b": keys[root[leaf]]})
+    return run
 
 
-def _between_groups(rows: DataFrame) -> DataFrame:
-    """The rows of shingles that stand in more than one group."""
-    same = Window.partitionBy("shingle")
-    return rows.withColumn("low", F.min("group").over(same)).withColumn("high", F.max("group").over(same)).filter("low <> high").drop("low", "high")
+def _links_in_regions(sets: DataFrame, regions: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all linked texts of each region that is not one group yet."""
+    rows = cut_lineage(_labelled(_labelled(sets.select("key", F.size("shingles").alias("n")), regions, "region"), groups, "group"))
+    parts = F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum("n") / PART_SHINGLES)).cast("int")
+    open_ones = cut_lineage(rows.groupBy("region").agg(parts.alias("parts"), F.min("group").alias("low"), F.max("group").alias("high"))
+                            .filter("low <> high").select("region", "parts"))
+    placed = cut_lineage(rows.join(small_side(open_ones), "region").select("key", "region", "parts", F.expr("int(pmod(xxhash64(key), parts))").alias("part")))
+    tiles = sets.join(small_side(placed), "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return (tiles.select("region", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "key", "shingles")
+            .groupBy("region", "i", "j").applyInArrow(_link_tile(percent), "a long, b long"))
 
 
 def _alike(found: DataFrame, percent: int) -> DataFrame:
-    """Pairs of texts that share enough rare shingles, from one row per pair and shingle."""
-    large, small = F.greatest("n_a", "n_b"), F.least("n_a", "n_b")
-    return (found.filter(100 * small >= percent * large).groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.count("*").alias("shared"), F.max(large).alias("n"))
-            .filter(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))).select("a", "b"))
+    """Pairs of texts whose rare shingles allow a link, from one row per pair and shingle.
+
+    Linked texts share at least ``least`` shingles.  What their lists don't show
+    lies behind the end of one of them.  Up to the last shingle that both list,
+    neither may hold more shingles of its own than a linked text can.
+    """
+    least = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+    unlisted = [F.greatest(F.ceil(F.col(n) * percent / 100) - SHARED, F.lit(0)) for n in ("n_a", "n_b")]
+    return (found.filter(F.least("n_a", "n_b") >= least).groupBy("a", "b", "n_a", "n_b")
+            .agg(F.count("*").alias("shared"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
+            .filter((F.col("shared") >= least - F.greatest(*unlisted)) & (F.col("at_a") < F.col("n_a") - least + F.col("shared"))
+                    & (F.col("at_b") < F.col("n_b") - least + F.col("shared"))).select("a", "b"))
 
 
-def _remaining_links(texts: DataFrame, single: DataFrame, groups: DataFrame, k: int, threshold: float) -> DataFrame:
-    """Join the groups that any link connects; returns all groups as ``node`` and ``component``."""
+def _links_between_regions(texts: DataFrame, single: DataFrame, regions: DataFrame, k: int, threshold: float) -> DataFrame:
+    """All links between texts of different regions."""
     percent = round(threshold * 100)
-    listed = _grouped(_rarest(texts, single, k, percent), groups).select(F.explode("rare").alias("shingle"), "key", "group", "n", "own")
-    listed = cut_lineage(_between_groups(listed))
-
-    # In a large group, the text with the fewest shingles of its own is most likely the source
-    # of the others.  Comparing all with it first spares comparing its copies with each other.
-    source = listed.filter("2 * own < n").groupBy("shingle").agg(F.min(F.struct("own", "key", "group", "n")).alias("of"))
-    pairs = cut_lineage(_alike(listed.join(source, "shingle").filter(F.col("group") != F.col("of.group"))
-                               .select(F.col("key").alias("a"), F.col("of.key").alias("b"), F.col("n").alias("n_a"), F.col("of.n").alias("n_b")), percent))
-    groups = connected_components(groups.toDF("a", "b").union(_confirm(pairs, _sets(texts, single, pairs, k), threshold)))
-
-    listed = cut_lineage(_between_groups(_grouped(listed.drop("group"), groups)))
-    # Groups are paired before their texts, so a large group is never joined with itself.
-    held = listed.select("shingle", "group").distinct()
-    side = {x: listed.select("shingle", F.col("group").alias(f"in_{x}"), F.col("key").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab"}
-    both = held.withColumnRenamed("group", "in_a").join(held.withColumnRenamed("group", "in_b"), "shingle").filter("in_a < in_b")
+    lists = cut_lineage(_labelled(_rarest(texts, single, k, percent), regions, "region"))
+    listed = lists.select(F.posexplode("rare").alias("at", "shingle"), "key", "region", "n")
+    spread = cut_lineage(listed.groupBy("shingle").agg(F.min("region").alias("low"), F.max("region").alias("high")).filter("low <> high").select("shingle"))
+    listed = cut_lineage(listed.join(small_side(spread), "shingle"))
+    # Regions are paired before their texts, so a large region is never joined with itself.
+    held = listed.select("shingle", "region").distinct()
+    side = {x: listed.select("shingle", F.col("region").alias(f"in_{x}"), F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("at").alias(f"at_{x}")) for x in "ab"}
+    both = held.withColumnRenamed("region", "in_a").join(held.withColumnRenamed("region", "in_b"), "shingle").filter("in_a < in_b")
     pairs = cut_lineage(_alike(both.join(side["a"], ["shingle", "in_a"]).join(side["b"], ["shingle", "in_b"]), percent))
-    return connected_components(groups.toDF("a", "b").union(_confirm(pairs, _sets(texts, single, pairs, k), threshold)))
+    return _confirm(pairs, _sets(texts, single, pairs, k), threshold)
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_col: str = "doc_id",
@@ -274,8 +310,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.
 
     Equal sets are merged first by fingerprint, so a large group of copies
     enters the forest once.  Direct neighbours of two orders are confirmed
-    first; other candidates only where they would join two components.  The links
-    that the forest missed are then found by the rare shingles of each text.
+    first; regions of the forest that they leave in several groups are compared
+    whole.  Links between regions are found by the rare shingles of each text.
     """
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text"))
     signed = cut_lineage(texts.mapInArrow(_sign(words), T.StructType([
@@ -293,11 +329,10 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.
 
     confirmed = _confirm(pairs.filter("step = 1"), sets, threshold)
     found = connected_components(confirmed)
-    label = {side: found.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")) for side in "ab"}
-    others = pairs.filter("step > 1").join(label["a"], "a", "left").join(label["b"], "b", "left") \
-        .filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
-    found = connected_components(found.toDF("a", "b").union(_confirm(others, sets, threshold)))
-    found = _remaining_links(texts, single, found, words, threshold)
+    regions = connected_components(pairs.select("a", "b"))
+    links = cut_lineage(_links_in_regions(sets, regions, found, round(threshold * 100)))
+    links = links.union(_links_between_regions(texts, single, regions, words, threshold))
+    found = connected_components(found.toDF("a", "b").union(links))
     ids = {side: single.select(F.col("key").alias(key), F.col("id").alias(side)) for side, key in (("a", "node"), ("b", "component"))}
     found = found.join(ids["a"], "node").join(ids["b"], "component").select("a", "b")
     shared = (known.join(small_side(repeated), "id", "left_semi").select(F.col("id").alias("a"), "print").distinct()

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -151,6 +152,20 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert all(got[i]["n_shingles"] == len(s) and got[i]["kept"] == (got[i]["component_id"] == i) for i, s in enumerate(sets))
 
 
+def test_a_tile_links_like_all_pairs(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COLUMNS", 7)
+    rng = np.random.default_rng(3)
+    sets = [set(rng.choice(30, 24, replace=False).tolist()) for _ in range(40)] + [{99}, {99}, {100}]
+    tile = pa.table({"key": pa.array(range(len(sets))), "shingles": pa.array([sorted(s) for s in sets], pa.list_(pa.int64()))})
+    found = near_duplicates._link_tile(75)(tile).to_pydict()
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    assert dict(zip(found["a"], found["b"])) == {i: g for i, g in enumerate(group) if i != g}
+
+
 def test_a_source_joins_all_its_edited_copies(spark):
     rng = random.Random(8)
     source = [f"w{i}" for i in range(200)]
