@@ -43,6 +43,8 @@ SHARED = 4
 #: Texts whose shingles tell which ones are frequent, and the most that are told.
 #: They only set the order of the shingles: any order finds the same links.
 SAMPLE, MOST_FREQUENT = 10_000, 1_000_000
+#: 64-bit words of the bitmap that stands for a set where rare shingles meet.
+BITMAP_WORDS = 8
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -105,6 +107,17 @@ def _print(shingles: np.ndarray) -> bytes | None:
         return np.array([_mix(shingles).sum(), np.bitwise_xor.reduce(_mix(shingles + np.uint64(len(shingles))))]).tobytes()
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """One bit per range of hashes: whether the set holds an odd number of them.
+
+    A shingle that only one of two sets holds changes one bit, so bitmaps never
+    differ in more bits than the sets differ in shingles.
+    """
+    shift = np.uint64(64 - (64 * BITMAP_WORDS - 1).bit_length())
+    odd = np.bincount((shingles >> shift).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sign(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
@@ -202,7 +215,7 @@ def _frequent(texts: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
 def _rarest(texts: DataFrame, single: DataFrame, k: int, percent: int) -> DataFrame:
     """Each text's rarest shingles: as many as it can lack in a linked text, and ``SHARED`` more.
 
-    ``n`` is the size of the whole set.
+    ``n`` is the size of the whole set, ``bits`` its bitmap.
     """
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent(texts, k))
 
@@ -210,19 +223,22 @@ def _rarest(texts: DataFrame, single: DataFrame, k: int, percent: int) -> DataFr
         known, counts = frequent.value
         known, counts = np.append(known, np.uint64(2**64 - 1)), np.append(counts, 0)
         for rows, part in slices(batches):
-            prints, sizes, rare = [], [], []
+            prints, sizes, rare, bits = [], [], [], []
             for s in shingle_sets(part, k):
                 at = np.searchsorted(known, s)
                 n = np.where(known[at] == s, counts[at], 0)
                 prints.append(_print(s))
                 sizes.append(len(s))
                 rare.append(s[np.argsort(n, kind="stable")[:len(s) + (-percent * len(s) // 100) + SHARED]].view(np.int64))
+                bits.append(parity_bitmap(s))
             ends = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
+            maps = pa.ListArray.from_arrays(pa.array(np.arange(len(bits) + 1, dtype=np.int32) * BITMAP_WORDS), pa.array(np.concatenate(bits)))
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(prints, pa.binary()), pa.array(sizes, pa.int64()),
-                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)))], names=["id", "print", "n", "rare"])
+                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare))), maps],
+                                             names=["id", "print", "n", "rare", "bits"])
 
-    found = texts.filter("id is not null").mapInArrow(run, "id long, print binary, n long, rare array<long>")
-    return _once(found.join(small_side(single.select("id", "print", "key")), ["id", "print"]), single).select("key", "n", "rare")
+    found = texts.filter("id is not null").mapInArrow(run, "id long, print binary, n long, rare array<long>, bits array<long>")
+    return _once(found.join(small_side(single.select("id", "print", "key")), ["id", "print"]), single).select("key", "n", "rare", "bits")
 
 
 def _labelled(rows: DataFrame, groups: DataFrame, name: str) -> DataFrame:
@@ -266,6 +282,13 @@ def _links_in_regions(sets: DataFrame, regions: DataFrame, groups: DataFrame, pe
             .groupBy("region", "i", "j").applyInArrow(_link_tile(percent), "a long, b long"))
 
 
+def _may_link(percent: int) -> F.Column:
+    """Whether the sizes and bitmaps of two sets, ``a`` and ``b``, allow a link."""
+    least = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+    differ = sum(F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BITMAP_WORDS))
+    return (F.least("n_a", "n_b") >= least) & (differ <= F.col("n_a") + F.col("n_b") - 2 * least)
+
+
 def _alike(found: DataFrame, percent: int) -> DataFrame:
     """Pairs of texts whose rare shingles allow a link, from one row per pair and shingle.
 
@@ -275,7 +298,7 @@ def _alike(found: DataFrame, percent: int) -> DataFrame:
     """
     least = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
     unlisted = [F.greatest(F.ceil(F.col(n) * percent / 100) - SHARED, F.lit(0)) for n in ("n_a", "n_b")]
-    return (found.filter(F.least("n_a", "n_b") >= least).groupBy("a", "b", "n_a", "n_b")
+    return (found.groupBy("a", "b", "n_a", "n_b")
             .agg(F.count("*").alias("shared"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
             .filter((F.col("shared") >= least - F.greatest(*unlisted)) & (F.col("at_a") < F.col("n_a") - least + F.col("shared"))
                     & (F.col("at_b") < F.col("n_b") - least + F.col("shared"))).select("a", "b"))
@@ -285,14 +308,20 @@ def _links_between_regions(texts: DataFrame, single: DataFrame, regions: DataFra
     """All links between texts of different regions."""
     percent = round(threshold * 100)
     lists = cut_lineage(_labelled(_rarest(texts, single, k, percent), regions, "region"))
-    listed = lists.select(F.posexplode("rare").alias("at", "shingle"), "key", "region", "n")
+    listed = lists.select(F.posexplode("rare").alias("at", "shingle"), "key", "region", "n", "bits")
     spread = cut_lineage(listed.groupBy("shingle").agg(F.min("region").alias("low"), F.max("region").alias("high")).filter("low <> high").select("shingle"))
     listed = cut_lineage(listed.join(small_side(spread), "shingle"))
     # Regions are paired before their texts, so a large region is never joined with itself.
-    held = listed.select("shingle", "region").distinct()
-    side = {x: listed.select("shingle", F.col("region").alias(f"in_{x}"), F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("at").alias(f"at_{x}")) for x in "ab"}
-    both = held.withColumnRenamed("region", "in_a").join(held.withColumnRenamed("region", "in_b"), "shingle").filter("in_a < in_b")
-    pairs = cut_lineage(_alike(both.join(side["a"], ["shingle", "in_a"]).join(side["b"], ["shingle", "in_b"]), percent))
+    # Where one text alone brings a region to a shingle, its set already decides.
+    alone = F.count("*") == 1
+    held = listed.groupBy("shingle", "region").agg(F.when(alone, F.min("n")).alias("n"), F.when(alone, F.min("bits")).alias("bits"))
+    whole = {x: held.select("shingle", *(F.col(c).alias(f"{new}_{x}") for c, new in (("region", "in"), ("n", "n"), ("bits", "bits")))) for x in "ab"}
+    both = (whole["a"].join(whole["b"], "shingle").filter((F.col("in_a") < F.col("in_b")) & F.coalesce(_may_link(percent), F.lit(True)))
+            .select("shingle", "in_a", "in_b"))
+    side = {x: listed.select("shingle", *(F.col(c).alias(f"{new}_{x}") for c, new in (("region", "in"), ("n", "n"), ("at", "at"), ("bits", "bits"))),
+                             F.col("key").alias(x)) for x in "ab"}
+    found = both.join(side["a"], ["shingle", "in_a"]).join(side["b"], ["shingle", "in_b"]).filter(_may_link(percent))
+    pairs = cut_lineage(_alike(found, percent))
     return _confirm(pairs, _sets(texts, single, pairs, k), threshold)
 
 

@@ -166,6 +166,15 @@ def test_a_tile_links_like_all_pairs(monkeypatch):
     assert dict(zip(found["a"], found["b"])) == {i: g for i, g in enumerate(group) if i != g}
 
 
+def test_bitmaps_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for n in (0, 1, 40, 600, 5000):
+        a = rng.integers(0, 2**64, n, np.uint64)
+        b = np.concatenate([a[n // 9:], rng.integers(0, 2**64, n // 7, np.uint64)])
+        differ = np.bitwise_count(near_duplicates.parity_bitmap(a) ^ near_duplicates.parity_bitmap(b)).sum()
+        assert differ <= len(np.setxor1d(a, b))
+
+
 def test_a_source_joins_all_its_edited_copies(spark):
     rng = random.Random(8)
     source = [f"w{i}" for i in range(200)]
