@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetbar.llm.common import cut_lineage, from_bytes, hashes, slices, small_side, text_bytes, words_of
+from fleetbar.llm.common import cut_lineage, from_bytes, hashes, release_shuffles, slices, small_side, text_bytes, words_of
 from fleetbar.llm.components import connected_components, roots
 
-#: Signature values; a quarter of a byte error each, 0.03 on a similarity of 0.85.
+#: Signature values of one byte each; their share that agrees is off by 0.03 on a similarity of 0.85.
 VALUES = 128
 #: Sorted orders; each starts with values of its own.
 TREES = 8
@@ -44,7 +44,7 @@ SHARED = 4
 #: They only set the order of the shingles: any order finds the same links.
 SAMPLE, MOST_FREQUENT = 10_000, 1_000_000
 #: 64-bit words of the bitmap that stands for a set where rare shingles meet.
-BITMAP_WORDS = 8
+BITMAP_WORDS = 4
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -94,7 +94,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     first = np.searchsorted(shingles, edges)
     filled = np.append(first[1:], len(shingles)) > first
     values = shingles[np.minimum(first, len(shingles) - 1)]
-    values = (values >> np.uint64(20) & np.uint64(0xFFFF)).astype(">u2")
+    values = (values >> np.uint64(20) & np.uint64(0xFF)).astype(np.uint8)
     if not filled.all():
         empty = np.flatnonzero(~filled)
         values[empty] = values[_ORDER[empty, filled[_ORDER[empty]].argmax(axis=1)]]
@@ -136,9 +136,9 @@ def _neighbours(threshold: float):
     least = int((threshold - SLACK) * VALUES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, signs, trees = np.zeros(0, np.int64), np.zeros((0, VALUES), np.uint16), np.zeros(0, np.int64)
+        ids, signs, trees = np.zeros(0, np.int64), np.zeros((0, VALUES), np.uint8), np.zeros(0, np.int64)
         for batch in batches:
-            fresh = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(-1, VALUES)
+            fresh = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, VALUES)
             carried = len(ids)
             ids = np.concatenate([ids, batch.column(1).to_numpy()])
             trees = np.concatenate([trees, batch.column(0).to_numpy()])
@@ -158,7 +158,7 @@ def _neighbours(threshold: float):
 
 def _candidates(signed: DataFrame, threshold: float) -> DataFrame:
     """Neighbours in any order, with the smallest distance at which they stood."""
-    wide = VALUES // TREES * 2
+    wide = VALUES // TREES
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     key = F.expr(f"concat(substring(sign, tree * {wide} + 1, {wide}), substring(sign, (tree + 3) % {TREES} * {wide} + 1, {wide}))")
     rows = signed.select(trees, "id", "sign").withColumn("key", key)
@@ -285,7 +285,7 @@ def _links_in_regions(sets: DataFrame, regions: DataFrame, groups: DataFrame, pe
 def _may_link(percent: int) -> F.Column:
     """Whether the sizes and bitmaps of two sets, ``a`` and ``b``, allow a link."""
     least = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
-    differ = sum(F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BITMAP_WORDS))
+    differ = sum(F.bit_count(F.col(f"bits{i}_a").bitwiseXOR(F.col(f"bits{i}_b"))) for i in range(BITMAP_WORDS))
     return (F.least("n_a", "n_b") >= least) & (differ <= F.col("n_a") + F.col("n_b") - 2 * least)
 
 
@@ -308,19 +308,24 @@ def _links_between_regions(texts: DataFrame, single: DataFrame, regions: DataFra
     """All links between texts of different regions."""
     percent = round(threshold * 100)
     lists = cut_lineage(_labelled(_rarest(texts, single, k, percent), regions, "region"))
-    listed = lists.select(F.posexplode("rare").alias("at", "shingle"), "key", "region", "n", "bits")
+    listed = lists.select(F.posexplode("rare").alias("at", "shingle"), "key", "region")
     spread = cut_lineage(listed.groupBy("shingle").agg(F.min("region").alias("low"), F.max("region").alias("high")).filter("low <> high").select("shingle"))
-    listed = cut_lineage(listed.join(small_side(spread), "shingle"))
+    facts = ["n", *(f"bits{i}" for i in range(BITMAP_WORDS))]
+    of_text = lists.select("key", "n", *(F.col("bits")[i].alias(f"bits{i}") for i in range(BITMAP_WORDS)))
+    # Most shingles end here, so only the others carry what is known of their texts.
+    listed = cut_lineage(cut_lineage(listed.join(small_side(spread), "shingle")).join(of_text, "key"))
+    release_shuffles(texts.sparkSession)
+
+    def side(rows: DataFrame, x: str, *columns: str) -> DataFrame:
+        return rows.select("shingle", F.col("region").alias(f"in_{x}"), *(F.col(c).alias(f"{c}_{x}") for c in (*facts, *columns)))
+
     # Regions are paired before their texts, so a large region is never joined with itself.
     # Where one text alone brings a region to a shingle, its set already decides.
-    alone = F.count("*") == 1
-    held = listed.groupBy("shingle", "region").agg(F.when(alone, F.min("n")).alias("n"), F.when(alone, F.min("bits")).alias("bits"))
-    whole = {x: held.select("shingle", *(F.col(c).alias(f"{new}_{x}") for c, new in (("region", "in"), ("n", "n"), ("bits", "bits")))) for x in "ab"}
-    both = (whole["a"].join(whole["b"], "shingle").filter((F.col("in_a") < F.col("in_b")) & F.coalesce(_may_link(percent), F.lit(True)))
+    held = listed.groupBy("shingle", "region").agg(*(F.when(F.count("*") == 1, F.min(c)).alias(c) for c in facts))
+    both = (side(held, "a").join(side(held, "b"), "shingle").filter((F.col("in_a") < F.col("in_b")) & F.coalesce(_may_link(percent), F.lit(True)))
             .select("shingle", "in_a", "in_b"))
-    side = {x: listed.select("shingle", *(F.col(c).alias(f"{new}_{x}") for c, new in (("region", "in"), ("n", "n"), ("at", "at"), ("bits", "bits"))),
-                             F.col("key").alias(x)) for x in "ab"}
-    found = both.join(side["a"], ["shingle", "in_a"]).join(side["b"], ["shingle", "in_b"]).filter(_may_link(percent))
+    found = (both.join(side(listed, "a", "key", "at"), ["shingle", "in_a"]).join(side(listed, "b", "key", "at"), ["shingle", "in_b"])
+             .filter(_may_link(percent)).withColumnsRenamed({"key_a": "a", "key_b": "b"}))
     pairs = cut_lineage(_alike(found, percent))
     return _confirm(pairs, _sets(texts, single, pairs, k), threshold)
 
@@ -355,11 +360,14 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.
     single = cut_lineage(single.join(small_side(repeated.withColumn("shared", F.lit(True))), "id", "left"))
     pairs = cut_lineage(_candidates(single.select(F.col("key").alias("id"), "sign"), threshold))
     sets = _sets(texts, single, pairs, words)
+    release_shuffles(docs.sparkSession)
 
     confirmed = _confirm(pairs.filter("step = 1"), sets, threshold)
     found = connected_components(confirmed)
     regions = connected_components(pairs.select("a", "b"))
+    release_shuffles(docs.sparkSession)
     links = cut_lineage(_links_in_regions(sets, regions, found, round(threshold * 100)))
+    release_shuffles(docs.sparkSession)
     links = links.union(_links_between_regions(texts, single, regions, words, threshold))
     found = connected_components(found.toDF("a", "b").union(links))
     ids = {side: single.select(F.col("key").alias(key), F.col("id").alias(side)) for side, key in (("a", "node"), ("b", "component"))}
