@@ -164,6 +164,40 @@ def urgent_episodes(readings: DataFrame, bucket_seconds: int = 86400) -> DataFra
                     .drop("calm_before"))
 
 
+def trouble_sequences(episodes: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """Which metric turns urgent shortly before which other one, over all hosts.
+
+    An episode (see ``urgent_episodes``) counts as preceded by another metric if
+    an episode of that metric began on the same host earlier, by at most
+    ``window_seconds``.  Returns one row per pair of metrics that occurs:
+    ``first_metric``, ``then_metric``, the ``hosts`` and episodes of the second
+    that the first ``preceded``, all ``episodes`` of the second, and the
+    ``share`` preceded.
+
+    Earlier episodes are met through their first and last start in each window
+    of time, so a host with very many episodes pairs none of them with each other.
+    """
+    micros = window_seconds * 1_000_000
+    starts = (episodes.filter("host_id is not null and metric is not null and started_at is not null")
+                      .select("host_id", "metric", F.unix_micros("started_at").alias("at")).distinct()
+                      .withColumn("span", F.floor(F.col("at") / F.lit(micros))))
+    spans = (starts.groupBy("host_id", F.col("metric").alias("first_metric"), "span")
+                   .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at")))
+    # A span serves the episodes of its own and of the next one.
+    served = spans.select("host_id", "first_metric", "first_at", "last_at",
+                          F.explode(F.array(F.col("span"), F.col("span") + 1)).alias("span"))
+    earlier = (F.col("first_at") < F.col("at")) & (F.greatest(F.when(F.col("last_at") < F.col("at"), F.col("last_at")), "first_at")
+                                                   >= F.col("at") - micros)
+    preceded = (starts.join(served, ["host_id", "span"]).filter((F.col("metric") != F.col("first_metric")) & earlier)
+                      .select("first_metric", F.col("metric").alias("then_metric"), "host_id", "at").distinct()
+                      .groupBy("first_metric", "then_metric", "host_id").agg(F.count(F.lit(1)).alias("n"))
+                      .groupBy("first_metric", "then_metric").agg(F.count(F.lit(1)).alias("hosts"), F.sum("n").alias("preceded")))
+    totals = starts.groupBy(F.col("metric").alias("then_metric")).agg(F.count(F.lit(1)).alias("episodes"))
+    return (preceded.join(totals, "then_metric")
+                    .select("first_metric", "then_metric", "hosts", "preceded", "episodes",
+                            (F.col("preceded") / F.col("episodes")).alias("share")))
+
+
 def readings_hourly(readings: DataFrame) -> DataFrame:
     """Per host, metric and UTC hour: reading count, lowest, mean and highest value, and
     urgent readings -- the history behind a status-bar sparkline."""

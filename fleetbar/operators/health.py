@@ -66,10 +66,6 @@ def gauge_alerts(gauges: DataFrame, thresholds: dict | None = None, extra=()) ->
 
 # ------------------------------------------------------------------ memory
 
-#: An exbibyte, in KiB.
-MOST_KB = 1 << 50
-
-
 def memory_figures(total_kb: Column, free_kb: Column) -> list[Column]:
     """total/used/free in GiB, percent used (0 for a zero total) and memory band."""
     used = total_kb - free_kb
@@ -79,13 +75,8 @@ def memory_figures(total_kb: Column, free_kb: Column) -> list[Column]:
 
 
 def kb_of(items: Column, key: str) -> Column:
-    """Sum of the values of ``key`` in a meminfo item array (0 when absent).
-
-    A value past ``MOST_KB`` is no memory size but junk, and counts as absent;
-    so sums never overflow.
-    """
-    return F.aggregate(F.filter(items, lambda x: (x["key"] == key) & (x["kb"] <= MOST_KB)), F.lit(0).cast("bigint"),
-                       lambda acc, x: acc + x["kb"])
+    """Sum of the values of ``key`` in a meminfo item array (0 when absent), as a double so that it never overflows."""
+    return F.aggregate(F.filter(items, lambda x: x["key"] == key), F.lit(0.0), lambda acc, x: acc + x["kb"].cast("double"))
 
 
 def meminfo_totals(captures: DataFrame, distinct: bool = True, extra=()) -> DataFrame:
@@ -117,11 +108,11 @@ def memory_usage(meminfo: DataFrame, kind: str = "mem") -> DataFrame:
     if kind not in ("mem", "swap"):
         raise ValueError("kind must be 'mem' or 'swap'")
     keys = ("SwapTotal", "SwapFree") if kind == "swap" else ("MemTotal", "MemFree", "Buffers", "Cached")
-    sums = [F.coalesce(F.sum(F.when(F.col("key") == k, F.col("kb"))), F.lit(0)).alias(k) for k in keys]
+    sums = [F.coalesce(F.sum(F.when(F.col("key") == k, F.col("kb").cast("double"))), F.lit(0.0)).alias(k) for k in keys]
     totals = meminfo.groupBy("capture_id", "host_id", "ts").agg(*sums)
     for k in ("MemTotal", "MemFree", "Buffers", "Cached", "SwapTotal", "SwapFree"):
         if k not in keys:
-            totals = totals.withColumn(k, F.lit(0).cast("bigint"))
+            totals = totals.withColumn(k, F.lit(0.0))
     return usage_from_totals(totals, kind)
 
 

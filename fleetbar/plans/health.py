@@ -120,6 +120,11 @@ def urgent_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return board.urgent_episodes(r)
 
 
+def trouble_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which urgent metric usually comes before which other one, to act on the first sign."""
+    return board.trouble_sequences(urgent_episodes(spark, base_dir))
+
+
 def band_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every change of alert band per host and metric."""
     return board.band_transitions(health_readings(_captures(spark, base_dir), include_network=False))

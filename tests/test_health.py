@@ -1,3 +1,5 @@
+import datetime as dt
+import itertools
 import random
 
 from pyspark.sql import functions as F
@@ -144,3 +146,26 @@ def test_level_shifts_equal_every_cut(spark):
         r = got[host]
         assert r["shifted_at"].timestamp() == at(t).timestamp() and r["readings"] == n
         assert abs(r["before_mean"] - before) < 1e-9 and abs(r["after_mean"] - after) < 1e-9
+
+
+def test_trouble_sequences_equal_all_pairs(spark):
+    rng, start = random.Random(5), dt.datetime(2024, 3, 1)
+    rows = {(f"h{rng.randrange(3)}", rng.choice(["cpu", "disk", "temperature"]), start + dt.timedelta(minutes=10 * rng.randrange(400)))
+            for _ in range(150)}
+    want = {}
+    for first, then in itertools.permutations(["cpu", "disk", "temperature"], 2):
+        hit = [(h, t) for h, m, t in rows if m == then and any(
+            g == h and n == first and dt.timedelta(0) < t - u <= dt.timedelta(hours=1) for g, n, u in rows)]
+        want[first, then] = (len({h for h, _ in hit}), len(hit), sum(m == then for _, m, _ in rows))
+    episodes = spark.createDataFrame([*rows, *list(rows)[:9], (None, "cpu", start), ("h1", None, start)],
+                                     "host_id string, metric string, started_at timestamp")
+    got = {(r[0], r[1]): tuple(r[2:5]) for r in board.trouble_sequences(episodes).collect()}
+    assert got == want
+
+
+def test_huge_memory_sizes_count_as_read(spark):
+    body = f"MemTotal: {1 << 62} kB\nMemFree: {1 << 61} kB\nCached: {1 << 60} kB\nBuffers: {1 << 60} kB\n"
+    captures = spark.createDataFrame([(1, "h", dt.datetime(2024, 3, 1), "meminfo", body)],
+                                     "capture_id long, host_id string, ts timestamp, probe string, body string")
+    row = health.usage_from_totals(health.meminfo_totals(captures)).first()
+    assert row["total_gib"] == 2.0 ** 42 and row["pct"] == 0.0
