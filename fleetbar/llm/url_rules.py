@@ -113,6 +113,7 @@ def filter_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = DEFAULT_RUL
     else ``otherwise``).  A null URL or one without ``://`` has an empty host
     and path and fits no rule.
     """
+    rules = list(rules)
     data = pack_rules(rules)
     verdicts = {rule: verdict for verdict, rule in rules}
     name = _share(pages.sparkSession, data)
