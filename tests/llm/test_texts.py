@@ -287,3 +287,10 @@ def test_empty_tables(spark):
     assert decontaminate.find_items(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert vector_join.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
     assert url_rules.filter_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def test_url_rules_from_a_generator(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/x"), (2, None)], "page_id long, url string")
+    rules = (rule for rule in [("block", "net/x")])
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_rules.filter_urls(pages, rules).collect()}
+    assert got == {1: ("net/x", "block"), 2: (None, "allow")}
