@@ -71,7 +71,7 @@ def cadence_sample_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     final = dataset_folder(spark, base_dir, "stream", "cadence_final")
     open_root = dataset_folder(spark, base_dir, "stream", "cadence_open")
     q = jobs.cadence_sample_stream(_source(spark, base_dir), final, open_root,
-                                   dataset_folder(spark, base_dir, "stream", "cadence_checkpoint"))
+                                   dataset_folder(spark, base_dir, "stream", "cadence_progress"))
     q.awaitTermination()
     return jobs.cadence_result(spark, final, open_root)
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from fleetbar.functions.sequence import max_before
 from fleetbar.functions.units import unit_bytes
 from fleetbar.operators import board, parse
 from fleetbar.plans.health import capture_readings
@@ -16,6 +16,20 @@ from fleetbar.plans.ingest import load_captures
 from fleetbar.sources.sinks import append_new_rows, latest_snapshot, publish_snapshot, read_written
 
 
+def adaptive(batch):
+    """``batch`` under adaptive execution, which a stream switches off for its own plan
+    and thereby for all that a batch does.  Only with it are large partitions split."""
+    def run(df: DataFrame, epoch_id: int) -> None:
+        conf = df.sparkSession.conf
+        before = conf.get("spark.sql.adaptive.enabled")
+        conf.set("spark.sql.adaptive.enabled", "true")
+        try:
+            batch(df, epoch_id)
+        finally:
+            conf.set("spark.sql.adaptive.enabled", before)
+    return run
+
+
 def _start(stream_writer, checkpoint: str, available_now: bool = True,
            processing_time: str | None = None) -> StreamingQuery:
     w = stream_writer.option("checkpointLocation", checkpoint)
@@ -32,7 +46,7 @@ def load_captures_stream(captures: DataFrame, target: str, checkpoint: str, **tr
     """Keep the clean captures table (partitioned by probe and day) up to date, each capture once."""
     def batch(df: DataFrame, epoch_id: int) -> None:
         append_new_rows(load_captures(df), target, ["capture_id"], ["probe", "day"])
-    return _start(captures.writeStream.foreachBatch(batch), checkpoint, **trigger)
+    return _start(captures.writeStream.foreachBatch(adaptive(batch)), checkpoint, **trigger)
 
 
 # ------------------------------------------------------------------ readings
@@ -75,7 +89,7 @@ def status_board_stream(captures: DataFrame, latest_root: str, checkpoint: str,
         prev = latest_snapshot(spark, latest_root)
         merged = merge_latest(read_written(spark, prev, board.LATEST_SCHEMA) if prev else None, fresh)
         publish_snapshot(merged, latest_root)
-    return _start(captures.writeStream.foreachBatch(batch), checkpoint, **trigger)
+    return _start(captures.writeStream.foreachBatch(adaptive(batch)), checkpoint, **trigger)
 
 
 def read_board(spark, latest_root: str) -> DataFrame:
@@ -200,118 +214,65 @@ def bandwidth_stream(captures: DataFrame, target: str, checkpoint: str, unit: st
         finally:
             rows.unpersist()
     return _start(stream_rates(captures, unit, state_ttl=state_ttl).writeStream.outputMode("append")
-                  .foreachBatch(batch), checkpoint, **trigger)
+                  .foreachBatch(adaptive(batch)), checkpoint, **trigger)
 
 
 # ------------------------------------------------------------------ cadence thinning
 
 LATE_LIMIT_S = 600
-CADENCE_STATE = "max_ts_us long, open string"
-CADENCE_OUT = ("kind string, host_id long, metric string, window_us long, capture_id long, ts_us long, "
-               "value double, band int, urgent boolean")
-_CADENCE_FIELDS = ["window_us", "capture_id", "ts_us", "value", "band", "urgent"]
 CADENCE_ROWS = ("capture_id bigint, host_id bigint, ts timestamp, metric string, value double, band int, "
                 "urgent boolean, window_start timestamp")
 
 
-def _cadence_step(late_limit_s: int, fields: list[str]):
-    """The per-(host, metric) state step.  Everything it uses is defined inside, so
-    it is shipped to the Python workers by value and needs only pandas and numpy there."""
-    import json
-
-    import numpy as np
-    import pandas as pd
-
-    cols = fields + ["period_us"]
-    dtypes = {"window_us": "Int64", "capture_id": "Int64", "ts_us": "Int64", "value": "float64",
-              "band": "Int64", "urgent": "boolean", "period_us": "Int64"}
-
-    def typed(pdf):
-        # Nullable dtypes keep 64-bit ids exact next to missing values.
-        return pdf.astype({k: v for k, v in dtypes.items() if k in pdf.columns})
+def thin_arrivals(readings: DataFrame, open_windows: DataFrame | None = None, cadences: dict[str, int] | None = None,
+                  late_limit_s: int = LATE_LIMIT_S) -> DataFrame:
+    """Per (host, metric), newly arrived readings (with ``received_at``) thinned to the last per polling window.
 
-    def step(key, pdfs, state):
-        host_id, metric = key
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(["recv_us", "capture_id"], kind="mergesort", ignore_index=True)
-        if state.exists:
-            max_ts, open_json = state.get
-            open_rows = typed(pd.DataFrame(json.loads(open_json), columns=cols))
-        else:
-            max_ts, open_rows = np.iinfo(np.int64).min // 2, None
-        ts = pdf["ts_us"].to_numpy(dtype=np.int64)
-        newest_before = np.maximum.accumulate(np.concatenate([[np.int64(max_ts)], ts]))[:-1]
-        fresh = typed(pdf.loc[ts >= newest_before - late_limit_s * 1_000_000, cols])
-        new_max = int(max(int(max_ts), int(ts.max())))
-        cand = fresh if open_rows is None or open_rows.empty else pd.concat([open_rows, fresh], ignore_index=True)
-        best = (cand.sort_values(["window_us", "ts_us", "capture_id"], kind="mergesort")
-                    .groupby("window_us", sort=False).tail(1))
-        final = (best["window_us"] + best["period_us"]) <= new_max - late_limit_s * 1_000_000
-        still_open = best[~final]
-        open_list = [[None if pd.isna(v) else (v.item() if hasattr(v, "item") else v) for v in row]
-                     for row in still_open[cols].astype(object).itertuples(index=False)]
-        state.update((new_max, json.dumps(open_list)))
-        marker = typed(pd.DataFrame({c: [None] for c in cols}))
-        out = pd.concat([best[final].assign(kind="final"), still_open.assign(kind="open"),
-                         marker.assign(kind="touched")], ignore_index=True)
-        out["host_id"], out["metric"] = host_id, metric
-        yield typed(out[["kind", "host_id", "metric", *fields]])
-    return step
-
-
-def cadence_stream(captures: DataFrame, cadences: dict[str, int] | None = None,
-                   late_limit_s: int = LATE_LIMIT_S) -> DataFrame:
-    """Per (host, metric), readings in arrival order thinned to the last per polling
-    window.  Rows of ``kind`` ``final`` are windows that can no longer change
-    (every reading that could still land in them would be too late); ``open``
-    rows are the key's current unfinished windows and ``touched`` marks a key
-    seen in the batch."""
+    A reading is too late when an earlier arrival of its key is more than
+    ``late_limit_s`` newer.  ``open_windows`` are the rows that the arrivals before
+    left unfinished; a key's newest reading is always among them, so they are all
+    that has to be remembered.  In the result, ``final`` marks windows that can no
+    longer change: whatever could still land in them would be too late.
+    """
     cadences = cadences or board.CADENCE_S
-    pairs = []
-    for k, v in cadences.items():
-        pairs += [F.lit(k), F.lit(v * 1_000_000)]
-    period = F.try_element_at(F.create_map(*pairs), F.col("metric"))
-    r = (capture_readings(captures, distinct=False, extra=["received_at"])
-         .select("capture_id", "host_id", "metric", "value", "band", "urgent",
-                 F.unix_micros("ts").alias("ts_us"), F.unix_micros("received_at").alias("recv_us"),
-                 period.alias("period_us"))
-         .filter(F.col("period_us").isNotNull())
-         .withColumn("window_us", F.col("ts_us") - F.pmod(F.col("ts_us"), F.col("period_us"))))
-    return (r.groupBy("host_id", "metric")
-             .applyInPandasWithState(_cadence_step(late_limit_s, list(_CADENCE_FIELDS)), CADENCE_OUT,
-                                     CADENCE_STATE, "append",
-                                     GroupStateTimeout.NoTimeout))
-
-
-def _cadence_rows(df: DataFrame) -> DataFrame:
-    return df.select("capture_id", "host_id", F.timestamp_micros("ts_us").alias("ts"), "metric", "value",
-                     "band", "urgent", F.timestamp_micros("window_us").alias("window_start"))
+    period = board.cadence_period(F.col("metric"), cadences)
+    late_us = F.lit(late_limit_s * 1_000_000)
+    # Open windows arrived before everything else, which a null time of arrival says.
+    arrived = F.coalesce("received_at", F.lit("9999-01-01").cast("timestamp")).alias("received_at")
+    rows = readings.filter(period.isNotNull()).select(*board.READING_COLS, arrived)
+    if open_windows is not None:
+        rows = rows.unionByName(open_windows.select(*board.READING_COLS, F.lit(None).cast("timestamp").alias("received_at")))
+    rows = max_before(rows.withColumn("key", F.struct("host_id", "metric")), ["key"], ["received_at", "capture_id"],
+                      "ts", "newest_before", ts_col="received_at")
+    on_time = rows.filter(F.col("received_at").isNull() | F.col("newest_before").isNull()
+                          | (F.unix_micros("ts") >= F.unix_micros("newest_before") - late_us))
+    newest = F.max("ts").over(Window.partitionBy("host_id", "metric"))
+    return board.sample_at_cadence(on_time, cadences).withColumn(
+        "final", F.unix_micros("window_start") + period <= F.unix_micros(newest) - late_us)
 
 
 def cadence_sample_stream(captures: DataFrame, final_target: str, open_root: str, checkpoint: str,
                           **trigger) -> StreamingQuery:
-    """Append final windows to ``final_target``; publish the still-open windows below ``open_root``."""
-    keys = ["host_id", "metric", "window_start"]
+    """Append final windows to ``final_target``; publish the still-open windows below ``open_root``.
+
+    The published windows are also what the next batch goes on from.  A batch that
+    runs again after a stop finds its readings there or too late, and adds nothing.
+    """
+    names = T.StructType.fromDDL(CADENCE_ROWS).names
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
-        df = df.persist()
+        prev = latest_snapshot(spark, open_root)
+        readings = capture_readings(df, distinct=False, extra=["received_at"]).persist()
+        thinned = thin_arrivals(readings, read_written(spark, prev, CADENCE_ROWS) if prev else None).persist()
         try:
-            final = _cadence_rows(df.filter(F.col("kind") == "final")).withColumn("day", F.to_date("window_start"))
-            append_new_rows(final, final_target, keys, ["day"])
-            touched = df.select("host_id", "metric").distinct()
-            opened = _cadence_rows(df.filter(F.col("kind") == "open"))
-            prev = latest_snapshot(spark, open_root)
-            if prev:
-                kept = read_written(spark, prev, CADENCE_ROWS).join(touched, ["host_id", "metric"], "left_anti")
-                opened = kept.unionByName(opened)
-            publish_snapshot(opened, open_root)
+            final = thinned.filter("final").select(*names, F.to_date("window_start").alias("day"))
+            append_new_rows(final, final_target, ["host_id", "metric", "window_start"], ["day"])
+            publish_snapshot(thinned.filter("not final").select(*names), open_root)
         finally:
-            df.unpersist()
-    return _start(cadence_stream(captures).writeStream.outputMode("append").foreachBatch(batch),
-                  checkpoint, **trigger)
+            thinned.unpersist()
+            readings.unpersist()
+    return _start(captures.writeStream.foreachBatch(adaptive(batch)), checkpoint, **trigger)
 
 
 def cadence_result(spark, final_target: str, open_root: str) -> DataFrame:

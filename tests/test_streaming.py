@@ -171,3 +171,18 @@ def test_interface_silent_for_longer_than_the_ttl_starts_afresh(spark):
 
     assert hosts_with_a_rate(None) == [1, 2]
     assert hosts_with_a_rate("1 hour") == [2]
+
+
+def run_once(spark, captures, start):
+    """Run a stream over one file of captures; returns its query."""
+    src, work = tempfile.mkdtemp(prefix="fleetbar-src-"), tempfile.mkdtemp(prefix="fleetbar-work-")
+    pq.write_table(captures.toArrow(), os.path.join(src, "part.parquet"))
+    query = start(stream_table(spark, src, "captures"), work)
+    query.awaitTermination()
+    return query
+
+
+def test_cadence_keeps_no_state_per_host(spark):
+    rows = captures_df(spark, [(i, i % 50, i, "mpstat", "all 1.00 90.00") for i in range(100)])
+    query = run_once(spark, rows, lambda s, w: jobs.cadence_sample_stream(s, f"{w}/final", f"{w}/open", f"{w}/cp"))
+    assert not any(p["stateOperators"] for p in query.recentProgress)
