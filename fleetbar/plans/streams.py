@@ -51,7 +51,7 @@ def bandwidth_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuous reset-aware rates per host and interface, with the previous sample as state."""
     target = dataset_folder(spark, base_dir, "stream", "rates")
     q = jobs.bandwidth_stream(_source(spark, base_dir), target,
-                              dataset_folder(spark, base_dir, "stream", "rates_checkpoint"))
+                              dataset_folder(spark, base_dir, "stream", "rates_progress"))
     q.awaitTermination()
     return read_written(spark, target, RATES_TABLE).select("capture_id", "host_id", "iface", "ts", "elapsed_s",
                                                            "rx_rate", "tx_rate", "total_rate")

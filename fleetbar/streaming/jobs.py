@@ -102,65 +102,65 @@ def read_board(spark, latest_root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ network rates
 
-RATE_STATE = "last_ts_us long, last_rx long, last_tx long"
-RATE_OUT = ("capture_id long, host_id long, iface string, ts_us long, elapsed_s double, "
+#: Keys are dealt to so many groups, each with one state, since calling Python once per key would take most of the time.
+RATE_SHARDS = 1024
+RATE_STATE = "series array<string>, ts_us array<long>, rx_bytes array<long>, tx_bytes array<long>"
+RATE_OUT = ("capture_id long, series string, ts_us long, elapsed_s double, "
             "rx_rate double, tx_rate double, total_rate double")
 RATE_COLUMNS = ["capture_id", "host_id", "iface", "ts_us", "elapsed_s", "rx_rate", "tx_rate", "total_rate"]
 
 
 def _rate_step(per_unit: float, interval_s: float | None = None, state_ttl_ms: int | None = None):
-    """The per-(host, iface) state step, self-contained so it ships to workers by value."""
+    """The state step for the series of one shard, self-contained so it ships to workers by value."""
     import numpy as np
     import pandas as pd
 
+    columns = ["series", "ts_us", "rx_bytes", "tx_bytes"]
+
     def step(key, pdfs, state):
-        if state.hasTimedOut:
-            # No sample for the whole time-to-live: forget the key's baseline.
-            state.remove()
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(["recv_us", "capture_id"], kind="mergesort", ignore_index=True)
-        has_state = state.exists
-        last = state.get if has_state else None
-        ts = pdf["ts_us"].to_numpy(dtype=np.int64)
-        floor = np.int64(last[0]) if has_state else np.iinfo(np.int64).min
-        newest_before = np.maximum.accumulate(np.concatenate([[floor], ts]))[:-1]
-        acc = pdf[ts > newest_before].reset_index(drop=True)
-        if acc.empty:
-            if has_state and state_ttl_ms is not None:
-                # Each call clears the timeout, which may not lie before the watermark.
-                state.setTimeoutTimestamp(max(int(last[0]) // 1000 + state_ttl_ms, state.getCurrentWatermarkMs() + 1))
-            return
-        rx = acc["rx_bytes"].to_numpy(dtype=np.int64)
-        tx = acc["tx_bytes"].to_numpy(dtype=np.int64)
-        ats = acc["ts_us"].to_numpy(dtype=np.int64)
-        if has_state:
-            prev_ts = np.concatenate([[np.int64(last[0])], ats[:-1]])
-            prev_rx = np.concatenate([[np.int64(last[1])], rx[:-1]])
-            prev_tx = np.concatenate([[np.int64(last[2])], tx[:-1]])
-            has_prev = np.ones(len(acc), dtype=bool)
+        # The last accepted sample of each series goes before the new ones, in order of arrival.
+        known = pd.DataFrame(dict(zip(columns, state.get if state.exists else [[]] * 4)))
+        known = known.astype({c: np.int64 for c in columns[1:]}).assign(capture_id=np.int64(0), new=False)
+        fresh = [] if state.hasTimedOut else [p for p in pdfs if len(p)]
+        if fresh:
+            arrived = pd.concat(fresh, ignore_index=True).sort_values(["recv_us", "capture_id"], kind="mergesort")
+            arrived = arrived[[*columns, "capture_id"]].assign(new=True)
+            rows = pd.concat([known, arrived], ignore_index=True) if len(known) else arrived
         else:
-            prev_ts = np.concatenate([[0], ats[:-1]])
-            prev_rx = np.concatenate([[0], rx[:-1]])
-            prev_tx = np.concatenate([[0], tx[:-1]])
-            has_prev = np.arange(len(acc)) > 0
-        drx, dtx = rx - prev_rx, tx - prev_tx
-        elapsed = (ats - prev_ts) / 1e6
-        divisor = np.full(len(acc), float(interval_s)) if interval_s is not None else elapsed
-        keep = has_prev & (drx >= 0) & (dtx >= 0)
-        state.update((int(ats[-1]), int(rx[-1]), int(tx[-1])))
+            rows = known
+        if rows.empty:
+            return
+        series = pd.factorize(rows["series"])[0]
+        order = np.argsort(series, kind="stable")
+        rows, series = rows.take(order), series[order]
+        first = np.diff(series, prepend=-1) != 0
+        newest = rows["ts_us"].groupby(series).cummax().to_numpy()
+        accepted = first | (rows["ts_us"].to_numpy() > np.roll(newest, 1))
+        touched = np.bincount(series, rows["new"]) > 0
+        rows, series, first = rows[accepted], series[accepted], first[accepted]
+        ts, rx, tx = (rows[c].to_numpy() for c in columns[1:])
+        drx, dtx, elapsed = rx - np.roll(rx, 1), tx - np.roll(tx, 1), (ts - np.roll(ts, 1)) / 1e6
+
+        last = rows[np.roll(first, -1)]
         if state_ttl_ms is not None:
-            # Event time: expire once the watermark passes the last sample plus the TTL.
-            state.setTimeoutTimestamp(int(ats[-1]) // 1000 + state_ttl_ms)
+            # Event time: a series without new samples is forgotten once the watermark passes its last one plus the TTL.
+            watermark = state.getCurrentWatermarkMs()
+            last = last[touched | (last["ts_us"].to_numpy() // 1000 + state_ttl_ms > watermark)]
+        if last.empty:
+            state.remove()
+        else:
+            state.update(tuple(last[c].tolist() for c in columns))
+            if state_ttl_ms is not None:
+                # The timeout may not lie before the watermark.
+                state.setTimeoutTimestamp(max(int(last["ts_us"].min()) // 1000 + state_ttl_ms, watermark + 1))
+
+        keep = ~first & (drx >= 0) & (dtx >= 0)
         if keep.any():
-            rxr = drx[keep] / per_unit / divisor[keep]
-            txr = dtx[keep] / per_unit / divisor[keep]
+            divisor = elapsed[keep] if interval_s is None else float(interval_s)
+            rxr, txr = drx[keep] / per_unit / divisor, dtx[keep] / per_unit / divisor
             yield pd.DataFrame({
-                "capture_id": acc["capture_id"].to_numpy()[keep], "host_id": acc["host_id"].to_numpy()[keep],
-                "iface": acc["iface"].to_numpy()[keep], "ts_us": ats[keep], "elapsed_s": elapsed[keep],
-                "rx_rate": rxr, "tx_rate": txr, "total_rate": rxr + txr})
+                "capture_id": rows["capture_id"].to_numpy()[keep], "series": rows["series"].to_numpy()[keep],
+                "ts_us": ts[keep], "elapsed_s": elapsed[keep], "rx_rate": rxr, "tx_rate": txr, "total_rate": rxr + txr})
     return step
 
 
@@ -170,8 +170,8 @@ def stream_rates(captures: DataFrame, unit: str = "MB", interval_s: float | None
 
     Samples are taken in arrival order; one is accepted only when newer than
     every earlier accepted sample of its key, and the last accepted sample is
-    the key's state.  Within a batch a key's rows are sorted by arrival and
-    processed with vectorised numpy, not row by row.  ``interval_s`` replaces
+    the key's state.  Keys are processed by the shard with vectorised numpy,
+    not one by one.  ``interval_s`` replaces
     the elapsed time as divisor.  ``state_ttl`` (e.g. ``"1 day"``) drops the
     baseline of a key once event time (a watermark trailing the newest sample
     by the TTL) has moved that far past its last sample, so state does not
@@ -179,15 +179,17 @@ def stream_rates(captures: DataFrame, unit: str = "MB", interval_s: float | None
     then ignored, and a key's next sample after expiry starts afresh.
     """
     counters = (parse.net_counter_parse(captures, distinct=False, extra=["received_at"])
-                .select("capture_id", "host_id", "iface", F.unix_micros("ts").alias("ts_us"),
-                        F.unix_micros("received_at").alias("recv_us"), "rx_bytes", "tx_bytes"))
+                .select("capture_id", F.concat(F.coalesce(F.col("host_id").cast("string"), F.lit("")), F.lit(":"), "iface").alias("series"),
+                        F.unix_micros("ts").alias("ts_us"), F.unix_micros("received_at").alias("recv_us"), "rx_bytes", "tx_bytes"))
     ttl_ms = _duration_ms(state_ttl) if state_ttl else None
     timeout = GroupStateTimeout.EventTimeTimeout if ttl_ms else GroupStateTimeout.NoTimeout
     if ttl_ms:
         counters = counters.withColumn("ts", F.timestamp_micros("ts_us")).withWatermark("ts", state_ttl)
-    return (counters.groupBy("host_id", "iface")
-                    .applyInPandasWithState(_rate_step(unit_bytes(unit), interval_s, ttl_ms), RATE_OUT,
-                                            RATE_STATE, "append", timeout))
+    rates = (counters.withColumn("shard", F.pmod(F.xxhash64("series"), F.lit(RATE_SHARDS))).groupBy("shard")
+                     .applyInPandasWithState(_rate_step(unit_bytes(unit), interval_s, ttl_ms), RATE_OUT,
+                                             RATE_STATE, "append", timeout))
+    return (rates.withColumn("host_id", F.substring_index("series", ":", 1).try_cast("bigint"))
+                 .withColumn("iface", F.expr("substr(series, instr(series, ':') + 1)")).select(*RATE_COLUMNS))
 
 
 _UNIT_MS = {"ms": 1, "millisecond": 1, "second": 1000, "sec": 1000, "s": 1000, "minute": 60_000, "min": 60_000,

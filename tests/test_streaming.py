@@ -186,3 +186,12 @@ def test_cadence_keeps_no_state_per_host(spark):
     rows = captures_df(spark, [(i, i % 50, i, "mpstat", "all 1.00 90.00") for i in range(100)])
     query = run_once(spark, rows, lambda s, w: jobs.cadence_sample_stream(s, f"{w}/final", f"{w}/open", f"{w}/cp"))
     assert not any(p["stateOperators"] for p in query.recentProgress)
+
+
+def test_rates_of_many_interfaces_share_their_states(spark):
+    n, body, target = 3 * jobs.RATE_SHARDS, "eth0: {0} 0 0 0 0 0 0 0 {0} 0 0 0 0 0 0 0", tempfile.mkdtemp(prefix="fleetbar-rates-")
+    rows = captures_df(spark, [(2 * h + k, h, k, "net_dev", body.format(k << 20)) for h in range(n) for k in (0, 1)])
+    query = run_once(spark, rows, lambda s, w: jobs.bandwidth_stream(s, f"{target}/rates", f"{w}/cp"))
+    assert 0 < query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] <= jobs.RATE_SHARDS
+    rates = spark.read.parquet(f"{target}/rates")
+    assert tuple(rates.agg(F.count("*"), F.count_distinct("host_id"), F.min("rx_rate"), F.max("rx_rate")).first()) == (n, n, 1, 1)
