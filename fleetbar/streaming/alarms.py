@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetbar.functions.sequence import with_previous
 from fleetbar.operators import health, parse
 from fleetbar.sources.sinks import append_new_rows, latest_snapshot, path_exists, publish_snapshot, read_written
-from fleetbar.streaming.jobs import _start
+from fleetbar.streaming.jobs import _start, adaptive
 
 #: How long a low battery waits for the adapter's state, in seconds, and the charge that counts as low.
 ADAPTER_WAIT_S = 600
@@ -111,7 +111,7 @@ def live_discharge_alerts(captures: DataFrame, target: str, waiting_root: str, c
             df.unpersist()
             if waiting is not None:
                 waiting.unpersist()
-    return _start(captures.writeStream.foreachBatch(batch), checkpoint, **trigger)
+    return _start(captures.writeStream.foreachBatch(adaptive(batch)), checkpoint, **trigger)
 
 
 def discharge_alerts_so_far(spark: SparkSession, target: str, waiting_root: str) -> DataFrame:
@@ -148,7 +148,7 @@ def silence_alarms(captures: DataFrame, hosts: DataFrame, closed: str, seen_root
             publish_snapshot(last, seen_root)
         finally:
             arrivals.unpersist()
-    return _start(captures.writeStream.foreachBatch(batch), checkpoint, **trigger)
+    return _start(captures.writeStream.foreachBatch(adaptive(batch)), checkpoint, **trigger)
 
 
 def open_silences(spark: SparkSession, hosts: DataFrame, seen_root: str, silence_s: int = SILENCE_S) -> DataFrame:

@@ -195,3 +195,16 @@ def test_rates_of_many_interfaces_share_their_states(spark):
     assert 0 < query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] <= jobs.RATE_SHARDS
     rates = spark.read.parquet(f"{target}/rates")
     assert tuple(rates.agg(F.count("*"), F.count_distinct("host_id"), F.min("rx_rate"), F.max("rx_rate")).first()) == (n, n, 1, 1)
+
+
+def test_readings_of_a_batch_are_written_adaptively_and_captures_not_cached(spark, monkeypatch):
+    seen = []
+
+    def append(rows, target, keys, partition_by):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        seen.append((rows.sparkSession.conf.get("spark.sql.adaptive.enabled"), "InMemoryRelation [capture_id#" in plan and "body#" in plan.split("InMemoryRelation")[1].split("]")[0]))
+
+    monkeypatch.setattr(jobs, "append_new_rows", append)
+    rows = captures_df(spark, [(1, 1, 0, "mpstat", "all 1.00 90.00"), (2, 1, 1, "mpstat", None)])
+    run_once(spark, rows, lambda s, w: jobs.readings_stream(s, f"{w}/readings", f"{w}/quarantine", f"{w}/cp"))
+    assert seen == [("true", False)] * 2
