@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -294,3 +295,14 @@ def test_url_rules_from_a_generator(spark):
     rules = (rule for rule in [("block", "net/x")])
     got = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_rules.filter_urls(pages, rules).collect()}
     assert got == {1: ("net/x", "block"), 2: (None, "allow")}
+
+
+def test_language_counts_need_little_memory():
+    rng = random.Random(5)
+    texts = pa.RecordBatch.from_pydict({"text": [prose(rng, lang, 5000) for lang in ("en", "de") * 100], "lang": ["en", "de"] * 100})
+    tracemalloc.start()
+    try:
+        assert {row["lang"] for part in language_id._count_grams([texts]) for row in part.slice(0, 1).to_pylist()} == {"en", "de"}
+        assert tracemalloc.get_traced_memory()[1] < 80_000_000
+    finally:
+        tracemalloc.stop()
