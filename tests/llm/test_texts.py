@@ -8,9 +8,11 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetbar.llm import decontaminate, language_id, near_duplicates, perplexity, sanitize, toxicity, url_rules, vector_join
+from fleetbar.llm.common import hash_filter, may_be_in
 from fleetbar.llm.components import connected_components
 
 WORDS = {"en": "the house of water and light was over there with them", "de": "das schöne haus über dem wasser und licht war dort",
@@ -191,6 +193,21 @@ def test_a_source_joins_all_its_edited_copies(spark):
     assert len(got) == 401 and {r["component_id"] for r in got} == {0}
 
 
+def test_common_shingles_of_a_large_corpus_stand_out(spark):
+    docs = spark.createDataFrame([(f"it is said a{i} b{i} c{i}" if i % 50 else f"so they say d{i}",) for i in range(20_000)], "text string").repartition(40)
+    counts = near_duplicates.crowding(docs, 3)
+    often, seldom, once = (next(near_duplicates.shingle_sets(pa.array([text]), 3))[0] for text in ("it is said", "so they say", "a1 b1 c1"))
+    held = [int(counts[int(x) % near_duplicates.BINS]) for x in (often, seldom, once)]
+    assert counts.sum() == 19_600 * 4 + 400 * 2 and held[0] >= 19_600 and 400 <= held[1] < 500 and 1 <= held[2] < 10
+
+
+def test_hash_filter_loses_no_hash(spark):
+    hashes = np.random.default_rng(2).integers(0, 2**64, 20_000, np.uint64)
+    words = hash_filter(spark.createDataFrame([(int(x),) for x in hashes[:10_000].view(np.int64)], "hash long"))
+    found = may_be_in(words, hashes)
+    assert found[:10_000].all() and found[10_000:].sum() < 100
+
+
 def test_rows_that_share_an_id_join_their_copies(spark):
     one, other = "an old mill by the river", "rain fell on seven quiet hills"
     docs = spark.createDataFrame([(1, one), (2, one), (2, other), (3, other), (None, one), (4, None)], "doc_id long, text string")
