@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fleetbar.llm import decontaminate, language_id, near_duplicates, perplexity, sanitize, toxicity, url_rules, vector_join
-from fleetbar.llm.common import hash_filter, may_be_in
+from fleetbar.llm import components, decontaminate, language_id, near_duplicates, perplexity, sanitize, toxicity, url_rules, vector_join
+from fleetbar.llm.common import cut_lineage, hash_filter, may_be_in
 from fleetbar.llm.components import connected_components
 
 WORDS = {"en": "the house of water and light was over there with them", "de": "das schöne haus über dem wasser und licht war dort",
@@ -134,6 +134,24 @@ def test_components_of_chains_stars_and_loops(spark):
     assert [got.get(i, i) for i in range(100)] == groups(100, links)
 
 
+def test_few_links_are_written_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "cut_lineage", lambda df: written.append(cut_lineage(df)) or written[-1])
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long").repartition(7)
+    assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(1, 41)} and len(written) == 1
+
+
+def test_components_of_links_that_no_task_holds_together(spark, monkeypatch):
+    def one_by_one(batches):
+        return (out for batch in batches for i in range(len(batch)) for out in contract([batch.slice(i, 1)]))
+
+    contract = components._contract
+    monkeypatch.setattr(components, "_contract", one_by_one)
+    links = [(i, i + 1) for i in range(20)] + [(30, i) for i in range(31, 40)] + [(45, 45), (49, 47), (47, 49)]
+    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert [got.get(i, i) for i in range(50)] == groups(50, links)
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     rng = random.Random(6)
     texts = [None, "", " \n", "two words", "TWO words", "one"]
